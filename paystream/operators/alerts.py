@@ -155,12 +155,18 @@ def alert_risk_daily(enriched: DataFrame) -> DataFrame:
 
 
 def alert_rate_by_day(records: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Records, alerts and unreadable records per topic and UTC day."""
+    """Records, alerts and unreadable records per topic and UTC day.
+
+    Each record is reduced to its coordinates and two flags before copies are
+    removed, so the de-duplicating shuffle carries no value text."""
     ev = read_values(records)
-    return (ev.groupBy("topic", F.to_date("ts").alias("day"))
+    flags = ev.select("topic", "partition", "offset", F.to_date("ts").alias("day"),
+                      (F.col("readable") & reaches(F.col("amount"), threshold)).alias("alerting"),
+                      (~F.col("readable")).alias("unreadable")).distinct()
+    return (flags.groupBy("topic", "day")
             .agg(F.count(F.lit(1)).alias("records"),
-                 F.count_if(F.col("readable") & reaches(F.col("amount"), threshold)).alias("alerts"),
-                 F.count_if(~F.col("readable")).alias("unreadable"))
+                 F.count_if("alerting").alias("alerts"),
+                 F.count_if("unreadable").alias("unreadable"))
             .withColumn("alert_rate", F.col("alerts") / F.col("records")))
 
 

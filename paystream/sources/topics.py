@@ -18,14 +18,21 @@ RECORD_COORDS = ["topic", "partition", "offset"]
 
 
 def topic_records(spark: SparkSession, root: str, topics: Iterable[str] | None = None) -> DataFrame:
-    """Records of the given topics, each record once.
+    """Raw captured records of the given topics, copies included.
 
-    The topic filter reaches the Parquet scan; copies are removed with one
-    hash aggregate on the record coordinates (map-side partial first)."""
+    The topic filter reaches the Parquet scan.  Copies are identical rows, so
+    jobs remove them as late as possible, with ``distinct()`` on their own
+    (usually much narrower and smaller) output: one hash aggregate with
+    map-side partial aggregation, instead of shuffling every raw record."""
     df = read_table(spark, root, "topic_records")
     if topics is not None:
         df = df.filter(F.col("topic").isin(list(topics)))
-    return df.dropDuplicates(RECORD_COORDS)
+    return df
+
+
+def one_per_record(records: DataFrame) -> DataFrame:
+    """Each captured record once (copies are rows equal in every column)."""
+    return records.distinct()
 
 
 def peek_topic(records: DataFrame, topic: str, n: int = 500) -> DataFrame:
