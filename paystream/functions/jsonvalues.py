@@ -75,3 +75,28 @@ def strict_string(v: Column, path: str) -> Column:
     """A field only when it is a JSON string (other kinds give null)."""
     f = field(v, path)
     return F.when(kind(f) == "STRING", as_string(f))
+
+
+def _last_key_position(body: Column, name: str) -> Column:
+    """Position of the last occurrence of the key ``"name"`` in the text, 0 when absent."""
+    needle = f'"{name}"'
+    pos = F.locate(needle[::-1], F.reverse(body))
+    return F.when(pos > 0, F.length(body) - pos - F.lit(len(needle)) + 2).otherwise(F.lit(0))
+
+
+def last_alias(body: Column, v: Column, aliases: list[str]) -> Column:
+    """The VARIANT of whichever alias appears last in the body text."""
+    if len(aliases) == 1:
+        return field(v, f"$.{aliases[0]}")
+    best = None
+    best_pos = None
+    for a in aliases:
+        f = field(v, f"$.{a}")
+        pos = F.when(f.isNotNull(), _last_key_position(body, a)).otherwise(F.lit(-1))
+        if best is None:
+            best, best_pos = f, pos
+        else:
+            take = pos > best_pos
+            best = F.when(take, f).otherwise(best)
+            best_pos = F.greatest(pos, best_pos)
+    return best

@@ -36,31 +36,6 @@ KINDS = {
 _NUMBER_KINDS = ["BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL", "DOUBLE", "FLOAT"]
 
 
-def _last_key_position(body: Column, name: str) -> Column:
-    """Position of the last occurrence of the key ``"name"`` in the text, 0 when absent."""
-    needle = f'"{name}"'
-    pos = F.locate(needle[::-1], F.reverse(body))
-    return F.when(pos > 0, F.length(body) - pos - F.lit(len(needle)) + 2).otherwise(F.lit(0))
-
-
-def _pick_alias(body: Column, v: Column, aliases: list[str]) -> Column:
-    """The VARIANT of whichever alias appears last in the body text."""
-    if len(aliases) == 1:
-        return J.field(v, f"$.{aliases[0]}")
-    best = None
-    best_pos = None
-    for a in aliases:
-        f = J.field(v, f"$.{a}")
-        pos = F.when(f.isNotNull(), _last_key_position(body, a)).otherwise(F.lit(-1))
-        if best is None:
-            best, best_pos = f, pos
-        else:
-            take = pos > best_pos
-            best = F.when(take, f).otherwise(best)
-            best_pos = F.greatest(pos, best_pos)
-    return best
-
-
 def bind_requests(requests: DataFrame, kind: str) -> DataFrame:
     """Bind request bodies of one kind.
 
@@ -70,7 +45,7 @@ def bind_requests(requests: DataFrame, kind: str) -> DataFrame:
     body = F.col("body")
     df = requests.withColumn("v", J.parse(body))
     v = F.col("v")
-    bound = {name: _pick_alias(body, v, aliases) for name, aliases in spec["fields"].items()}
+    bound = {name: J.last_alias(body, v, aliases) for name, aliases in spec["fields"].items()}
     df = df.withColumns({f"_{n}": c for n, c in bound.items()})
     kinds = {n: J.kind(F.col(f"_{n}")) for n in bound}
     amount_kind = kinds["amount"]
