@@ -16,7 +16,11 @@ from paystream.functions.text import squash_whitespace
 from paystream.sources.topics import rank_top
 
 OUTBOX_COLUMNS = ["aggregate_type", "aggregate_id", "type", "payload", "sent", "created_at", "event_type"]
-RELAY_ORDER = [F.col("created_at").asc_nulls_last(), F.col("id").asc()]
+
+
+def relay_order() -> list[Column]:
+    """Relay order: oldest first (rows without a time last), then by id."""
+    return [F.col("created_at").asc_nulls_last(), F.col("id").asc()]
 
 
 def pending(outbox: DataFrame) -> DataFrame:
@@ -26,7 +30,7 @@ def pending(outbox: DataFrame) -> DataFrame:
 
 def pending_outbox(outbox: DataFrame, n: int = 100) -> DataFrame:
     """The next relay batch: the oldest ``n`` pending rows with their rank."""
-    return rank_top(pending(outbox), RELAY_ORDER, n).select(
+    return rank_top(pending(outbox), relay_order(), n).select(
         "rank", "id", "aggregate_type", "aggregate_id", "type", "payload", "created_at")
 
 
@@ -41,7 +45,7 @@ def relay_outbox(outbox: DataFrame) -> DataFrame:
     """Records of all pending rows, numbered in relay order (created_at, then
     id).  Equivalent to draining the queue in batches of 100."""
     recs = relay_records(outbox).withColumnRenamed("outbox_id", "id")
-    numbered = sequence_number(recs, RELAY_ORDER, "publish_seq")
+    numbered = sequence_number(recs, relay_order(), "publish_seq")
     return numbered.select(F.col("id").alias("outbox_id"), "publish_seq", "topic", "key", "value")
 
 
