@@ -29,3 +29,17 @@ def failure_streaks(spark: SparkSession, root: str) -> DataFrame:
 def redeem_challenges(spark: SparkSession, root: str) -> DataFrame:
     return C.redeem_challenges(read_table(prepare(spark), root, "challenges"),
                                read_table(spark, root, "challenge_attempts"), 120)
+
+
+# Reference SQL (DuckDB dialect): runs of consecutive failures (gaps and islands).
+FAILURE_STREAKS_SQL = """
+WITH a AS (
+  SELECT attempt_id, login_key, ts, success,
+         row_number() OVER (PARTITION BY login_key ORDER BY ts, attempt_id)
+         - row_number() OVER (PARTITION BY login_key, success ORDER BY ts, attempt_id) AS grp
+  FROM login_attempts WHERE success IS NOT NULL)
+SELECT login_key, arg_min(attempt_id, (ts, attempt_id)) AS first_attempt_id,
+       arg_max(attempt_id, (ts, attempt_id)) AS last_attempt_id, min(ts) AS first_ts, max(ts) AS last_ts,
+       count(*) AS failures
+FROM a WHERE NOT success GROUP BY login_key, grp HAVING count(*) >= 3
+"""

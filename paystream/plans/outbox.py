@@ -51,3 +51,54 @@ def outbox_delivery_gaps(spark: SparkSession, root: str) -> DataFrame:
     records = read_table(spark, root, "topic_records")
     return O.missing_rows(sent, records, ["type", "aggregate_id", "payload"], ["topic", "key", "value"]) \
         .toDF("topic", "key", "value")
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return, over the
+# raw tables registered as views under their names.
+
+PENDING_OUTBOX_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY created_at ASC NULLS LAST, id) AS INTEGER) AS rank,
+       id, aggregate_type, aggregate_id, type, payload, created_at
+FROM outbox WHERE sent = false
+ORDER BY created_at ASC NULLS LAST, id LIMIT 100
+"""
+
+RELAY_OUTBOX_SQL = """
+SELECT id AS outbox_id, row_number() OVER (ORDER BY created_at ASC NULLS LAST, id) AS publish_seq,
+       type AS topic, aggregate_id AS key, payload AS value
+FROM outbox WHERE sent = false
+"""
+
+BACKFILL_OUTBOX_SENT_SQL = """
+SELECT id, aggregate_type, aggregate_id, type, payload, coalesce(sent, false) AS sent, created_at, event_type
+FROM outbox
+"""
+
+ROUTE_OUTBOX_CDC_SQL = """
+SELECT DISTINCT "offset" AS source_offset, payload.after.id AS outbox_id, payload.after.type AS topic,
+       payload.after.aggregate_id AS key, payload.after.payload AS value, payload.after.type AS event_type,
+       payload.after.aggregate_id AS aggregate_id
+FROM outbox_cdc WHERE payload.op IN ('c', 'r') AND payload.after IS NOT NULL
+"""
+
+OUTBOX_CDC_STATE_SQL = """
+WITH ev AS (
+  SELECT coalesce(payload.after.id, payload.before.id) AS id, payload.op AS op, payload.after AS a,
+         row_number() OVER (PARTITION BY coalesce(payload.after.id, payload.before.id)
+                            ORDER BY payload.source.lsn DESC, "offset" DESC) AS rn
+  FROM outbox_cdc WHERE coalesce(payload.after.id, payload.before.id) IS NOT NULL)
+SELECT id, a.aggregate_type, a.aggregate_id, a.type, a.payload, a.sent,
+       CAST(a.created_at AS TIMESTAMPTZ) AS created_at, a.event_type
+FROM ev WHERE rn = 1 AND op <> 'd'
+"""
+
+OUTBOX_DELIVERY_GAPS_SQL = """
+SELECT trim(regexp_replace(type, '\\s+', ' ', 'g')) AS topic,
+       trim(regexp_replace(aggregate_id, '\\s+', ' ', 'g')) AS key,
+       trim(regexp_replace(payload, '\\s+', ' ', 'g')) AS value
+FROM outbox WHERE sent = true
+EXCEPT
+SELECT trim(regexp_replace(topic, '\\s+', ' ', 'g')), trim(regexp_replace(key, '\\s+', ' ', 'g')),
+       trim(regexp_replace(value, '\\s+', ' ', 'g'))
+FROM topic_records
+"""

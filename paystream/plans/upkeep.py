@@ -64,3 +64,52 @@ def audit_columns(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
     tables = {name: read_table(spark, root, name) for name in ("outbox", "chat_inbound", "user_changes")}
     return Q.audit_columns(tables, COLUMN_RULES)
+
+
+# Reference SQL (DuckDB dialect) over the raw tables.
+
+AUDIT_FOREIGN_KEYS_SQL = """
+SELECT DISTINCT 'chat_conversation' AS fk, i.inbound_id AS child_id, CAST(i.conversation_id AS VARCHAR) AS missing_value
+FROM chat_inbound i WHERE i.conversation_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM chat_rooms r WHERE r.id = i.conversation_id)
+UNION ALL
+SELECT DISTINCT 'challenge_token', a.attempt_id, a.token
+FROM challenge_attempts a WHERE a.token IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM challenges c WHERE c.token = a.token)
+UNION ALL
+SELECT DISTINCT 'cdc_outbox_row', c."offset", CAST(coalesce(c.payload.after.id, c.payload.before.id) AS VARCHAR)
+FROM outbox_cdc c WHERE coalesce(c.payload.after.id, c.payload.before.id) IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM outbox o WHERE o.id = coalesce(c.payload.after.id, c.payload.before.id))
+"""
+
+AUDIT_UNIQUE_SQL = """
+SELECT 'outbox' AS table_name, 'id' AS key_columns, CAST(id AS VARCHAR) AS key_value, count(*) AS rows
+FROM outbox WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+UNION ALL
+SELECT 'topic_records', 'topic,partition,offset', topic || '|' || "partition" || '|' || "offset", count(*)
+FROM topic_records WHERE topic IS NOT NULL AND "partition" IS NOT NULL AND "offset" IS NOT NULL
+GROUP BY topic, "partition", "offset" HAVING count(*) > 1
+UNION ALL
+SELECT 'chat_inbound', 'inbound_id', CAST(inbound_id AS VARCHAR), count(*)
+FROM chat_inbound WHERE inbound_id IS NOT NULL GROUP BY inbound_id HAVING count(*) > 1
+UNION ALL
+SELECT 'challenges', 'token', token, count(*) FROM challenges WHERE token IS NOT NULL GROUP BY token HAVING count(*) > 1
+UNION ALL
+SELECT 'user_changes', 'seq', CAST(seq AS VARCHAR), count(*)
+FROM user_changes WHERE seq IS NOT NULL GROUP BY seq HAVING count(*) > 1
+"""
+
+AUDIT_COLUMNS_SQL = """
+SELECT 'outbox' AS table_name, 'id' AS column_name, 'not_null' AS "check", count(*) FILTER (WHERE id IS NULL) AS violations FROM outbox
+UNION ALL SELECT 'outbox', 'sent', 'not_null', count(*) FILTER (WHERE sent IS NULL) FROM outbox
+UNION ALL SELECT 'outbox', 'aggregate_type', 'max_length_255', count(*) FILTER (WHERE length(aggregate_type) > 255) FROM outbox
+UNION ALL SELECT 'outbox', 'aggregate_id', 'max_length_255', count(*) FILTER (WHERE length(aggregate_id) > 255) FROM outbox
+UNION ALL SELECT 'outbox', 'type', 'max_length_255', count(*) FILTER (WHERE length(type) > 255) FROM outbox
+UNION ALL SELECT 'outbox', 'event_type', 'max_length_255', count(*) FILTER (WHERE length(event_type) > 255) FROM outbox
+UNION ALL SELECT 'chat_inbound', 'content', 'not_null', count(*) FILTER (WHERE content IS NULL) FROM chat_inbound
+UNION ALL SELECT 'chat_inbound', 'type', 'enum', count(*) FILTER (WHERE type NOT IN ('CHAT', 'JOIN', 'LEAVE')) FROM chat_inbound
+UNION ALL SELECT 'user_changes', 'email', 'max_length_255', count(*) FILTER (WHERE length(email) > 255) FROM user_changes
+UNION ALL SELECT 'user_changes', 'first_name', 'max_length_255', count(*) FILTER (WHERE length(first_name) > 255) FROM user_changes
+UNION ALL SELECT 'user_changes', 'last_name', 'max_length_255', count(*) FILTER (WHERE length(last_name) > 255) FROM user_changes
+UNION ALL SELECT 'user_changes', 'role', 'max_length_255', count(*) FILTER (WHERE length(role) > 255) FROM user_changes
+"""
