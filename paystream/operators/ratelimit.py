@@ -4,8 +4,10 @@ fixed-window limiters, and runs of consecutive failures.
 Limiter decisions depend on earlier decisions of the same key, so they are a
 fold in (ts, attempt_id) order.  A key's attempts are first cut into runs at
 gaps longer than the window (limiter state is empty after such a gap); the
-runs are computed with bucketed windows (``functions.sequences``) and each
-run is folded independently in a grouped pandas function."""
+runs are computed with bucketed windows (``functions.sequences``); rows are
+then hash-partitioned by run and sorted, and each partition is folded in one
+sequential pass (``mapInPandas``), so no run is ever gathered into memory
+and there is no per-group call overhead."""
 
 from __future__ import annotations
 
@@ -29,47 +31,71 @@ def _runs(attempts: DataFrame, key: str, window_seconds: int) -> DataFrame:
     return latest_marker(d, [key], ORDER, "ts", starts, name="run").drop("_p")
 
 
-def _sliding_fold(limit: int, window_us: int):
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["_t", "attempt_id"], kind="mergesort")
+def _partition_fold(step_factory, out_cols):
+    """mapInPandas function folding runs in one sorted pass over a partition.
+
+    Rows arrive sorted by (key, run, ts, attempt_id); a run may continue
+    across Arrow batches, so the fold state is carried between batches."""
+    def fold(batches):
+        current, step = None, None
+        for pdf in batches:
+            keys = pdf["_group"].to_numpy()
+            ts = pdf["_t"].to_numpy()
+            out = {c: np.empty(len(pdf), dtype=dt) for c, dt in out_cols}
+            for i in range(len(pdf)):
+                if keys[i] != current:
+                    current, step = keys[i], step_factory()
+                for c, v in zip(out, step(ts[i])):
+                    out[c][i] = v
+            yield pd.DataFrame({"attempt_id": pdf["attempt_id"].to_numpy(), **out})
+    return fold
+
+
+def _sliding_step(limit: int, window_us: int):
+    def factory():
         allowed_ts: deque = deque()
-        out = np.zeros(len(pdf), dtype=bool)
-        for i, t in enumerate(pdf["_t"].to_numpy()):
+
+        def step(t):
             while allowed_ts and allowed_ts[0] < t - window_us:
                 allowed_ts.popleft()
-            if len(allowed_ts) < limit:
-                out[i] = True
+            ok = len(allowed_ts) < limit
+            if ok:
                 allowed_ts.append(t)
-        return pd.DataFrame({"attempt_id": pdf["attempt_id"].to_numpy(), "allowed": out})
-    return fold
+            return (ok,)
+        return step
+    return factory
 
 
-def _fixed_fold(limit: int, window_us: int):
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["_t", "attempt_id"], kind="mergesort")
-        ts = pdf["_t"].to_numpy()
-        out = np.zeros(len(pdf), dtype=bool)
-        starts = np.zeros(len(pdf), dtype=np.int64)
-        opened, count = None, 0
-        for i, t in enumerate(ts):
-            if opened is None or t > opened + window_us:
-                opened, count = t, 0
-            starts[i] = opened
-            if count < limit:
-                out[i] = True
-                count += 1
-        return pd.DataFrame({"attempt_id": pdf["attempt_id"].to_numpy(), "allowed": out, "_ws": starts})
-    return fold
+def _fixed_step(limit: int, window_us: int):
+    def factory():
+        st = {"opened": None, "count": 0}
+
+        def step(t):
+            if st["opened"] is None or t > st["opened"] + window_us:
+                st["opened"], st["count"] = t, 0
+            ok = st["count"] < limit
+            st["count"] += int(ok)
+            return ok, st["opened"]
+        return step
+    return factory
+
+
+def _fold_runs(attempts: DataFrame, key: str, window_seconds: int, factory, out_cols, schema: str) -> DataFrame:
+    runs = _runs(attempts.select("attempt_id", key, "ts"), key, window_seconds)
+    feed = runs.select(F.concat_ws("\u0001", F.col(key), F.col("run.ts").cast("string"),
+                                   F.col("run.attempt_id").cast("string")).alias("_group"),
+                       "attempt_id", F.unix_micros("ts").alias("_t"))
+    n = int(attempts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = feed.repartition(n, "_group").sortWithinPartitions("_group", "_t", "attempt_id")
+    return ordered.mapInPandas(_partition_fold(factory, out_cols), schema)
 
 
 def rate_limit_sliding(attempts: DataFrame, key: str = "login_key", limit: int = 5,
                        window_seconds: int = 60) -> DataFrame:
     """Allow an attempt when fewer than ``limit`` allowed attempts of its key
     lie in [t - window, t]; denied attempts use no quota."""
-    runs = _runs(attempts.select("attempt_id", key, "ts"), key, window_seconds)
-    feed = runs.select(key, "run", "attempt_id", F.unix_micros("ts").alias("_t"))
-    decided = feed.groupBy(key, "run").applyInPandas(
-        _sliding_fold(limit, window_seconds * 1_000_000), "attempt_id long, allowed boolean")
+    decided = _fold_runs(attempts, key, window_seconds, _sliding_step(limit, window_seconds * 1_000_000),
+                         [("allowed", bool)], "attempt_id long, allowed boolean")
     return attempts.select("attempt_id", key, "ts").join(decided, "attempt_id")
 
 
@@ -77,10 +103,8 @@ def rate_limit_fixed(attempts: DataFrame, key: str = "login_key", limit: int = 5
                      window_seconds: int = 60) -> DataFrame:
     """Counter limiter: a window opens at a key's first attempt (and at the
     first attempt after it closes); its first ``limit`` attempts pass."""
-    runs = _runs(attempts.select("attempt_id", key, "ts"), key, window_seconds)
-    feed = runs.select(key, "run", "attempt_id", F.unix_micros("ts").alias("_t"))
-    decided = feed.groupBy(key, "run").applyInPandas(
-        _fixed_fold(limit, window_seconds * 1_000_000), "attempt_id long, allowed boolean, _ws long")
+    decided = _fold_runs(attempts, key, window_seconds, _fixed_step(limit, window_seconds * 1_000_000),
+                         [("allowed", bool), ("_ws", np.int64)], "attempt_id long, allowed boolean, _ws long")
     return (attempts.select("attempt_id", key, "ts").join(decided, "attempt_id")
             .select("attempt_id", key, "ts", F.timestamp_micros("_ws").alias("window_start"), "allowed"))
 

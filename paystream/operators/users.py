@@ -13,15 +13,20 @@ _OUT_SCHEMA = ("kind string, id string, email string, first_name string, last_na
                "hashed_password string, last_seq long, seq long, reason string")
 
 
-def _fold_changes(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Apply one group's changes in seq order (ids and e-mails of a group
-    interact only with each other)."""
-    users: dict = {}
-    owner: dict = {}
-    rejected = []
-    for r in pdf.sort_values("seq", kind="mergesort").itertuples(index=False):
+_COLS = ["kind", "id", "email", "first_name", "last_name", "role", "hashed_password", "last_seq", "seq", "reason"]
+
+
+class _ChangeLog:
+    """Sequential state of one group of users: live users and e-mail owners."""
+
+    def __init__(self):
+        self.users: dict = {}
+        self.owner: dict = {}
+        self.rejected: list = []
+
+    def apply(self, r) -> None:
         op = (r.op or "").strip().lower()
-        cur = users.get(r.id)
+        cur = self.users.get(r.id)
         reason = None
         if op == "create":
             if cur is not None:
@@ -30,22 +35,22 @@ def _fold_changes(pdf: pd.DataFrame) -> pd.DataFrame:
                 reason = "email_missing"
             elif r.hashed_password is None:
                 reason = "password_missing"
-            elif r.email in owner:
+            elif r.email in self.owner:
                 reason = "email_taken"
             else:
-                users[r.id] = dict(email=r.email, first_name=r.first_name, last_name=r.last_name, role=r.role,
-                                   hashed_password=r.hashed_password, last_seq=r.seq)
-                owner[r.email] = r.id
+                self.users[r.id] = dict(email=r.email, first_name=r.first_name, last_name=r.last_name,
+                                        role=r.role, hashed_password=r.hashed_password, last_seq=r.seq)
+                self.owner[r.email] = r.id
         elif op == "update":
             if cur is None:
                 reason = "unknown_id"
             elif r.email is None:
                 reason = "email_missing"
-            elif owner.get(r.email, r.id) != r.id:
+            elif self.owner.get(r.email, r.id) != r.id:
                 reason = "email_taken"
             else:
-                owner.pop(cur["email"], None)
-                owner[r.email] = r.id
+                self.owner.pop(cur["email"], None)
+                self.owner[r.email] = r.id
                 cur.update(email=r.email, first_name=r.first_name, last_name=r.last_name, role=r.role,
                            last_seq=r.seq)
                 if r.hashed_password is not None:
@@ -54,15 +59,45 @@ def _fold_changes(pdf: pd.DataFrame) -> pd.DataFrame:
             if cur is None:
                 reason = "unknown_id"
             else:
-                owner.pop(cur["email"], None)
-                del users[r.id]
+                self.owner.pop(cur["email"], None)
+                del self.users[r.id]
         else:
             reason = "unknown_op"
         if reason:
-            rejected.append(dict(kind="rejected", id=r.id, email=r.email, seq=r.seq, reason=reason))
-    rows = [dict(kind="user", id=i, **u) for i, u in users.items()] + rejected
-    cols = ["kind", "id", "email", "first_name", "last_name", "role", "hashed_password", "last_seq", "seq", "reason"]
-    return pd.DataFrame([[r.get(c) for c in cols] for r in rows], columns=cols, dtype=object)
+            self.rejected.append(dict(kind="rejected", id=r.id, email=r.email, seq=r.seq, reason=reason))
+
+    def rows(self) -> list:
+        return [dict(kind="user", id=i, **u) for i, u in self.users.items()] + self.rejected
+
+
+def _frame(rows: list) -> pd.DataFrame:
+    return pd.DataFrame([[r.get(c) for c in _COLS] for r in rows], columns=_COLS, dtype=object)
+
+
+def _fold_changes(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Apply changes in seq order to an empty table (all rows one group)."""
+    log = _ChangeLog()
+    for r in pdf.sort_values("seq", kind="mergesort").itertuples(index=False):
+        log.apply(r)
+    return _frame(log.rows())
+
+
+def _fold_partition(batches):
+    """Rows sorted by (group, seq); each group is folded in turn and its
+    users are emitted when the next group starts."""
+    current, log = None, None
+    for pdf in batches:
+        out = []
+        for r in pdf.itertuples(index=False):
+            if r.component != current:
+                if log is not None:
+                    out.extend(log.rows())
+                current, log = r.component, _ChangeLog()
+            log.apply(r)
+        if out:
+            yield _frame(out)
+    if log is not None:
+        yield _frame(log.rows())
 
 
 def apply_changes(changes: DataFrame) -> DataFrame:
@@ -70,15 +105,18 @@ def apply_changes(changes: DataFrame) -> DataFrame:
 
     A change depends on its own id's history and on which live user holds its
     e-mail.  Ids and e-mails are linked into connected components (an id with
-    every e-mail it ever used); components are independent, so each is folded
-    in order on its own and the components spread over the cluster."""
+    every e-mail it ever used); components are independent, so rows are
+    partitioned by component, sorted by seq, and each partition folds its
+    components one after another in a single pass."""
     c = changes.select("seq", "op", "id", "email", "first_name", "last_name", "role", "hashed_password")
     edges = c.filter(F.col("email").isNotNull()).select(
         F.concat(F.lit("i:"), "id").alias("src"), F.concat(F.lit("e:"), "email").alias("dst"))
     labels = connected_components(edges)
     comp = c.join(labels.withColumnRenamed("v", "_node"), F.concat(F.lit("i:"), c["id"]) == F.col("_node"), "left")
-    comp = comp.withColumn("_group", F.coalesce(F.col("label"), F.concat(F.lit("i:"), F.col("id")))).drop("_node", "label")
-    return comp.groupBy("_group").applyInPandas(_fold_changes, _OUT_SCHEMA)
+    comp = comp.withColumn("component", F.coalesce(F.col("label"), F.concat(F.lit("i:"), F.col("id")))).drop("_node", "label")
+    n = int(changes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = comp.repartition(n, "component").sortWithinPartitions("component", "seq")
+    return ordered.mapInPandas(_fold_partition, _OUT_SCHEMA)
 
 
 def apply_user_changes(changes: DataFrame) -> DataFrame:
