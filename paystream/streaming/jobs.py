@@ -115,7 +115,7 @@ def _limiter_fn(limit: int, window_us: int):
         keep_allowed = sorted(t for t in keep_allowed if t >= wm_us - window_us)
         newest = max([max_ts or 0] + [t for _, t, _ in decided])
         state.update((keep_allowed, [t for _, t in still_open], [i for i, _ in still_open], newest))
-        state.setTimeoutTimestamp(newest // 1000 + window_us // 1000 + 1)
+        state.setTimeoutTimestamp(max(newest // 1000 + window_us // 1000, state.getCurrentWatermarkMs()) + 1)
         if decided:
             yield pd.DataFrame({
                 "attempt_id": np.array([i for i, _, _ in decided], dtype=np.int64),
@@ -185,7 +185,7 @@ def _redeem_fn(ttl_us: int):
         ends = [issued + ttl_us] if has_c else []
         ends += [t + ttl_us for t in a_ts]
         state.update((has_c, answer, issued, a_id, a_ts, a_val, a_ok))
-        state.setTimeoutTimestamp(max(ends) // 1000 + 1)
+        state.setTimeoutTimestamp(max(max(ends) // 1000, state.getCurrentWatermarkMs()) + 1)
         if a_id:
             yield pd.DataFrame({
                 "attempt_id": np.array(a_id, dtype=np.int64),
