@@ -102,3 +102,10 @@ SELECT trim(regexp_replace(topic, '\\s+', ' ', 'g')), trim(regexp_replace(key, '
        trim(regexp_replace(value, '\\s+', ' ', 'g'))
 FROM topic_records
 """
+
+
+def outbox_after_relay(spark: SparkSession, root: str) -> DataFrame:
+    """The outbox snapshot after a relay run in which every publish
+    succeeded: pending rows are marked sent, everything else is unchanged."""
+    ob = _outbox(spark, root)
+    return O.mark_sent(ob, O.relay_records(ob))

@@ -55,3 +55,9 @@ SELECT i.conversation_id, r.created_at AS conversation_created_at, i.inbound_id,
        i.received_at AS sent_at
 FROM (SELECT DISTINCT * FROM chat_inbound) i JOIN chat_rooms r ON r.id = i.conversation_id
 """
+
+
+def user_change_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Changes the user table refused, with the reason (the quarantine of
+    the user change log)."""
+    return U.rejected_changes(_changes(spark, root))
