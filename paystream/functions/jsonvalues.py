@@ -9,7 +9,7 @@ relies on the session setting that lets the last of repeated keys win (see
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -100,3 +100,13 @@ def last_alias(body: Column, v: Column, aliases: list[str]) -> Column:
             best = F.when(take, f).otherwise(best)
             best_pos = F.greatest(pos, best_pos)
     return best
+
+
+def fenced(df: DataFrame, keep: list[str], fields: dict[str, Column]) -> DataFrame:
+    """Select ``keep`` plus ``fields`` computed once per row.
+
+    The fields leave through a one-row generator (``inline`` of a one-element
+    array), which the optimizer does not push filters through; a later filter
+    on a field therefore reads the computed value instead of re-inlining its
+    expression (for example a JSON parse) below the filter."""
+    return df.select(*keep, F.inline(F.array(F.struct(*[c.alias(n) for n, c in fields.items()]))))

@@ -19,13 +19,13 @@ HIGH_AMOUNT_MESSAGE = "High amount transaction detected: "
 def read_values(records: DataFrame) -> DataFrame:
     """Adds ``v`` (the parsed value), ``readable``, ``amount`` and ``type``.
 
-    The value is parsed once; every field is read from the parsed column."""
-    parsed = records.withColumn("v", J.parse("value"))
-    return parsed.withColumns({
-        "readable": F.col("v").isNotNull(),
-        "amount": J.lenient_amount(F.col("v")),
-        "type": J.lenient_type(F.col("v")),
-    })
+    The value is parsed exactly once per record: the parsed value and the
+    fields read from it leave through a one-row generator, so later filters
+    on them are not pushed below it and cannot re-inline the parse."""
+    parsed = records.withColumn("_v", J.parse("value"))
+    v = F.col("_v")
+    return J.fenced(parsed, records.columns, {"v": v, "readable": v.isNotNull(),
+                                              "amount": J.lenient_amount(v), "type": J.lenient_type(v)})
 
 
 def reaches(amount: Column, threshold: float) -> Column:

@@ -65,15 +65,15 @@ def bind_requests(requests: DataFrame, kind: str) -> DataFrame:
     reasons = F.when(malformed, F.array(F.lit("malformed"))).otherwise(
         F.array_compact(F.array(F.when(not_positive, F.lit("amount_not_positive")),
                                 F.when(blank_id, F.lit("blank_id")))))
-    out = df.withColumns({
+    keep = [c for c in requests.columns]
+    out = J.fenced(df, keep, {
         "id": id_text,
         "raw_type": J.as_string(F.col("_type")),
         "amount": amount,
         **{n: J.as_string(F.col(f"_{n}")) for n in bound if n not in ("id", "type", "amount")},
         "reasons": reasons,
     })
-    out = out.withColumn("accepted", F.size("reasons") == 0)
-    return out.drop("v", *[f"_{n}" for n in bound])
+    return out.withColumn("accepted", F.size("reasons") == 0)
 
 
 def payload_json(df: DataFrame, kind: str) -> Column:
