@@ -120,14 +120,29 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+# Tables whose rows carry text that jobs parse row by row (JSON values and
+# bodies, log lines); spreading a small one over all cores pays for its shuffle.
+TEXT_TABLES = {"txn_requests", "topic_records", "outbox_cdc", "backend_log", "container_logs"}
+
+
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` under the folder ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Batch scan of one raw table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    """Batch scan of one raw table with its declared schema.
+
+    A text-carrying table stored as fewer splits than the cluster has cores
+    (one small file with one row group) is spread round-robin over all
+    cores, so that the row-wise parsing after the scan is not left to a
+    single task.  Large tables already arrive in many splits and are scanned
+    as they are; filters and column pruning still reach the scan."""
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    cores = spark.sparkContext.defaultParallelism
+    if name in TEXT_TABLES and df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None,

@@ -4,6 +4,7 @@ import re
 from datetime import datetime, timedelta, timezone
 
 import pandas as pd
+import pytest
 
 from conftest import rows
 from paystream.operators import backend_events as B
@@ -60,7 +61,9 @@ def _normalise(msg, received):
             text["endpoint"], text["user_id"])
 
 
-def test_backend_events_match_model(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_backend_events_match_model(spark, data_root, folder):
+    sf001 = str(data_root / folder)
     raw = pd.read_parquet(f"{sf001}/backend_log.parquet")
     exp = {}
     for r in raw.itertuples():
