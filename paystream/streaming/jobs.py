@@ -4,11 +4,12 @@ the raw table schemas (Kafka topics or file streams)."""
 
 from __future__ import annotations
 
+import json
 from collections import deque
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -78,55 +79,98 @@ def start_alert_dedupe(records: DataFrame, out: str, checkpoint: str, horizon: s
             .option("checkpointLocation", checkpoint).trigger(**_trigger(trigger)).start(out))
 
 
+# --- keyed state in hash buckets ---------------------------------------------
+
+BUCKET_STATE = "keys array<string>, states array<string>"
+
+
+def _bucket_of(df: DataFrame, key: Column, buckets: int | None) -> Column:
+    """Hash bucket of a key: state is kept per bucket (each holding the state
+    of many keys) so that a micro-batch makes one Python call per bucket, not
+    one per key.  The default is four buckets per shuffle partition; the
+    number must stay the same for the life of a checkpoint."""
+    n = buckets or 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return F.pmod(F.xxhash64(key), F.lit(n))
+
+
+def _load(state) -> dict:
+    if not state.exists:
+        return {}
+    keys, states = state.get
+    return {k: json.loads(v) for k, v in zip(keys, states)}
+
+
+def _save(state, per_key: dict, timeout_ms: int) -> None:
+    if not per_key:
+        state.remove()
+        return
+    state.update((list(per_key), [json.dumps(v) for v in per_key.values()]))
+    state.setTimeoutTimestamp(max(timeout_ms, state.getCurrentWatermarkMs()) + 1)
+
+
+def _us(s: pd.Series) -> np.ndarray:
+    if s.dt.tz is None:
+        s = s.dt.tz_localize("UTC")
+    return ((s - pd.Timestamp(0, tz="UTC")) // pd.Timedelta(microseconds=1)).to_numpy(dtype=np.int64)
+
+
 # --- sliding login limiter -----------------------------------------------
 
 LIMIT_OUT = "attempt_id long, login_key string, ts timestamp, allowed boolean"
-LIMIT_STATE = "frozen array<long>, open_ts array<long>, open_id array<long>, max_ts long"
 
 
 def _limiter_fn(limit: int, window_us: int):
-    def fn(key, pdfs, state):
+    """Per key: ``frozen`` allowed times that can still count, and the
+    ``open`` attempts (not older than the watermark) that may be re-decided
+    when an earlier attempt arrives late."""
+    def fn(bucket, pdfs, state):
         if state.hasTimedOut:
             state.remove()
             return
-        frozen, open_ts, open_id, max_ts = state.get if state.exists else ([], [], [], None)
-        ts = list(open_ts)
-        ids = list(open_id)
-        for pdf in pdfs:
-            t = pdf["ts"]
-            if t.dt.tz is None:
-                t = t.dt.tz_localize("UTC")
-            ts.extend(((t - pd.Timestamp(0, tz="UTC")) // pd.Timedelta(microseconds=1)).tolist())
-            ids.extend(pdf["attempt_id"].tolist())
-        order = sorted(range(len(ts)), key=lambda k: (ts[k], ids[k]))
-        allowed_ts = deque(sorted(frozen))
-        decided = []
-        for k in order:
-            t = ts[k]
-            while allowed_ts and allowed_ts[0] < t - window_us:
-                allowed_ts.popleft()
-            ok = len(allowed_ts) < limit
-            if ok:
-                allowed_ts.append(t)
-            decided.append((ids[k], t, ok))
+        per_key = _load(state)
+        pdf = pd.concat(list(pdfs), ignore_index=True)
         wm_us = state.getCurrentWatermarkMs() * 1000
-        still_open = [(i, t) for i, t, _ in decided if t >= wm_us]
-        keep_allowed = [t for i, t, ok in decided if ok and t < wm_us] + [t for t in frozen]
-        keep_allowed = sorted(t for t in keep_allowed if t >= wm_us - window_us)
-        newest = max([max_ts or 0] + [t for _, t, _ in decided])
-        state.update((keep_allowed, [t for _, t in still_open], [i for i, _ in still_open], newest))
-        state.setTimeoutTimestamp(max(newest // 1000 + window_us // 1000, state.getCurrentWatermarkMs()) + 1)
-        if decided:
-            yield pd.DataFrame({
-                "attempt_id": np.array([i for i, _, _ in decided], dtype=np.int64),
-                "login_key": [key[0]] * len(decided),
-                "ts": pd.to_datetime(np.array([t for _, t, _ in decided], dtype=np.int64), unit="us", utc=True),
-                "allowed": np.array([ok for _, _, ok in decided], dtype=bool)})
+        out_id, out_key, out_ts, out_ok = [], [], [], []
+        if len(pdf):
+            pdf = pdf.assign(_t=_us(pdf["ts"])).sort_values(["login_key", "_t", "attempt_id"], kind="mergesort")
+            for key, g in pdf.groupby("login_key", sort=False):
+                st = per_key.get(key, {"frozen": [], "open": []})
+                rows = sorted([(t, i) for t, i, _ in st["open"]] + list(zip(g["_t"].tolist(), g["attempt_id"].tolist())))
+                allowed = deque(sorted(st["frozen"]))
+                still_open, frozen = [], list(st["frozen"])
+                for t, i in rows:
+                    while allowed and allowed[0] < t - window_us:
+                        allowed.popleft()
+                    ok = len(allowed) < limit
+                    if ok:
+                        allowed.append(t)
+                    out_id.append(i), out_key.append(key), out_ts.append(t), out_ok.append(ok)
+                    if t >= wm_us:
+                        still_open.append([t, i, ok])
+                    elif ok:
+                        frozen.append(t)
+                per_key[key] = {"frozen": frozen, "open": still_open}
+        for key in list(per_key):
+            st = per_key[key]
+            settled = [t for t, _, ok in st["open"] if t < wm_us and ok]
+            frozen = [t for t in st["frozen"] + settled if t >= wm_us - window_us]
+            still_open = [o for o in st["open"] if o[0] >= wm_us]
+            if not still_open and not frozen:
+                del per_key[key]
+            else:
+                per_key[key] = {"frozen": frozen, "open": still_open}
+        newest = max([t for st in per_key.values() for t in st["frozen"] + [o[0] for o in st["open"]]] or [0])
+        _save(state, per_key, (newest + window_us) // 1000)
+        if out_id:
+            yield pd.DataFrame({"attempt_id": np.array(out_id, dtype=np.int64), "login_key": out_key,
+                                "ts": pd.to_datetime(np.array(out_ts, dtype=np.int64), unit="us", utc=True),
+                                "allowed": np.array(out_ok, dtype=bool)})
     return fn
 
 
 def start_login_limiter(attempts: DataFrame, decisions: Sink, checkpoint: str, limit: int = 5,
-                        window_seconds: int = 60, delay: str = "1 minute", trigger: dict | None = None):
+                        window_seconds: int = 60, delay: str = "1 minute", buckets: int | None = None,
+                        trigger: dict | None = None):
     """Sliding-window login limiter over arriving attempts.
 
     Per key the state holds the attempts that may still be reordered (those
@@ -135,9 +179,10 @@ def start_login_limiter(attempts: DataFrame, decisions: Sink, checkpoint: str, l
     order and emits their decisions.  The sink keeps, per attempt, the
     decision of the latest batch, which is final once the watermark passes it."""
     fn = _limiter_fn(limit, window_seconds * 1_000_000)
-    decided = (attempts.select("attempt_id", "login_key", "ts").withWatermark("ts", delay)
-               .groupBy("login_key")
-               .applyInPandasWithState(fn, LIMIT_OUT, LIMIT_STATE, "Update", GroupStateTimeout.EventTimeTimeout))
+    decided = (attempts.select("attempt_id", "login_key", "ts", _bucket_of(attempts, F.col("login_key"), buckets).alias("_bucket"))
+               .withWatermark("ts", delay)
+               .groupBy("_bucket")
+               .applyInPandasWithState(fn, LIMIT_OUT, BUCKET_STATE, "Update", GroupStateTimeout.EventTimeTimeout))
     return (decided.writeStream.outputMode("update")
             .foreachBatch(multi_sink_writer([(_same, decisions)]))
             .option("checkpointLocation", checkpoint).trigger(**_trigger(trigger)).start())
@@ -146,73 +191,73 @@ def start_login_limiter(attempts: DataFrame, decisions: Sink, checkpoint: str, l
 # --- challenge redemption ---------------------------------------------------
 
 REDEEM_OUT = "attempt_id long, token string, ts timestamp, success boolean"
-REDEEM_STATE = ("has_challenge boolean, answer int, issued_us long, a_id array<long>, a_ts array<long>, "
-                "a_val array<long>, a_ok array<boolean>")
-
-
-def _micros(s: pd.Series) -> list:
-    if s.dt.tz is None:
-        s = s.dt.tz_localize("UTC")
-    return ((s - pd.Timestamp(0, tz="UTC")) // pd.Timedelta(microseconds=1)).tolist()
 
 
 def _redeem_fn(ttl_us: int):
-    def fn(key, pdfs, state):
+    """Per token: the challenge (answer, issue time) once seen, and its
+    attempts (id, time, parsed answer) until no decision of them can change."""
+    def fn(bucket, pdfs, state):
         if state.hasTimedOut:
             state.remove()
             return
-        if state.exists:
-            has_c, answer, issued, a_id, a_ts, a_val, a_ok = state.get
-            a_id, a_ts, a_val, a_ok = list(a_id), list(a_ts), list(a_val), list(a_ok)
-        else:
-            has_c, answer, issued, a_id, a_ts, a_val, a_ok = False, None, None, [], [], [], []
-        token = None
-        for pdf in pdfs:
-            ch = pdf[pdf["kind"] == "challenge"]
-            if len(ch):
-                has_c, answer, issued = True, int(ch["answer"].iloc[0]), _micros(ch["event_ts"])[0]
-            at = pdf[pdf["kind"] == "attempt"]
-            if len(at):
-                token = at["token"].iloc[0]
-                a_id.extend(at["attempt_id"].astype("int64").tolist())
-                a_ts.extend(_micros(at["event_ts"]))
-                a_val.extend([0 if pd.isna(v) else int(v) for v in at["answer_value"]])
-                a_ok.extend([not pd.isna(v) for v in at["answer_value"]])
-        winner = None
-        if has_c:
-            good = [(t, i) for i, t, v, ok in zip(a_id, a_ts, a_val, a_ok) if ok and v == answer and t <= issued + ttl_us]
-            winner = min(good)[1] if good else None
-        ends = [issued + ttl_us] if has_c else []
-        ends += [t + ttl_us for t in a_ts]
-        state.update((has_c, answer, issued, a_id, a_ts, a_val, a_ok))
-        state.setTimeoutTimestamp(max(max(ends) // 1000, state.getCurrentWatermarkMs()) + 1)
-        if a_id:
-            yield pd.DataFrame({
-                "attempt_id": np.array(a_id, dtype=np.int64),
-                "token": [None if str(key[0]).startswith("\u0000") else key[0]] * len(a_id),
-                "ts": pd.to_datetime(np.array(a_ts, dtype=np.int64), unit="us", utc=True),
-                "success": np.array([i == winner for i in a_id], dtype=bool)})
+        per_key = _load(state)
+        pdf = pd.concat(list(pdfs), ignore_index=True)
+        wm_us = state.getCurrentWatermarkMs() * 1000
+        out = []
+        if len(pdf):
+            pdf = pdf.assign(_t=_us(pdf["event_ts"]))
+            for key, g in pdf.groupby("_key", sort=False):
+                st = per_key.get(key, {"c": None, "a": []})
+                ch = g[g["kind"] == "challenge"]
+                if len(ch):
+                    st["c"] = [int(ch["answer"].iloc[0]), int(ch["_t"].iloc[0])]
+                at = g[g["kind"] == "attempt"]
+                for i, t, v in zip(at["attempt_id"].tolist(), at["_t"].tolist(), at["answer_value"].tolist()):
+                    st["a"].append([int(i), int(t), None if pd.isna(v) else int(v)])
+                winner = None
+                if st["c"] is not None:
+                    answer, issued = st["c"]
+                    good = [(t, i) for i, t, v in st["a"] if v is not None and v == answer and t <= issued + ttl_us]
+                    winner = min(good)[1] if good else None
+                token = None if key.startswith("\u0000") else key
+                out.extend((i, token, t, i == winner) for i, t, _ in st["a"])
+                per_key[key] = st
+        for key in list(per_key):
+            st = per_key[key]
+            ends = ([st["c"][1] + ttl_us] if st["c"] else []) + [t + ttl_us for _, t, _ in st["a"]]
+            if max(ends) < wm_us:
+                del per_key[key]
+        newest = max([max(([st["c"][1]] if st["c"] else []) + [t for _, t, _ in st["a"]]) for st in per_key.values()]
+                     or [0])
+        _save(state, per_key, (newest + ttl_us) // 1000)
+        if out:
+            yield pd.DataFrame({"attempt_id": np.array([o[0] for o in out], dtype=np.int64),
+                                "token": [o[1] for o in out],
+                                "ts": pd.to_datetime(np.array([o[2] for o in out], dtype=np.int64), unit="us", utc=True),
+                                "success": np.array([o[3] for o in out], dtype=bool)})
     return fn
 
 
 def start_challenge_redeem(challenges: DataFrame, attempts: DataFrame, decisions: Sink, checkpoint: str,
-                           ttl_seconds: int = 120, delay: str = "10 minutes", trigger: dict | None = None):
+                           ttl_seconds: int = 120, delay: str = "10 minutes", buckets: int | None = None,
+                           trigger: dict | None = None):
     """Decide challenge answers as challenges and attempts arrive.
 
     Both streams are keyed by token; a token's state (its challenge and its
     attempts) lives until the watermark passes the last time at which a
     decision of it could still change, after which later attempts fail
     without state.  Attempts without a token are keyed on their own id."""
-    c = challenges.select(F.col("token").alias("_key"), F.lit("challenge").alias("kind"), "token",
+    c = challenges.select(F.col("token").alias("_key"), F.lit("challenge").alias("kind"),
                           F.lit(None).cast("bigint").alias("attempt_id"), "answer",
                           F.lit(None).cast("int").alias("answer_value"), F.col("issued_at").alias("event_ts"))
     a = attempts.select(F.coalesce("token", F.concat(F.lit("\u0000"), F.col("attempt_id").cast("string"))).alias("_key"),
-                        F.lit("attempt").alias("kind"), "token", "attempt_id",
+                        F.lit("attempt").alias("kind"), "attempt_id",
                         F.lit(None).cast("int").alias("answer"),
                         parse_int32(F.col("answer_raw")).alias("answer_value"), F.col("ts").alias("event_ts"))
-    events = c.unionByName(a).withWatermark("event_ts", delay)
-    decided = events.groupBy("_key").applyInPandasWithState(
-        _redeem_fn(ttl_seconds * 1_000_000), REDEEM_OUT, REDEEM_STATE, "Update", GroupStateTimeout.EventTimeTimeout)
+    events = (c.unionByName(a).withColumn("_bucket", _bucket_of(attempts, F.col("_key"), buckets))
+              .withWatermark("event_ts", delay))
+    decided = events.groupBy("_bucket").applyInPandasWithState(
+        _redeem_fn(ttl_seconds * 1_000_000), REDEEM_OUT, BUCKET_STATE, "Update", GroupStateTimeout.EventTimeTimeout)
     return (decided.writeStream.outputMode("update")
             .foreachBatch(multi_sink_writer([(_same, decisions)]))
             .option("checkpointLocation", checkpoint).trigger(**_trigger(trigger)).start())
