@@ -31,7 +31,7 @@ def redeem_challenges(spark: SparkSession, root: str) -> DataFrame:
                                read_table(spark, root, "challenge_attempts"), 120)
 
 
-# Reference SQL (DuckDB dialect): runs of consecutive failures (gaps and islands).
+# Expected-result SQL (DuckDB dialect): runs of consecutive failures (gaps and islands).
 FAILURE_STREAKS_SQL = """
 WITH a AS (
   SELECT attempt_id, login_key, ts, success,

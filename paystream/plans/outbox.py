@@ -53,7 +53,7 @@ def outbox_delivery_gaps(spark: SparkSession, root: str) -> DataFrame:
         .toDF("topic", "key", "value")
 
 
-# Reference SQL (DuckDB dialect) stating what the jobs above return, over the
+# Expected-result SQL (DuckDB dialect) stating what the jobs above return, over the
 # raw tables registered as views under their names.
 
 PENDING_OUTBOX_SQL = """

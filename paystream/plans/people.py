@@ -49,7 +49,7 @@ def conversation_history(spark: SparkSession, root: str) -> DataFrame:
     return C.conversation_history(_messages(spark, root), read_table(spark, root, "chat_rooms"))
 
 
-# Reference SQL (DuckDB dialect): history of existing conversations.
+# Expected-result SQL (DuckDB dialect): history of existing conversations.
 CONVERSATION_HISTORY_SQL = """
 SELECT i.conversation_id, r.created_at AS conversation_created_at, i.inbound_id, i.content, i.sender,
        i.received_at AS sent_at

@@ -66,7 +66,7 @@ def audit_columns(spark: SparkSession, root: str) -> DataFrame:
     return Q.audit_columns(tables, COLUMN_RULES)
 
 
-# Reference SQL (DuckDB dialect) over the raw tables.
+# Expected-result SQL (DuckDB dialect) over the raw tables.
 
 AUDIT_FOREIGN_KEYS_SQL = """
 SELECT DISTINCT 'chat_conversation' AS fk, i.inbound_id AS child_id, CAST(i.conversation_id AS VARCHAR) AS missing_value
