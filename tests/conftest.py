@@ -42,3 +42,10 @@ def rows(df, *cols):
     cols = cols or df.columns
     out = [tuple(r[c] for c in cols) for r in df.select(*cols).collect()]
     return sorted(out, key=lambda t: tuple((x is not None, x) for x in t))
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def folder(request, data_root) -> str:
+    """Each model test runs on the regular tables and on the odd copy (nulls,
+    repeated rows and repeated keys)."""
+    return str(data_root / request.param)

@@ -75,13 +75,13 @@ def test_limiters_match_sequential_model(spark, items):
     assert fixed == _fixed_model(items)
 
 
-def test_limiters_on_whole_table(spark, sf001):
-    a = pd.read_parquet(f"{sf001}/login_attempts.parquet")
+def test_limiters_on_whole_table(spark, folder):
+    a = pd.read_parquet(f"{folder}/login_attempts.parquet")
     ms = ((a.ts - pd.Timestamp(0, tz="UTC")) // pd.Timedelta(microseconds=1)).tolist()
     # The model works in microseconds here.
     items = list(zip(a.login_key, ms, a.success))
     model = _sliding_model(items, 5, 60_000_000)
-    got = _decisions(P.rate_limit_sliding(spark, sf001))
+    got = _decisions(P.rate_limit_sliding(spark, folder))
     assert got == {int(a.attempt_id.iloc[i]): v for i, v in model.items()}
 
 
@@ -120,10 +120,10 @@ def test_redeem_boundaries(spark):
     assert got == {0: False, 1: True, 2: False, 3: False, 4: False, 5: False}
 
 
-def test_redeem_on_whole_table(spark, sf001):
-    ch = pd.read_parquet(f"{sf001}/challenges.parquet").set_index("token")
-    at = pd.read_parquet(f"{sf001}/challenge_attempts.parquet").sort_values(["ts", "attempt_id"])
-    parsed = {r.attempt_id: r.v for r in P.redeem_challenges(spark, sf001).sparkSession.createDataFrame(
+def test_redeem_on_whole_table(spark, folder):
+    ch = pd.read_parquet(f"{folder}/challenges.parquet").set_index("token")
+    at = pd.read_parquet(f"{folder}/challenge_attempts.parquet").sort_values(["ts", "attempt_id"])
+    parsed = {r.attempt_id: r.v for r in P.redeem_challenges(spark, folder).sparkSession.createDataFrame(
         at[["attempt_id", "answer_raw"]]).select("attempt_id", parse_int32("answer_raw").alias("v")).collect()}
     used, exp = set(), {}
     for r in at.itertuples():
@@ -133,5 +133,5 @@ def test_redeem_on_whole_table(spark, sf001):
         exp[r.attempt_id] = bool(ok)
         if ok:
             used.add(r.token)
-    got = {r.attempt_id: r.success for r in P.redeem_challenges(spark, sf001).collect()}
+    got = {r.attempt_id: r.success for r in P.redeem_challenges(spark, folder).collect()}
     assert got == exp

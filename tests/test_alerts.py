@@ -53,19 +53,19 @@ def _oracle_records(sf_dir, topics):
 
 
 @pytest.mark.parametrize("threshold", [100.0, 10000.0])
-def test_threshold_alerts_match_model(spark, sf001, threshold):
-    df = _oracle_records(sf001, TOPICS)
+def test_threshold_alerts_match_model(spark, folder, threshold):
+    df = _oracle_records(folder, TOPICS)
     exp = set()
     for r in df.itertuples():
         p = read_json(r.value)
         if p is not None and alerts(lenient_amount(p[1]), threshold):
             exp.add((r.topic, r.partition, r.offset, lenient_type(p[1]), lenient_amount(p[1])))
-    got = P.threshold_alerts(spark, sf001, threshold)
+    got = P.threshold_alerts(spark, folder, threshold)
     assert set(rows(got, "topic", "partition", "offset", "type", "amount")) == exp
 
 
-def test_dead_letters_match_model(spark, sf001):
-    df = _oracle_records(sf001, TOPICS)
+def test_dead_letters_match_model(spark, folder):
+    df = _oracle_records(folder, TOPICS)
     exp = set()
     for r in df.itertuples():
         if r.value is None:
@@ -74,29 +74,29 @@ def test_dead_letters_match_model(spark, sf001):
             exp.add((r.offset, r.topic, "empty_value"))
         elif read_json(r.value) is None:
             exp.add((r.offset, r.topic, "malformed_json"))
-    got = P.alert_dead_letters(spark, sf001)
+    got = P.alert_dead_letters(spark, folder)
     assert set(rows(got, "offset", "topic", "reason")) == exp
 
 
-def test_persist_and_latest_alerts(spark, sf001):
-    df = _oracle_records(sf001, ["alerts.suspect"])
+def test_persist_and_latest_alerts(spark, folder):
+    df = _oracle_records(folder, ["alerts.suspect"])
     readable = [r for r in df.itertuples() if read_json(r.value) is not None]
-    got = P.persist_alerts(spark, sf001)
+    got = P.persist_alerts(spark, folder)
     assert got.count() == len(readable)
-    latest = P.latest_alerts(spark, sf001).orderBy("rank").collect()
+    latest = P.latest_alerts(spark, folder).orderBy("rank").collect()
     ordered = sorted(readable, key=lambda r: (-r.ts.value, -r.offset, r.partition))[:100]
     assert [(r.kafka_partition, r.kafka_offset) for r in latest] == [(r.partition, r.offset) for r in ordered]
     assert [r.rank for r in latest] == list(range(1, len(latest) + 1))
 
 
-def test_dedupe_alerts_model(spark, sf001):
-    df = _oracle_records(sf001, ["alerts.suspect"])
+def test_dedupe_alerts_model(spark, folder):
+    df = _oracle_records(folder, ["alerts.suspect"])
     keyed = df[df.key.notna()].sort_values(["ts", "partition", "offset"])
     first = keyed.groupby("key").head(1)
     copies = keyed.groupby("key").size()
     exp = {(r.partition, r.offset, int(copies[r.key])) for r in first.itertuples()}
     exp |= {(r.partition, r.offset, 1) for r in df[df.key.isna()].itertuples()}
-    got = P.dedupe_alerts(spark, sf001)
+    got = P.dedupe_alerts(spark, folder)
     assert set(rows(got, "partition", "offset", "copies")) == exp
 
 
@@ -119,8 +119,8 @@ def test_apply_rules_fire_independently(spark):
                    (3, "high_amount", "High amount transaction detected: ")]
 
 
-def test_alert_rate_by_day_totals(spark, sf001):
-    df = _oracle_records(sf001, TOPICS)
-    got = P.alert_rate_by_day(spark, sf001).agg(F.sum("records"), F.sum("unreadable")).first()
+def test_alert_rate_by_day_totals(spark, folder):
+    df = _oracle_records(folder, TOPICS)
+    got = P.alert_rate_by_day(spark, folder).agg(F.sum("records"), F.sum("unreadable")).first()
     assert got[0] == len(df)
     assert got[1] == sum(read_json(v) is None for v in df.value)

@@ -92,7 +92,8 @@ def test_kv_messages(spark):
     assert got[4]["index"] == "backend.events-2026.03.01"
 
 
-def test_dashboard_panels_match_pandas(spark, sf001):
+def test_dashboard_panels_match_pandas(spark, folder):
+    sf001 = folder
     ev = logs.backend_events_ingest(spark, sf001).toPandas()
     nn = ev[ev.endpoint.notna()]
     counts = nn.groupby("endpoint").size().reset_index(name="n").sort_values(["n", "endpoint"], ascending=[False, True])
@@ -105,7 +106,8 @@ def test_dashboard_panels_match_pandas(spark, sf001):
     assert len(per_min) == (ev.ts.max().floor("min") - ev.ts.min().floor("min")) // pd.Timedelta(minutes=1) + 1
 
 
-def test_endpoint_health_percentiles(spark, sf001):
+def test_endpoint_health_percentiles(spark, folder):
+    sf001 = folder
     ev = logs.backend_events_ingest(spark, sf001).toPandas()
     ev = ev[ev.endpoint.notna()]
     ev["w"] = ev.ts.dt.floor("h")
@@ -125,7 +127,8 @@ def test_endpoint_health_percentiles(spark, sf001):
         assert approx[(ep, w)].p95_latency_ms in lat[max(lo - 1, 0):hi]
 
 
-def test_velocity_matches_model(spark, sf001):
+def test_velocity_matches_model(spark, folder):
+    sf001 = folder
     df = pd.read_parquet(f"{sf001}/topic_records.parquet")
     df = df[df.topic.isin(["payments.events", "transfers.events"])].drop_duplicates(["topic", "partition", "offset"])
     aliases = {"payments.events": ["accountId", "account_id"], "transfers.events": ["from", "from_account", "fromAccount"]}

@@ -54,47 +54,47 @@ def _model(sf_dir):
     return out
 
 
-def test_every_request_is_accepted_or_rejected(spark, sf001):
-    model = _model(sf001)
+def test_every_request_is_accepted_or_rejected(spark, folder):
+    model = _model(folder)
     exp_rejects = {(r.request_id, tuple(sorted(reasons))) for r, reasons, _ in model if reasons}
-    got = {(a, tuple(b)) for a, b in rows(P.ingest_rejects(spark, sf001), "request_id", "reasons")}
+    got = {(a, tuple(b)) for a, b in rows(P.ingest_rejects(spark, folder), "request_id", "reasons")}
     assert got == exp_rejects
-    outbox = P.outbox_from_requests(spark, sf001)
+    outbox = P.outbox_from_requests(spark, folder)
     assert outbox.count() == sum(1 for _, reasons, _ in model if not reasons)
 
 
-def test_payments_ledger_is_last_accepted_request_per_id(spark, sf001):
+def test_payments_ledger_is_last_accepted_request_per_id(spark, folder):
     last = {}
-    for r, reasons, f in _model(sf001):
+    for r, reasons, f in _model(folder):
         if not reasons and r.endpoint == "/events/payments":
             last[f["id"]] = (f["id"], f["type"] or "payment", f["amount"], f["account_id"])
-    got = rows(P.ingest_payments(spark, sf001), "id", "type", "amount", "account_id")
+    got = rows(P.ingest_payments(spark, folder), "id", "type", "amount", "account_id")
     assert got == sorted(last.values())
 
 
-def test_transfers_ledger_and_payload(spark, sf001):
+def test_transfers_ledger_and_payload(spark, folder):
     last = {}
-    for r, reasons, f in _model(sf001):
+    for r, reasons, f in _model(folder):
         if not reasons and r.endpoint == "/events/transfers":
             last[f["id"]] = (f["id"], f["from_account"], f["to_account"], f["type"])
-    got = P.ingest_transfers(spark, sf001).collect()
+    got = P.ingest_transfers(spark, folder).collect()
     assert sorted((g.id, g.from_account, g.to_account, json.loads(g.payload)["type"]) for g in got) == \
         sorted(last.values(), key=lambda t: tuple((x is not None, x) for x in t))
     for g in got:
         assert list(json.loads(g.payload)) == ["id", "type", "amount", "from", "to"]
 
 
-def test_request_to_alert_matches_accepted_amounts(spark, sf001):
+def test_request_to_alert_matches_accepted_amounts(spark, folder):
     exp = {(r.request_id, f["type"] if f["type"] is not None else "unknown")
-           for r, reasons, f in _model(sf001) if not reasons and f["amount"] >= 10000}
-    got = set(rows(P.request_to_alert(spark, sf001), "request_id", "source_type"))
+           for r, reasons, f in _model(folder) if not reasons and f["amount"] >= 10000}
+    got = set(rows(P.request_to_alert(spark, folder), "request_id", "source_type"))
     assert got == exp
 
 
-def test_conform_ledger_limits(spark, sf001):
-    got = P.conform_ledger_schema(spark, sf001)
+def test_conform_ledger_limits(spark, folder):
+    got = P.conform_ledger_schema(spark, folder)
     bad = got.filter("size(errors) > 0").collect()
     for b in bad:
         for col in b.errors:
             assert b[col] is None
-    assert got.count() == P.ingest_payments(spark, sf001).count()
+    assert got.count() == P.ingest_payments(spark, folder).count()

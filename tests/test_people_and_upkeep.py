@@ -36,21 +36,21 @@ def test_user_change_rules(spark):
     assert rej == [(2, "email_taken"), (5, "unknown_id"), (6, "email_taken"), (9, "email_missing"), (10, "unknown_id")]
 
 
-def test_users_match_global_sequential_fold(spark, sf001):
-    pdf = pd.read_parquet(f"{sf001}/user_changes.parquet")
+def test_users_match_global_sequential_fold(spark, folder):
+    pdf = pd.read_parquet(f"{folder}/user_changes.parquet")
     exp = U._fold_changes(pdf)
     exp = exp[exp.kind == "user"]
-    got = people.apply_user_changes(spark, sf001).toPandas()
+    got = people.apply_user_changes(spark, folder).toPandas()
     key = ["id", "email", "first_name", "last_name", "role", "hashed_password", "last_seq"]
     assert sorted(map(tuple, got[key].astype(str).values)) == sorted(map(tuple, exp[key].astype(str).values))
-    assert "hashed_password" not in people.public_user_view(spark, sf001).columns
+    assert "hashed_password" not in people.public_user_view(spark, folder).columns
 
 
-def test_user_lookup_is_exact(spark, sf001):
-    users = people.apply_user_changes(spark, sf001).toPandas()
+def test_user_lookup_is_exact(spark, folder):
+    users = people.apply_user_changes(spark, folder).toPandas()
     by_email = dict(zip(users.email, users.id))
-    got = people.user_lookup(spark, sf001).collect()
-    keys = set(pd.read_parquet(f"{sf001}/login_attempts.parquet").login_key)
+    got = people.user_lookup(spark, folder).collect()
+    keys = set(pd.read_parquet(f"{folder}/login_attempts.parquet").login_key)
     assert {g.login_key for g in got} == {k for k in keys if "@" in k}
     for g in got:
         assert g.found == (g.login_key in by_email) and g.user_id == by_email.get(g.login_key)
