@@ -39,12 +39,16 @@ def velocity_alerts(txns: DataFrame, threshold: float = 10000.0, window_minutes:
     is complete inside its bucket and only a window's worth of rows is copied."""
     w_us = window_minutes * 60 * 1_000_000
     b_us = bucket_minutes * 60 * 1_000_000
-    t = txns.withColumn("_t", F.unix_micros("ts")).withColumn("_b", F.floor(F.col("_t") / b_us))
-    own = t.withColumn("_ctx", F.lit(False))
-    ctx = (t.filter(F.col("_t") >= (F.col("_b") + 1) * b_us - w_us)
-           .withColumn("_b", F.col("_b") + 1).withColumn("_ctx", F.lit(True)))
+    t = txns.withColumn("_t", F.unix_micros("ts"))
+    b = F.floor(F.col("_t") / b_us)
+    # Each record is placed in its own bucket, and also, as context only, in
+    # the next bucket when it lies within one window of that bucket's start.
+    copies = F.array_compact(F.array(
+        F.struct(b.alias("_b"), F.lit(False).alias("_ctx")),
+        F.when(F.col("_t") >= (b + 1) * b_us - w_us, F.struct((b + 1).alias("_b"), F.lit(True).alias("_ctx")))))
+    placed = t.select("*", F.inline(copies))
     frame = Window.partitionBy("account_id", "_b").orderBy("_t").rangeBetween(-w_us, 0)
-    summed = own.unionByName(ctx).withColumn("window_sum", F.sum("amount").over(frame))
+    summed = placed.withColumn("window_sum", F.sum("amount").over(frame))
     return (summed.filter(~F.col("_ctx") & (F.col("window_sum") > F.lit(threshold)))
             .select("topic", "partition", "offset", "account_id", "ts", "window_sum",
                     F.lit("high").alias("risk_level"), F.lit(rule_id).alias("rule_id")))
