@@ -76,19 +76,18 @@ def to_alert_rows(alert_records: DataFrame, topic: str = ALERT_TOPIC) -> DataFra
 
 def dedupe_alerts(alert_records: DataFrame) -> DataFrame:
     """One record per natural key (the record key): the earliest by time, then
-    partition, then offset, with the number of copies.  Null keys never match.
+    partition, then offset, with the number of copies.  Null keys never match:
+    each such record is its own group.
 
-    A single hash aggregate with partial aggregation: a key repeated millions
+    A single keyed aggregate with partial aggregation: a key repeated millions
     of times is combined map-side and never collected."""
-    keyed = alert_records.filter(F.col("key").isNotNull())
-    first = (keyed.groupBy("key")
-             .agg(F.min(F.struct("ts", "partition", "offset", "value")).alias("f"),
-                  F.count(F.lit(1)).alias("copies"))
-             .select(F.col("f.partition").alias("partition"), F.col("f.offset").alias("offset"),
-                     "key", F.col("f.value").alias("value"), F.col("f.ts").alias("ts"), "copies"))
-    unkeyed = (alert_records.filter(F.col("key").isNull())
-               .select("partition", "offset", "key", "value", "ts", F.lit(1).cast("bigint").alias("copies")))
-    return first.unionByName(unkeyed)
+    group = F.coalesce(F.concat(F.lit("k"), F.col("key")),
+                       F.concat(F.lit("r"), F.col("partition").cast("string"), F.lit(":"), F.col("offset").cast("string")))
+    return (alert_records.groupBy(group.alias("_g"))
+            .agg(F.min(F.struct("ts", "partition", "offset", "key", "value")).alias("f"),
+                 F.count(F.lit(1)).alias("copies"))
+            .select(F.col("f.partition").alias("partition"), F.col("f.offset").alias("offset"),
+                    F.col("f.key").alias("key"), F.col("f.value").alias("value"), F.col("f.ts").alias("ts"), "copies"))
 
 
 def not_yet_stored(new_alerts: DataFrame, stored: DataFrame, key: str = "key") -> DataFrame:
