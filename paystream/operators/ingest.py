@@ -36,16 +36,23 @@ KINDS = {
 _NUMBER_KINDS = ["BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL", "DOUBLE", "FLOAT"]
 
 
-def bind_requests(requests: DataFrame, kind: str) -> DataFrame:
-    """Bind request bodies of one kind.
+def bind_requests(requests: DataFrame) -> DataFrame:
+    """Bind request bodies of both endpoints in one pass.
 
-    Adds the bound fields, ``accepted`` and ``reasons`` (sorted codes:
-    ``malformed`` alone, or ``blank_id`` and/or ``amount_not_positive``)."""
-    spec = KINDS[kind]
+    Adds ``kind`` ('payment' or 'transfer', by endpoint), the bound fields of
+    both kinds (those of the other kind stay null), ``payload``, ``reasons``
+    (sorted codes: ``malformed`` alone, or ``amount_not_positive`` and/or
+    ``blank_id``) and ``accepted``.  Requests to other endpoints are dropped."""
     body = F.col("body")
-    df = requests.withColumn("v", J.parse(body))
+    is_pay = F.col("endpoint") == PAYMENTS_ENDPOINT
+    df = (requests.filter(F.col("endpoint").isin(PAYMENTS_ENDPOINT, TRANSFERS_ENDPOINT))
+          .withColumn("v", J.parse(body)))
     v = F.col("v")
-    bound = {name: J.last_alias(body, v, aliases) for name, aliases in spec["fields"].items()}
+    bound = {"id": J.field(v, "$.id"), "type": J.field(v, "$.type"), "amount": J.field(v, "$.amount")}
+    for kind, spec in KINDS.items():
+        for name, aliases in spec["fields"].items():
+            if name not in bound:
+                bound[name] = J.last_alias(body, v, aliases)
     df = df.withColumns({f"_{n}": c for n, c in bound.items()})
     kinds = {n: J.kind(F.col(f"_{n}")) for n in bound}
     amount_kind = kinds["amount"]
@@ -54,10 +61,14 @@ def bind_requests(requests: DataFrame, kind: str) -> DataFrame:
     bad_amount = F.coalesce(
         (amount_kind.isin("OBJECT", "ARRAY", "BOOLEAN") | ((amount_kind == "STRING") & amount.isNull())), F.lit(False))
     bad_id = F.coalesce(~kinds["id"].isin("STRING", "VOID"), F.lit(False))
-    bad_text = F.lit(False)
-    for n in bound:
-        if n not in ("id", "amount"):
-            bad_text = bad_text | F.coalesce(kinds[n].isin("OBJECT", "ARRAY"), F.lit(False))
+
+    def containers(names):
+        out = F.lit(False)
+        for n in names:
+            out = out | F.coalesce(kinds[n].isin("OBJECT", "ARRAY"), F.lit(False))
+        return out
+    extra = {k: [n for n in spec["fields"] if n not in ("id", "type", "amount")] for k, spec in KINDS.items()}
+    bad_text = containers(["type"]) | F.when(is_pay, containers(extra["payment"])).otherwise(containers(extra["transfer"]))
     malformed = v.isNull() | (J.kind(v) != "OBJECT") | bad_amount | bad_id | bad_text
     id_text = J.strict_string(F.col("_id"), "$")
     blank_id = id_text.isNull() | ~id_text.rlike(r"\S")
@@ -65,52 +76,43 @@ def bind_requests(requests: DataFrame, kind: str) -> DataFrame:
     reasons = F.when(malformed, F.array(F.lit("malformed"))).otherwise(
         F.array_compact(F.array(F.when(not_positive, F.lit("amount_not_positive")),
                                 F.when(blank_id, F.lit("blank_id")))))
-    keep = [c for c in requests.columns]
-    out = J.fenced(df, keep, {
-        "id": id_text,
-        "raw_type": J.as_string(F.col("_type")),
-        "amount": amount,
-        **{n: J.as_string(F.col(f"_{n}")) for n in bound if n not in ("id", "type", "amount")},
+    fields = {
+        "kind": F.when(is_pay, F.lit("payment")).otherwise(F.lit("transfer")),
+        "id": id_text, "raw_type": J.as_string(F.col("_type")), "amount": amount,
+        **{n: F.when(is_pay == (k == "payment"), J.as_string(F.col(f"_{n}"))) for k, names in extra.items() for n in names},
         "reasons": reasons,
-    })
-    return out.withColumn("accepted", F.size("reasons") == 0)
+    }
+    out = J.fenced(df, list(requests.columns), fields)
+    return out.withColumns({"accepted": F.size("reasons") == 0, "payload": _payload(is_pay)})
 
 
-def payload_json(df: DataFrame, kind: str) -> Column:
-    """The accepted body re-serialised with the canonical keys; a null type stays null."""
-    spec = KINDS[kind]
-    cols = []
-    for key, src in spec["payload_keys"]:
-        cols.append((F.col("raw_type") if src == "type" else F.col(src)).alias(key))
-    return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
+def _payload(is_pay: Column) -> Column:
+    """The accepted body re-serialised with the canonical keys of its kind; a
+    null type stays null."""
+    def body(kind: str) -> Column:
+        cols = [(F.col("raw_type") if src == "type" else F.col(src)).alias(key) for key, src in KINDS[kind]["payload_keys"]]
+        return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
+    return F.when(is_pay, body("payment")).otherwise(body("transfer"))
 
 
-def accepted_requests(requests: DataFrame, kind: str) -> DataFrame:
-    """Accepted requests of one kind with ledger columns and ``payload``."""
-    spec = KINDS[kind]
-    b = bind_requests(requests.filter(F.col("endpoint") == spec["endpoint"]), kind)
-    b = b.filter("accepted")
-    extra = [n for n in spec["fields"] if n not in ("id", "type", "amount")]
-    return b.select(
-        "request_id", "endpoint", "received_at", "id", "raw_type",
-        F.coalesce(F.col("raw_type"), F.lit(spec["default_type"])).alias("type"),
-        "amount", *extra, payload_json(b, kind).alias("payload"))
+def accepted_requests(requests: DataFrame, kind: str | None = None) -> DataFrame:
+    """Accepted requests (of one kind, or both) with ledger columns and ``payload``."""
+    b = bind_requests(requests if kind is None else requests.filter(F.col("endpoint") == KINDS[kind]["endpoint"]))
+    default = F.when(F.col("kind") == "payment", F.lit(KINDS["payment"]["default_type"])).otherwise(
+        F.lit(KINDS["transfer"]["default_type"]))
+    return b.filter("accepted").withColumn("type", F.coalesce(F.col("raw_type"), default))
 
 
 def rejected_requests(requests: DataFrame) -> DataFrame:
     """Every rejected request of either endpoint with all its reasons."""
-    parts = []
-    for kind, spec in KINDS.items():
-        b = bind_requests(requests.filter(F.col("endpoint") == spec["endpoint"]), kind)
-        parts.append(b.filter(~F.col("accepted")).select("request_id", "endpoint", "received_at", "reasons"))
-    return parts[0].unionByName(parts[1])
+    return bind_requests(requests).filter(~F.col("accepted")).select("request_id", "endpoint", "received_at", "reasons")
 
 
 def ledger_rows(accepted: DataFrame, kind: str) -> DataFrame:
-    """Ledger rows of accepted requests; ``created_at`` is the ingest time."""
+    """Ledger rows of accepted requests of one kind; ``created_at`` is the ingest time."""
     extra = [n for n in KINDS[kind]["fields"] if n not in ("id", "type", "amount")]
-    return accepted.select("request_id", "id", "type", "amount", *extra, "payload",
-                           F.col("received_at").alias("created_at"))
+    return accepted.filter(F.col("kind") == kind).select(
+        "request_id", "id", "type", "amount", *extra, "payload", F.col("received_at").alias("created_at"))
 
 
 def upsert(current: DataFrame | None, changes: DataFrame, key: str, order: str) -> DataFrame:
@@ -128,13 +130,14 @@ def upsert(current: DataFrame | None, changes: DataFrame, key: str, order: str)
     return last.select(key, *[F.col(f"r.{c}").alias(c) for c in cols])
 
 
-def outbox_rows(accepted: DataFrame, kind: str) -> DataFrame:
-    """One outbox row per accepted request, repeats included."""
-    spec = KINDS[kind]
+def outbox_rows(accepted: DataFrame) -> DataFrame:
+    """One outbox row per accepted request, repeats included; the target
+    topic follows the request kind."""
+    topic = F.when(F.col("kind") == "payment", F.lit(KINDS["payment"]["topic"])).otherwise(
+        F.lit(KINDS["transfer"]["topic"]))
     return accepted.select(
-        "request_id", F.lit(kind).alias("aggregate_type"), F.col("id").alias("aggregate_id"),
-        F.lit(spec["topic"]).alias("type"), "payload", F.lit(False).alias("sent"),
-        F.col("received_at").alias("created_at"))
+        "request_id", F.col("kind").alias("aggregate_type"), F.col("id").alias("aggregate_id"),
+        topic.alias("type"), "payload", F.lit(False).alias("sent"), F.col("received_at").alias("created_at"))
 
 
 # Target column limits of the newer payments schema (characters).

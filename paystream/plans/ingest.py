@@ -20,6 +20,7 @@ def _ledger(spark: SparkSession, root: str, kind: str) -> DataFrame:
     return I.upsert(None, I.ledger_rows(acc, kind), key="id", order="request_id")
 
 
+
 def ingest_payments(spark: SparkSession, root: str) -> DataFrame:
     """The payments ledger after all requests: one row per accepted id."""
     return _ledger(spark, root, "payment").select(
@@ -36,9 +37,8 @@ def ingest_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def outbox_from_requests(spark: SparkSession, root: str) -> DataFrame:
-    req = requests(spark, root)
-    parts = [I.outbox_rows(I.accepted_requests(req, k), k) for k in I.KINDS]
-    return parts[0].unionByName(parts[1])
+    """One outbox row per accepted request of either endpoint (one pass)."""
+    return I.outbox_rows(I.accepted_requests(requests(spark, root)))
 
 
 def request_to_alert(spark: SparkSession, root: str, threshold: float = A.DEFAULT_THRESHOLD) -> DataFrame:
