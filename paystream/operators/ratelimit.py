@@ -15,7 +15,7 @@ from collections import deque
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paystream.functions.sequences import latest_marker, with_previous
@@ -23,19 +23,34 @@ from paystream.functions.sequences import latest_marker, with_previous
 ORDER = ["ts", "attempt_id"]
 
 
-def _runs(attempts: DataFrame, key: str, window_seconds: int) -> DataFrame:
-    """Adds ``run``: the start (ts, attempt_id) of the key's activity run."""
-    d = with_previous(attempts, [key], ORDER, "ts", ["ts"], name="_p")
-    gap = F.unix_micros("ts") - F.unix_micros(F.col("_p.ts"))
-    starts = F.col("_p").isNull() | (gap > F.lit(window_seconds * 1_000_000))
-    return latest_marker(d, [key], ORDER, "ts", starts, name="run").drop("_p")
+def _runs(attempts: DataFrame, key: str, window_seconds: int, bucket_seconds: int = 3600) -> DataFrame:
+    """Adds ``run``: the start (ts, attempt_id) of the key's activity run
+    (runs split where consecutive attempts are more than a window apart).
+
+    Gaps are found with one window per (key, hour bucket): attempts within a
+    window of the next bucket's start are also placed there as context, so
+    the first attempt of a bucket sees its predecessor when (and only when)
+    that predecessor is less than a window away.  Run ids then carry across
+    buckets through a per-bucket summary (``functions.sequences``)."""
+    w_us, b_us = window_seconds * 1_000_000, bucket_seconds * 1_000_000
+    t = attempts.withColumn("_t", F.unix_micros("ts"))
+    b = F.floor(F.col("_t") / b_us)
+    copies = F.array_compact(F.array(
+        F.struct(b.alias("_b"), F.lit(False).alias("_ctx")),
+        F.when(F.col("_t") >= (b + 1) * b_us - w_us, F.struct((b + 1).alias("_b"), F.lit(True).alias("_ctx")))))
+    placed = t.select("*", F.inline(copies))
+    prev = F.lag("_t").over(Window.partitionBy(key, "_b").orderBy("_t", "attempt_id"))
+    marked = (placed.withColumn("_start", prev.isNull() | (F.col("_t") - prev > F.lit(w_us)))
+              .filter(~F.col("_ctx")).drop("_ctx", "_b", "_t"))
+    return latest_marker(marked, [key], ORDER, "ts", F.col("_start"), name="run",
+                         bucket=f"{bucket_seconds} seconds").drop("_start")
 
 
 def _partition_fold(step_factory, out_cols):
     """mapInPandas function folding runs in one sorted pass over a partition.
 
-    Rows arrive sorted by (key, run, ts, attempt_id); a run may continue
-    across Arrow batches, so the fold state is carried between batches."""
+    Rows arrive sorted by (run, ts, attempt_id); a run may continue across
+    Arrow batches, so the fold state is carried between batches."""
     def fold(batches):
         current, step = None, None
         for pdf in batches:
@@ -47,7 +62,7 @@ def _partition_fold(step_factory, out_cols):
                     current, step = keys[i], step_factory()
                 for c, v in zip(out, step(ts[i])):
                     out[c][i] = v
-            yield pd.DataFrame({"attempt_id": pdf["attempt_id"].to_numpy(), **out})
+            yield pd.DataFrame({"attempt_id": pdf["attempt_id"].to_numpy(), "_key": pdf["_key"], "_t": ts, **out})
     return fold
 
 
@@ -84,10 +99,11 @@ def _fold_runs(attempts: DataFrame, key: str, window_seconds: int, factory, out_
     runs = _runs(attempts.select("attempt_id", key, "ts"), key, window_seconds)
     feed = runs.select(F.concat_ws("\u0001", F.col(key), F.col("run.ts").cast("string"),
                                    F.col("run.attempt_id").cast("string")).alias("_group"),
-                       "attempt_id", F.unix_micros("ts").alias("_t"))
+                       "attempt_id", F.col(key).alias("_key"), F.unix_micros("ts").alias("_t"))
     n = int(attempts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = feed.repartition(n, "_group").sortWithinPartitions("_group", "_t", "attempt_id")
-    return ordered.mapInPandas(_partition_fold(factory, out_cols), schema)
+    decided = ordered.mapInPandas(_partition_fold(factory, out_cols), "attempt_id long, _key string, _t long, " + schema)
+    return decided.withColumnRenamed("_key", key).withColumn("ts", F.timestamp_micros("_t")).drop("_t")
 
 
 def rate_limit_sliding(attempts: DataFrame, key: str = "login_key", limit: int = 5,
@@ -95,8 +111,8 @@ def rate_limit_sliding(attempts: DataFrame, key: str = "login_key", limit: int =
     """Allow an attempt when fewer than ``limit`` allowed attempts of its key
     lie in [t - window, t]; denied attempts use no quota."""
     decided = _fold_runs(attempts, key, window_seconds, _sliding_step(limit, window_seconds * 1_000_000),
-                         [("allowed", bool)], "attempt_id long, allowed boolean")
-    return attempts.select("attempt_id", key, "ts").join(decided, "attempt_id")
+                         [("allowed", bool)], "allowed boolean")
+    return decided.select("attempt_id", key, "ts", "allowed")
 
 
 def rate_limit_fixed(attempts: DataFrame, key: str = "login_key", limit: int = 5,
@@ -104,9 +120,8 @@ def rate_limit_fixed(attempts: DataFrame, key: str = "login_key", limit: int = 5
     """Counter limiter: a window opens at a key's first attempt (and at the
     first attempt after it closes); its first ``limit`` attempts pass."""
     decided = _fold_runs(attempts, key, window_seconds, _fixed_step(limit, window_seconds * 1_000_000),
-                         [("allowed", bool), ("_ws", np.int64)], "attempt_id long, allowed boolean, _ws long")
-    return (attempts.select("attempt_id", key, "ts").join(decided, "attempt_id")
-            .select("attempt_id", key, "ts", F.timestamp_micros("_ws").alias("window_start"), "allowed"))
+                         [("allowed", bool), ("_ws", np.int64)], "allowed boolean, _ws long")
+    return decided.select("attempt_id", key, "ts", F.timestamp_micros("_ws").alias("window_start"), "allowed")
 
 
 def failure_streaks(attempts: DataFrame, key: str = "login_key", min_failures: int = 3) -> DataFrame:

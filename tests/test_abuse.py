@@ -70,7 +70,7 @@ def test_sliding_and_fixed_differ(spark):
 def test_limiters_match_sequential_model(spark, items):
     sliding = _decisions(R.rate_limit_sliding(_attempts(spark, items)))
     assert sliding == _sliding_model(items)
-    fixed = {r.attempt_id: (r.allowed, int((r.window_start - T0.replace(tzinfo=None)).total_seconds() * 1000))
+    fixed = {r.attempt_id: (r.allowed, (r.window_start - T0.replace(tzinfo=None)) // timedelta(milliseconds=1))
              for r in R.rate_limit_fixed(_attempts(spark, items)).collect()}
     assert fixed == _fixed_model(items)
 
