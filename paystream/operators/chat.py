@@ -46,3 +46,21 @@ def conversation_history(messages: DataFrame, rooms: DataFrame) -> DataFrame:
     r = rooms.select(F.col("id").alias("conversation_id"), F.col("created_at").alias("conversation_created_at"))
     return (messages.filter(~F.col("is_new_conversation")).join(r, "conversation_id")
             .select("conversation_id", "conversation_created_at", "inbound_id", "content", "sender", "sent_at"))
+
+
+def conversation_messages(messages: DataFrame, rooms: DataFrame, ids: DataFrame) -> DataFrame:
+    """All messages of the conversations listed in ``ids`` (column
+    ``conversation_id``), with the parent conversation attached."""
+    wanted = ids.select("conversation_id").distinct()
+    return conversation_history(messages.join(wanted, "conversation_id", "left_semi"), rooms)
+
+
+def public_conversations(rooms: DataFrame) -> DataFrame:
+    """Conversations in their public shape."""
+    return rooms.select("id", F.col("created_at").alias("createdAt"))
+
+
+def public_messages(messages: DataFrame) -> DataFrame:
+    """Messages in their public shape."""
+    return messages.select(F.col("inbound_id").alias("id"), "content", "sender",
+                           F.col("sent_at").alias("sentAt"), F.col("conversation_id").alias("conversationId"))

@@ -154,3 +154,28 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(root)
+
+
+def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None,
+              partition_column: str | None = None, lower: int | None = None, upper: int | None = None,
+              partitions: int | None = None) -> DataFrame:
+    """Full scan of a database table, split into ``partitions`` parallel range
+    reads on a numeric ``partition_column`` when one is given."""
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    if partition_column:
+        reader = (reader.option("partitionColumn", partition_column).option("lowerBound", str(lower))
+                  .option("upperBound", str(upper)).option("numPartitions", str(partitions or 1)))
+    return reader.load()
+
+
+def append_table(df: DataFrame, path: str) -> None:
+    """Append rows (alerts, outbox rows, messages) to a Parquet table."""
+    df.write.mode("append").parquet(path)
+
+
+def write_daily(df: DataFrame, path: str, index_col: str = "index") -> None:
+    """Write rows into daily index partitions (``index=prefix-yyyy.MM.dd``),
+    so that readers filtering on the index prune whole days."""
+    df.write.mode("append").partitionBy(index_col).parquet(path)

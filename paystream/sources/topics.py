@@ -67,3 +67,29 @@ def rank_top(df: DataFrame, order: list[Column], n: int, rank_col: str = "rank")
     numbered on those few rows."""
     top = df.orderBy(*order).limit(n)
     return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def read_topics(spark: SparkSession, topics: Iterable[str], start: str = "earliest",
+                bootstrap: str | None = None, root: str | None = None) -> DataFrame:
+    """Subscribe to topics as a stream of string key/value records with their
+    coordinates (topic, partition, offset, ts).
+
+    With ``bootstrap`` the records come from Kafka, starting from the
+    ``earliest`` or ``latest`` offsets; otherwise they come from a folder
+    ``root`` of captured records (new files are picked up as they arrive)."""
+    topics = list(topics)
+    if bootstrap:
+        raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", bootstrap)
+               .option("subscribe", ",".join(topics)).option("startingOffsets", start).load())
+        return raw.select("topic", "partition", "offset", F.col("key").cast("string").alias("key"),
+                          F.col("value").cast("string").alias("value"), F.col("timestamp").alias("ts"))
+    from paystream.sources.tables import stream_table
+    return stream_table(spark, root, "topic_records").filter(F.col("topic").isin(topics))
+
+
+def merge_streams(*streams: DataFrame) -> DataFrame:
+    """Bag union of record streams (duplicates kept, no order across inputs)."""
+    out = streams[0]
+    for s in streams[1:]:
+        out = out.unionByName(s)
+    return out
