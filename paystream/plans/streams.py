@@ -125,3 +125,56 @@ def tag_container_logs_stream(spark: SparkSession, root: str) -> DataFrame:
     w = _work(spark, "log-shipping")
     S.start_log_shipping(_stream(spark, root, "container_logs"), f"{w}/out", f"{w}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{w}/out")
+
+
+def _ingest_run(spark: SparkSession, root: str) -> str:
+    """Run the request ingest job over the folder; returns its output folder."""
+    w = _work(spark, "request-ingest")
+    S.start_request_ingest(_stream(spark, root, "txn_requests"), f"{w}/out", f"{w}/checkpoint").awaitTermination()
+    return f"{w}/out"
+
+
+def ingest_payments_job(spark: SparkSession, root: str) -> DataFrame:
+    """The payments ledger as the ingest job leaves it (quarantine, outbox and
+    both ledgers are written along the way)."""
+    out = _ingest_run(spark, root)
+    return S.latest_ledger(spark, out, "payments").select(
+        "id", "type", "amount", "currency", "account_id", "payload", "created_at")
+
+
+def ingest_transfers_job(spark: SparkSession, root: str) -> DataFrame:
+    out = _ingest_run(spark, root)
+    return S.latest_ledger(spark, out, "transfers").select(
+        "id", "type", "amount", "from_account", "to_account", "payload", "created_at")
+
+
+def ingest_rejects_job(spark: SparkSession, root: str) -> DataFrame:
+    """The quarantine table written by the ingest job."""
+    out = _ingest_run(spark, root)
+    return spark.read.parquet(f"{out}/quarantine").drop("batch_id")
+
+
+def outbox_from_requests_job(spark: SparkSession, root: str) -> DataFrame:
+    """The outbox rows appended by the ingest job."""
+    out = _ingest_run(spark, root)
+    return spark.read.parquet(f"{out}/outbox").drop("batch_id")
+
+
+def request_to_alert_job(spark: SparkSession, root: str, threshold: float = 10000.0) -> DataFrame:
+    """End to end: ingest writes ledgers and outbox rows; the relay publishes
+    the pending outbox rows as records (keyed by request); the threshold
+    detector reads the records and the alert rows are appended to the alerts
+    table, which is returned."""
+    from paystream.operators import alerts as A
+    from paystream.operators import outbox as O
+    from paystream.sources.tables import append_table
+
+    out = _ingest_run(spark, root)
+    ob = spark.read.parquet(f"{out}/outbox").withColumnRenamed("request_id", "id")
+    records = O.relay_records(ob).select("topic", F.lit(0).alias("partition"), F.col("outbox_id").alias("offset"),
+                                         "key", "value", F.col("created_at").alias("ts"))
+    alerts = A.threshold_alerts(records, threshold).select(
+        F.col("offset").alias("request_id"), F.col("key").alias("transaction_id"),
+        F.lit(A.ALERT_TYPE).alias("alert_type"), F.col("type").alias("source_type"), "amount")
+    append_table(alerts, f"{out}/alerts")
+    return spark.read.parquet(f"{out}/alerts")

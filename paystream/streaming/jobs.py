@@ -363,3 +363,69 @@ def start_log_shipping(lines: DataFrame, out: str, checkpoint: str, service_name
                        service_env: str = "dev", trigger: dict | None = None):
     return (tag_lines(lines, service_name, service_env).writeStream.format("parquet")
             .option("checkpointLocation", checkpoint).trigger(**_trigger(trigger)).start(out))
+
+
+# --- request ingest ---------------------------------------------------------------
+
+def _snapshot_path(root: str, batch_id: int) -> str:
+    return f"{root.rstrip('/')}/version={batch_id:012d}"
+
+
+def start_request_ingest(requests: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
+    """Ingest request bodies continuously.
+
+    Each micro-batch binds and validates its requests, writes rejected ones
+    with their reasons to ``out/quarantine`` and one outbox row per accepted
+    request to ``out/outbox``, and upserts both ledgers: the batch's last
+    request per id replaces the row of the previous ledger version, and the
+    result is written as a new version named after the batch.  A replayed batch
+    rewrites the same version from the same previous one, so a restart neither
+    loses nor repeats requests."""
+    from paystream.operators import ingest as I
+
+    quarantine, outbox = Sink(f"{out}/quarantine"), Sink(f"{out}/outbox")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        bound = I.bind_requests(batch).persist()
+        try:
+            quarantine.write(bound.filter(~F.col("accepted")).select("request_id", "endpoint", "received_at", "reasons"),
+                             batch_id)
+            accepted = bound.filter("accepted").withColumn("type", F.coalesce(
+                F.col("raw_type"), F.when(F.col("kind") == "payment", F.lit("payment")).otherwise(F.lit("transfer"))))
+            outbox.write(I.outbox_rows(accepted), batch_id)
+            for kind, name in (("payment", "payments"), ("transfer", "transfers")):
+                ledger_root = f"{out}/{name}"
+                previous = _latest_version(spark, ledger_root, before=batch_id)
+                changes = I.ledger_rows(accepted, kind)
+                merged = I.upsert(previous, changes, key="id", order="request_id")
+                merged.write.mode("overwrite").parquet(_snapshot_path(ledger_root, batch_id))
+        finally:
+            bound.unpersist()
+
+    return (requests.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+            .trigger(**_trigger(trigger)).start())
+
+
+def _latest_version(spark, root: str, before: int | None = None):
+    """The newest ledger version (optionally older than batch ``before``), or None."""
+    import os
+    local = root.replace("file:", "", 1)
+    if "://" in root and not root.startswith("file:"):
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(root)
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        names = [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
+    else:
+        names = os.listdir(local) if os.path.isdir(local) else []
+    versions = sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("version="))
+    if before is not None:
+        versions = [v for v in versions if v < before]
+    if not versions:
+        return None
+    return spark.read.parquet(_snapshot_path(root, versions[-1]))
+
+
+def latest_ledger(spark, out: str, name: str):
+    """The current version of a ledger written by ``start_request_ingest``."""
+    return _latest_version(spark, f"{out}/{name}")

@@ -120,3 +120,29 @@ def test_open_streams_run(spark, sf001, job):
     from paystream.plans import streams
     df = getattr(streams, job)(spark, sf001)
     assert df.count() > 0
+
+
+def test_request_ingest_stream_equals_batch(spark, sf001):
+    from paystream.plans import ingest
+
+    def start(st, work):
+        return S.start_request_ingest(st["txn_requests"], f"{work}/out", f"{work}/ck")
+    work = _run_twice(spark, sf001, {"txn_requests": "request_id"}, start)
+    pay = S.latest_ledger(spark, f"{work}/out", "payments")
+    cols = ["id", "type", "amount", "currency", "account_id", "payload", "created_at"]
+    assert rows(pay, *cols) == rows(ingest.ingest_payments(spark, sf001), *cols)
+    trf = S.latest_ledger(spark, f"{work}/out", "transfers")
+    assert trf.count() == ingest.ingest_transfers(spark, sf001).count()
+    ob = spark.read.parquet(f"{work}/out/outbox")
+    assert rows(ob, "request_id", "type") == rows(ingest.outbox_from_requests(spark, sf001), "request_id", "type")
+    rej = spark.read.parquet(f"{work}/out/quarantine")
+    assert rej.count() == ingest.ingest_rejects(spark, sf001).count()
+
+
+def test_ingest_jobs_equal_batch(spark, sf001):
+    from paystream.plans import ingest, streams
+    for job, batch, cols in [
+            (streams.ingest_transfers_job, ingest.ingest_transfers, ["id", "from_account", "to_account", "payload"]),
+            (streams.ingest_rejects_job, ingest.ingest_rejects, ["request_id", "reasons"]),
+            (streams.request_to_alert_job, ingest.request_to_alert, ["request_id", "transaction_id", "source_type", "amount"])]:
+        assert rows(job(spark, sf001), *cols) == rows(batch(spark, sf001), *cols)
