@@ -109,3 +109,19 @@ def outbox_after_relay(spark: SparkSession, root: str) -> DataFrame:
     succeeded: pending rows are marked sent, everything else is unchanged."""
     ob = _outbox(spark, root)
     return O.mark_sent(ob, O.relay_records(ob))
+
+
+def relay_outbox_job(spark: SparkSession, root: str) -> DataFrame:
+    """One relay run: publish every pending row (numbered in relay order) to
+    the topic it names, then write the new outbox snapshot with exactly the
+    published rows marked sent.  Rows whose records were not written stay
+    pending, and a run over the new snapshot publishes nothing again."""
+    from paystream.session import new_work_dir
+    from paystream.sources.topics import write_records
+
+    ob = _outbox(spark, root)
+    w = new_work_dir(spark, "outbox-relay-run")
+    write_records(O.relay_outbox(ob), f"{w}/topics")
+    published = spark.read.parquet(f"{w}/topics")
+    O.mark_sent(ob, published.select("outbox_id")).write.parquet(f"{w}/outbox")
+    return published.select("outbox_id", "publish_seq", "topic", "key", "value")

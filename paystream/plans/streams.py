@@ -178,3 +178,10 @@ def request_to_alert_job(spark: SparkSession, root: str, threshold: float = 1000
         F.lit(A.ALERT_TYPE).alias("alert_type"), F.col("type").alias("source_type"), "amount")
     append_table(alerts, f"{out}/alerts")
     return spark.read.parquet(f"{out}/alerts")
+
+
+def outbox_cdc_state_job(spark: SparkSession, root: str) -> DataFrame:
+    """The outbox rebuilt by the change-merging job from the captured changes."""
+    w = _work(spark, "cdc-state")
+    S.start_cdc_state(_stream(spark, root, "outbox_cdc"), f"{w}/state", f"{w}/checkpoint").awaitTermination()
+    return S.current_cdc_state(spark, f"{w}/state")

@@ -429,3 +429,42 @@ def _latest_version(spark, root: str, before: int | None = None):
 def latest_ledger(spark, out: str, name: str):
     """The current version of a ledger written by ``start_request_ingest``."""
     return _latest_version(spark, f"{out}/{name}")
+
+
+# --- outbox change capture ---------------------------------------------------------
+
+def start_cdc_state(changes: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
+    """Merge outbox change events into a current-state table continuously.
+
+    Each version holds, per outbox id, the last change seen so far by log
+    position (then offset), deletes included as tombstones so that an older
+    change arriving later cannot bring a row back.  A micro-batch merges its
+    changes into the previous version and writes the next one, named after the
+    batch; a replay rewrites the same version, so a restart resumes from the
+    last applied change."""
+    a = F.col("payload.after")
+    events = changes.select(
+        F.coalesce(a["id"], F.col("payload.before.id")).alias("id"), F.col("payload.source.lsn").alias("lsn"),
+        "offset", F.col("payload.op").alias("op"), a["aggregate_type"].alias("aggregate_type"),
+        a["aggregate_id"].alias("aggregate_id"), a["type"].alias("type"), a["payload"].alias("payload"),
+        a["sent"].alias("sent"), a["created_at"].alias("created_at"), a["event_type"].alias("event_type")
+    ).filter(F.col("id").isNotNull())
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        previous = _latest_version(batch.sparkSession, out, before=batch_id)
+        rows = batch if previous is None else previous.unionByName(batch)
+        cols = [c for c in rows.columns if c != "id"]
+        merged = (rows.groupBy("id").agg(F.max_by(F.struct(*cols), F.struct("lsn", "offset")).alias("r"))
+                  .select("id", *[F.col(f"r.{c}").alias(c) for c in cols]))
+        merged.write.mode("overwrite").parquet(_snapshot_path(out, batch_id))
+
+    return (events.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+            .trigger(**_trigger(trigger)).start())
+
+
+def current_cdc_state(spark, out: str):
+    """Live rows of the newest version written by ``start_cdc_state``."""
+    latest = _latest_version(spark, out)
+    return (latest.filter(F.col("op") != "d")
+            .select("id", "aggregate_type", "aggregate_id", "type", "payload", "sent",
+                    F.try_to_timestamp("created_at").alias("created_at"), "event_type"))

@@ -82,3 +82,12 @@ def test_snapshot_diff_and_missing_rows(spark):
     s = spark.createDataFrame([(" a  b ", None), ("c", "d"), ("e\tf", "g")], "x string, y string")
     t = spark.createDataFrame([("a b", None), ("e f", "g ")], "x string, y string")
     assert rows(O.missing_rows(s, t, ["x", "y"])) == [("c", "d")]
+
+
+def test_relay_job_marks_exactly_the_published_rows(spark, folder):
+    from paystream.plans import outbox as P
+    got = P.relay_outbox_job(spark, folder)
+    assert rows(got, "outbox_id", "publish_seq") == rows(P.relay_outbox(spark, folder), "outbox_id", "publish_seq")
+    after = P.outbox_after_relay(spark, folder)
+    assert after.filter("sent = false").count() == 0
+    assert after.count() == spark.read.parquet(f"{folder}/outbox.parquet").count()

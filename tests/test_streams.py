@@ -146,3 +146,12 @@ def test_ingest_jobs_equal_batch(spark, sf001):
             (streams.ingest_rejects_job, ingest.ingest_rejects, ["request_id", "reasons"]),
             (streams.request_to_alert_job, ingest.request_to_alert, ["request_id", "transaction_id", "source_type", "amount"])]:
         assert rows(job(spark, sf001), *cols) == rows(batch(spark, sf001), *cols)
+
+
+def test_cdc_state_stream_equals_batch(spark, sf001):
+    def start(st, work):
+        return S.start_cdc_state(st["outbox_cdc"], f"{work}/state", f"{work}/ck")
+    work = _run_twice(spark, sf001, {"outbox_cdc": "offset"}, start)
+    got = S.current_cdc_state(spark, f"{work}/state")
+    cols = ["id", "aggregate_type", "aggregate_id", "type", "payload", "sent", "created_at", "event_type"]
+    assert rows(got, *cols) == rows(outbox.outbox_cdc_state(spark, sf001), *cols)
