@@ -20,7 +20,6 @@ def _ledger(spark: SparkSession, root: str, kind: str) -> DataFrame:
     return I.upsert(None, I.ledger_rows(acc, kind), key="id", order="request_id")
 
 
-
 def ingest_payments(spark: SparkSession, root: str) -> DataFrame:
     """The payments ledger after all requests: one row per accepted id."""
     return _ledger(spark, root, "payment").select(

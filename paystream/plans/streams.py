@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paystream.operators import alerts as A
 from paystream.operators import backend_events as B
-from paystream.operators import chat as C
+from paystream.operators import outbox as O
 from paystream.session import new_work_dir, prepare
-from paystream.sources.tables import SCHEMAS, read_table, stream_table
+from paystream.sources.tables import append_table, read_table, stream_table
+from paystream.sources.topics import rank_top
 from paystream.streaming import jobs as S
 from paystream.streaming.runner import Sink, latest_by_batch
 
@@ -91,7 +93,6 @@ def dashboard_stream(spark: SparkSession, root: str, lookback_minutes: int = 15,
            .agg(F.sum("events").alias("event_count"),
                 (F.sum("latency_sum") / F.sum("latency_n")).alias("avg_latency_ms"),
                 (F.sum("amount_sum") / F.sum("amount_n")).alias("avg_amount")))
-    from paystream.sources.topics import rank_top
     top = rank_top(per, [F.col("event_count").desc(), F.col("endpoint").asc()], n)
     h = hist.select(F.lit("events_per_minute").alias("panel"), "minute_start", F.lit(None).cast("string").alias("endpoint"),
                     F.lit(None).cast("int").alias("rank"), "event_count",
@@ -165,9 +166,6 @@ def request_to_alert_job(spark: SparkSession, root: str, threshold: float = 1000
     the pending outbox rows as records (keyed by request); the threshold
     detector reads the records and the alert rows are appended to the alerts
     table, which is returned."""
-    from paystream.operators import alerts as A
-    from paystream.operators import outbox as O
-    from paystream.sources.tables import append_table
 
     out = _ingest_run(spark, root)
     ob = spark.read.parquet(f"{out}/outbox").withColumnRenamed("request_id", "id")

@@ -5,6 +5,7 @@ the raw table schemas (Kafka topics or file streams)."""
 from __future__ import annotations
 
 import json
+import os
 from collections import deque
 
 import numpy as np
@@ -18,6 +19,7 @@ from paystream.functions.numbers import parse_int32
 from paystream.operators import alerts as A
 from paystream.operators import backend_events as B
 from paystream.operators import chat as C
+from paystream.operators import ingest as I
 from paystream.operators import velocity as V
 from paystream.operators.container_logs import tag_lines
 from paystream.streaming.runner import Sink, multi_sink_writer
@@ -381,8 +383,6 @@ def start_request_ingest(requests: DataFrame, out: str, checkpoint: str, trigger
     result is written as a new version named after the batch.  A replayed batch
     rewrites the same version from the same previous one, so a restart neither
     loses nor repeats requests."""
-    from paystream.operators import ingest as I
-
     quarantine, outbox = Sink(f"{out}/quarantine"), Sink(f"{out}/outbox")
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -409,7 +409,6 @@ def start_request_ingest(requests: DataFrame, out: str, checkpoint: str, trigger
 
 def _latest_version(spark, root: str, before: int | None = None):
     """The newest ledger version (optionally older than batch ``before``), or None."""
-    import os
     local = root.replace("file:", "", 1)
     if "://" in root and not root.startswith("file:"):
         jvm = spark.sparkContext._jvm
