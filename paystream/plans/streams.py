@@ -12,11 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paystream.operators import alerts as A
-from paystream.operators import backend_events as B
 from paystream.operators import outbox as O
 from paystream.session import new_work_dir, prepare
 from paystream.sources.tables import append_table, read_table, stream_table
-from paystream.sources.topics import rank_top
 from paystream.streaming import jobs as S
 from paystream.streaming.runner import Sink, latest_by_batch
 
@@ -77,29 +75,14 @@ def backend_events_stream(spark: SparkSession, root: str) -> DataFrame:
         "pipeline", "index")
 
 
-def dashboard_stream(spark: SparkSession, root: str, lookback_minutes: int = 15, n: int = 10) -> DataFrame:
+def dashboard_stream(spark: SparkSession, root: str) -> DataFrame:
     """The three panels after the last refresh: events per minute over the
-    trailing window (gaps filled), and average latency and amount of the
-    busiest endpoints in it."""
+    trailing fifteen minutes (gaps filled), and average latency and amount of
+    the busiest endpoints in them."""
     w = _work(spark, "dashboard")
-    sink = Sink(f"{w}/minutes")
-    S.start_dashboard(_stream(spark, root, "backend_log"), sink, f"{w}/checkpoint").awaitTermination()
-    minutes = latest_by_batch(sink.read(spark, S.DASH_AGG), ["minute_start", "endpoint"])
-    newest = minutes.select(F.max("minute_start")).scalar()
-    recent = minutes.filter(F.col("minute_start") > newest - F.expr(f"INTERVAL {lookback_minutes} MINUTES"))
-    hist = B.events_per_minute(
-        recent.select(F.col("minute_start").alias("ts"), F.explode(F.array_repeat(F.lit(1), F.col("events").cast("int")))))
-    per = (recent.filter(F.col("endpoint").isNotNull()).groupBy("endpoint")
-           .agg(F.sum("events").alias("event_count"),
-                (F.sum("latency_sum") / F.sum("latency_n")).alias("avg_latency_ms"),
-                (F.sum("amount_sum") / F.sum("amount_n")).alias("avg_amount")))
-    top = rank_top(per, [F.col("event_count").desc(), F.col("endpoint").asc()], n)
-    h = hist.select(F.lit("events_per_minute").alias("panel"), "minute_start", F.lit(None).cast("string").alias("endpoint"),
-                    F.lit(None).cast("int").alias("rank"), "event_count",
-                    F.lit(None).cast("double").alias("avg_latency_ms"), F.lit(None).cast("double").alias("avg_amount"))
-    t = top.select(F.lit("busiest_endpoints").alias("panel"), F.lit(None).cast("timestamp").alias("minute_start"),
-                   "endpoint", "rank", "event_count", "avg_latency_ms", "avg_amount")
-    return h.unionByName(t)
+    S.start_dashboard(_stream(spark, root, "backend_log"), f"{w}/out", f"{w}/checkpoint",
+                      trigger={"availableNow": True}).awaitTermination()
+    return S.latest_version(spark, f"{w}/out/panels")
 
 
 def outbox_relay_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ from collections import deque
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -22,6 +22,7 @@ from paystream.operators import chat as C
 from paystream.operators import ingest as I
 from paystream.operators import velocity as V
 from paystream.operators.container_logs import tag_lines
+from paystream.sources.topics import rank_top
 from paystream.streaming.runner import Sink, multi_sink_writer
 
 COORDS = ["topic", "partition", "offset"]
@@ -305,20 +306,63 @@ DASH_AGG = T.StructType([
     T.StructField("amount_n", T.LongType())])
 
 
-def start_dashboard(log: DataFrame, minutes: Sink, checkpoint: str, lookback: str = "15 minutes",
+def dashboard_panels(minutes: DataFrame, n: int = 10) -> DataFrame:
+    """The three dashboard panels from per-minute, per-endpoint sums: events
+    per minute (gaps filled), and average latency and amount of the ``n``
+    busiest endpoints, in one table with a ``panel`` column."""
+    per_minute = minutes.groupBy("minute_start").agg(F.sum("events").alias("n"))
+    step = F.expr("INTERVAL 1 MINUTE")
+    nxt = F.lead("minute_start").over(Window.orderBy("minute_start"))
+    hist = (per_minute.withColumn("_last", F.coalesce(nxt - step, F.col("minute_start")))
+            .select("minute_start", "n", F.explode(F.sequence("minute_start", "_last", step)).alias("_m"))
+            .select(F.col("_m").alias("minute_start"),
+                    F.when(F.col("_m") == F.col("minute_start"), F.col("n")).otherwise(F.lit(0)).alias("event_count")))
+    per = (minutes.filter(F.col("endpoint").isNotNull()).groupBy("endpoint")
+           .agg(F.sum("events").alias("event_count"),
+                (F.sum("latency_sum") / F.sum("latency_n")).alias("avg_latency_ms"),
+                (F.sum("amount_sum") / F.sum("amount_n")).alias("avg_amount")))
+    top = rank_top(per, [F.col("event_count").desc(), F.col("endpoint").asc()], n)
+    h = hist.select(F.lit("events_per_minute").alias("panel"), "minute_start",
+                    F.lit(None).cast("string").alias("endpoint"), F.lit(None).cast("int").alias("rank"),
+                    F.col("event_count").cast("bigint").alias("event_count"),
+                    F.lit(None).cast("double").alias("avg_latency_ms"), F.lit(None).cast("double").alias("avg_amount"))
+    t = top.select(F.lit("busiest_endpoints").alias("panel"), F.lit(None).cast("timestamp").alias("minute_start"),
+                   "endpoint", "rank", F.col("event_count").cast("bigint").alias("event_count"),
+                   "avg_latency_ms", "avg_amount")
+    return h.unionByName(t)
+
+
+def start_dashboard(log: DataFrame, out: str, checkpoint: str, lookback_minutes: int = 15, n: int = 10,
                     trigger: dict | None = None):
-    """Per-minute, per-endpoint counts and sums kept current (update mode);
-    the panels are ranked and gap-filled on the stored minutes."""
-    ev = B.normalize_backend_events(log).withWatermark("ts", lookback)
+    """Keep the dashboard current: per-minute, per-endpoint counts and sums
+    are maintained by a streaming aggregation (update mode, state bounded by a
+    watermark of the look-back); every refresh merges the updated minutes into
+    a table holding only the trailing look-back window and rewrites the panels
+    from it.  Both are written as versions named after the batch."""
+    ev = B.normalize_backend_events(log).withWatermark("ts", f"{lookback_minutes} minutes")
     agg = (ev.groupBy(F.window("ts", "1 minute").alias("w"), "endpoint")
            .agg(F.count(F.lit(1)).alias("events"), F.sum("latency_ms").cast("bigint").alias("latency_sum"),
                 F.count("latency_ms").alias("latency_n"), F.sum("amount").alias("amount_sum"),
                 F.count("amount").alias("amount_n"))
            .select(F.col("w.start").alias("minute_start"), "endpoint", "events", "latency_sum", "latency_n",
                    "amount_sum", "amount_n"))
-    return (agg.writeStream.outputMode("update")
-            .foreachBatch(multi_sink_writer([(_same, minutes)]))
-            .option("checkpointLocation", checkpoint).trigger(**_trigger(trigger)).start())
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        previous = _latest_version(spark, f"{out}/minutes", before=batch_id)
+        fresh = batch.withColumn("_v", F.lit(batch_id))
+        rows = fresh if previous is None else previous.withColumn("_v", F.lit(-1)).unionByName(fresh)
+        cols = [f.name for f in DASH_AGG.fields if f.name not in ("minute_start", "endpoint")]
+        merged = (rows.groupBy("minute_start", "endpoint").agg(F.max_by(F.struct(*cols), F.col("_v")).alias("r"))
+                  .select("minute_start", "endpoint", *[F.col(f"r.{c}").alias(c) for c in cols]))
+        newest = merged.select(F.max("minute_start")).scalar()
+        trailing = merged.filter(F.col("minute_start") > newest - F.expr(f"INTERVAL {lookback_minutes} MINUTES"))
+        trailing.write.mode("overwrite").parquet(_snapshot_path(f"{out}/minutes", batch_id))
+        kept = spark.read.parquet(_snapshot_path(f"{out}/minutes", batch_id))
+        dashboard_panels(kept, n).write.mode("overwrite").parquet(_snapshot_path(f"{out}/panels", batch_id))
+
+    return (agg.writeStream.outputMode("update").foreachBatch(refresh).option("checkpointLocation", checkpoint)
+            .trigger(**_trigger(trigger or {"processingTime": "60 seconds"})).start())
 
 
 # --- outbox relay ------------------------------------------------------------
@@ -425,6 +469,11 @@ def _latest_version(spark, root: str, before: int | None = None):
     return spark.read.parquet(_snapshot_path(root, versions[-1]))
 
 
+def latest_version(spark, root: str):
+    """The newest version written under ``root`` (None when there is none)."""
+    return _latest_version(spark, root)
+
+
 def latest_ledger(spark, out: str, name: str):
     """The current version of a ledger written by ``start_request_ingest``."""
     return _latest_version(spark, f"{out}/{name}")

@@ -4,6 +4,7 @@ restart from the checkpoint."""
 import os
 import tempfile
 
+import pandas as pd
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -114,6 +115,20 @@ def test_outbox_relay_stream_publishes_each_pending_row_once(spark, sf001):
     assert rows(got, "outbox_id", "topic") == rows(outbox.relay_outbox(spark, sf001), "outbox_id", "topic")
 
 
+def test_dashboard_panels_cover_trailing_minutes(spark, sf001):
+    from paystream.plans import streams
+    panels = streams.dashboard_stream(spark, sf001).toPandas()
+    ev = logs.backend_events_ingest(spark, sf001).toPandas()
+    ev["m"] = ev.ts.dt.floor("min")
+    recent = ev[ev.m > ev.m.max() - pd.Timedelta(minutes=15)]
+    hist = panels[panels.panel == "events_per_minute"].set_index("minute_start").event_count
+    assert hist.sum() == len(recent) and hist.index.max() == ev.m.max()
+    busiest = recent[recent.endpoint.notna()].groupby("endpoint").size().reset_index(name="n") \
+        .sort_values(["n", "endpoint"], ascending=[False, True]).head(10)
+    top = panels[panels.panel == "busiest_endpoints"].sort_values("rank")
+    assert top.endpoint.tolist() == busiest.endpoint.tolist()
+
+
 @pytest.mark.parametrize("job", ["dashboard_stream", "alert_dedupe_stream"])
 def test_open_streams_run(spark, sf001, job):
     from paystream.plans import streams
