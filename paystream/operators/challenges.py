@@ -18,7 +18,10 @@ def redeem_challenges(issued: DataFrame, attempts: DataFrame, ttl_seconds: int =
     attempt per token" is a keyed minimum: one aggregate, no ordered scan."""
     ch = issued.select("token", "answer", "issued_at")
     a = attempts.select("attempt_id", "token", "ts", "answer_raw")
-    joined = a.join(ch, "token", "left")
+    # Attempts without a token fail; they are kept out of the join so that
+    # they do not all land in the one partition that null keys hash to.
+    tokenless = a.filter(F.col("token").isNull()).select("attempt_id", "token", "ts", F.lit(False).alias("success"))
+    joined = a.filter(F.col("token").isNotNull()).join(ch, "token", "left")
     good = (F.col("issued_at").isNotNull()
             & (F.col("ts") <= F.col("issued_at") + F.expr(f"INTERVAL {ttl_seconds} SECONDS"))
             & (parse_int32(F.col("answer_raw")) == F.col("answer")))
@@ -26,5 +29,6 @@ def redeem_challenges(issued: DataFrame, attempts: DataFrame, ttl_seconds: int =
     winners = (decided.filter("_good").groupBy("token")
                .agg(F.min(F.struct("ts", "attempt_id"))["attempt_id"].alias("attempt_id"))
                .withColumn("success", F.lit(True)).drop("token"))
-    return (decided.select("attempt_id", "token", "ts").join(winners, "attempt_id", "left")
-            .select("attempt_id", "token", "ts", F.coalesce(F.col("success"), F.lit(False)).alias("success")))
+    with_token = (decided.select("attempt_id", "token", "ts").join(winners, "attempt_id", "left")
+                  .select("attempt_id", "token", "ts", F.coalesce(F.col("success"), F.lit(False)).alias("success")))
+    return with_token.unionByName(tokenless)

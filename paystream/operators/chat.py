@@ -20,7 +20,11 @@ def resolve_conversations(frames: DataFrame, rooms: DataFrame, id_base=None) ->
     if id_base is None:
         id_base = rooms.select(F.coalesce(F.max("id"), F.lit(0)) + 1).scalar()
     known = rooms.select(F.col("id").alias("_room"))
-    j = frames.join(known, frames["conversation_id"] == known["_room"], "left")
+    # Frames without a conversation id always start a new conversation; they
+    # bypass the join so that they do not all land in the null-key partition.
+    j = (frames.filter(F.col("conversation_id").isNotNull())
+         .join(known, F.col("conversation_id") == F.col("_room"), "left")
+         .unionByName(frames.filter(F.col("conversation_id").isNull()).withColumn("_room", F.lit(None).cast("bigint"))))
     is_new = F.col("_room").isNull()
     return j.select(
         "inbound_id",
