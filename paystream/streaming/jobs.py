@@ -23,7 +23,7 @@ from paystream.operators import ingest as I
 from paystream.operators import velocity as V
 from paystream.operators.container_logs import tag_lines
 from paystream.sources.topics import rank_top
-from paystream.streaming.runner import Sink, multi_sink_writer
+from paystream.streaming.runner import KeyedLog, Sink, multi_sink_writer
 
 COORDS = ["topic", "partition", "offset"]
 
@@ -417,20 +417,36 @@ def _snapshot_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/version={batch_id:012d}"
 
 
+LEDGER_COLUMNS = {
+    "payments": "id string, request_id long, type string, amount double, currency string, "
+                "account_id string, payload string, created_at timestamp",
+    "transfers": "id string, request_id long, type string, amount double, from_account string, "
+                 "to_account string, payload string, created_at timestamp",
+}
+
+
+def _ledger_schema(name: str) -> T.StructType:
+    return T.StructType.fromDDL(LEDGER_COLUMNS[name])
+
+
+def ledger_log(out: str, name: str) -> KeyedLog:
+    """The ledger ``name`` written by ``start_request_ingest``: keyed by id,
+    the change from the latest request wins."""
+    return KeyedLog(f"{out}/{name}", "id", ["request_id"])
+
+
 def start_request_ingest(requests: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
     """Ingest request bodies continuously.
 
     Each micro-batch binds and validates its requests, writes rejected ones
-    with their reasons to ``out/quarantine`` and one outbox row per accepted
-    request to ``out/outbox``, and upserts both ledgers: the batch's last
-    request per id replaces the row of the previous ledger version, and the
-    result is written as a new version named after the batch.  A replayed batch
-    rewrites the same version from the same previous one, so a restart neither
-    loses nor repeats requests."""
+    with their reasons to ``out/quarantine``, one outbox row per accepted
+    request to ``out/outbox``, and the accepted rows to each ledger's change
+    log; the ledger is the latest request per id over its log (see
+    ``KeyedLog``).  Every write is named after the batch and overwritten on
+    replay, so a restart neither loses nor repeats requests."""
     quarantine, outbox = Sink(f"{out}/quarantine"), Sink(f"{out}/outbox")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         bound = I.bind_requests(batch).persist()
         try:
             quarantine.write(bound.filter(~F.col("accepted")).select("request_id", "endpoint", "received_at", "reasons"),
@@ -439,11 +455,8 @@ def start_request_ingest(requests: DataFrame, out: str, checkpoint: str, trigger
                 F.col("raw_type"), F.when(F.col("kind") == "payment", F.lit("payment")).otherwise(F.lit("transfer"))))
             outbox.write(I.outbox_rows(accepted), batch_id)
             for kind, name in (("payment", "payments"), ("transfer", "transfers")):
-                ledger_root = f"{out}/{name}"
-                previous = _latest_version(spark, ledger_root, before=batch_id)
-                changes = I.ledger_rows(accepted, kind)
-                merged = I.upsert(previous, changes, key="id", order="request_id")
-                merged.write.mode("overwrite").parquet(_snapshot_path(ledger_root, batch_id))
+                rows = I.ledger_rows(accepted, kind).select(*_ledger_schema(name).fieldNames())
+                ledger_log(out, name).append(rows, batch_id)
         finally:
             bound.unpersist()
 
@@ -475,21 +488,30 @@ def latest_version(spark, root: str):
 
 
 def latest_ledger(spark, out: str, name: str):
-    """The current version of a ledger written by ``start_request_ingest``."""
-    return _latest_version(spark, f"{out}/{name}")
+    """The current ledger written by ``start_request_ingest``."""
+    return ledger_log(out, name).current(spark, _ledger_schema(name)).drop("request_id")
 
 
 # --- outbox change capture ---------------------------------------------------------
 
+CDC_STATE_COLUMNS = ("id long, lsn long, offset long, op string, aggregate_type string, aggregate_id string, "
+                     "type string, payload string, sent boolean, created_at string, event_type string")
+
+
+def cdc_log(out: str) -> KeyedLog:
+    """Outbox change events keyed by outbox id; the last by log position,
+    then offset, wins (deletes stay as tombstones)."""
+    return KeyedLog(out, "id", ["lsn", "offset"])
+
+
 def start_cdc_state(changes: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
     """Merge outbox change events into a current-state table continuously.
 
-    Each version holds, per outbox id, the last change seen so far by log
-    position (then offset), deletes included as tombstones so that an older
-    change arriving later cannot bring a row back.  A micro-batch merges its
-    changes into the previous version and writes the next one, named after the
-    batch; a replay rewrites the same version, so a restart resumes from the
-    last applied change."""
+    Each micro-batch appends its events to the state's change log; the
+    current table is, per outbox id, the last change by log position (then
+    offset), deletes included as tombstones so that an older change arriving
+    later cannot bring a row back.  Writes are named after the batch, so a
+    restart resumes from the last applied change."""
     a = F.col("payload.after")
     events = changes.select(
         F.coalesce(a["id"], F.col("payload.before.id")).alias("id"), F.col("payload.source.lsn").alias("lsn"),
@@ -497,22 +519,16 @@ def start_cdc_state(changes: DataFrame, out: str, checkpoint: str, trigger: dict
         a["aggregate_id"].alias("aggregate_id"), a["type"].alias("type"), a["payload"].alias("payload"),
         a["sent"].alias("sent"), a["created_at"].alias("created_at"), a["event_type"].alias("event_type")
     ).filter(F.col("id").isNotNull())
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        previous = _latest_version(batch.sparkSession, out, before=batch_id)
-        rows = batch if previous is None else previous.unionByName(batch)
-        cols = [c for c in rows.columns if c != "id"]
-        merged = (rows.groupBy("id").agg(F.max_by(F.struct(*cols), F.struct("lsn", "offset")).alias("r"))
-                  .select("id", *[F.col(f"r.{c}").alias(c) for c in cols]))
-        merged.write.mode("overwrite").parquet(_snapshot_path(out, batch_id))
-
-    return (events.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    log = cdc_log(out)
+    return (events.writeStream.foreachBatch(log.append).option("checkpointLocation", checkpoint)
             .trigger(**_trigger(trigger)).start())
 
 
 def current_cdc_state(spark, out: str):
-    """Live rows of the newest version written by ``start_cdc_state``."""
-    latest = _latest_version(spark, out)
+    """Live rows of the current state written by ``start_cdc_state``."""
+    latest = cdc_log(out).current(spark, T.StructType.fromDDL(CDC_STATE_COLUMNS))
     return (latest.filter(F.col("op") != "d")
             .select("id", "aggregate_type", "aggregate_id", "type", "payload", "sent",
                     F.try_to_timestamp("created_at").alias("created_at"), "event_type"))
+
+

@@ -56,3 +56,53 @@ def run_available(writer, checkpoint: str, trigger: dict | None = None):
     q = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
     q.awaitTermination()
     return q
+
+
+class KeyedLog:
+    """A keyed table kept as a log of changes plus occasional compacted bases.
+
+    Each micro-batch appends only its own changes (``changes/batch_id=N``,
+    overwritten on replay), so the cost of a batch follows the batch, not the
+    table.  The current table is the last change per key by ``order`` over the
+    newest base and the changes after it; ``compact`` writes a new base so that
+    reads stay short."""
+
+    def __init__(self, path: str, key: str, order: list[str]):
+        self.path = path.rstrip("/")
+        self.key = key
+        self.order = order
+
+    def append(self, changes: DataFrame, batch_id: int) -> None:
+        changes.write.mode("overwrite").parquet(f"{self.path}/changes/batch_id={batch_id}")
+
+    def _bases(self, spark: SparkSession) -> list[int]:
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.path}/base")
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            return []
+        names = [s.getPath().getName() for s in fs.listStatus(path)]
+        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("upto="))
+
+    def current(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
+        bases = self._bases(spark)
+        full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+        try:
+            changes = spark.read.schema(full).parquet(f"{self.path}/changes")
+        except Exception as exc:
+            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                raise
+            changes = spark.createDataFrame([], full)
+        rows = changes
+        if bases:
+            rows = (changes.filter(F.col("batch_id") > bases[-1]).drop("batch_id")
+                    .unionByName(spark.read.schema(schema).parquet(f"{self.path}/base/upto={bases[-1]}")))
+        else:
+            rows = changes.drop("batch_id")
+        cols = [c for c in rows.columns if c != self.key]
+        last = rows.groupBy(self.key).agg(F.max_by(F.struct(*cols), F.struct(*self.order)).alias("_r"))
+        return last.select(self.key, *[F.col(f"_r.{c}").alias(c) for c in cols])
+
+    def compact(self, spark: SparkSession, schema: T.StructType, upto: int) -> None:
+        """Write the current table, including changes up to batch ``upto``, as a new base."""
+        self.current(spark, schema).write.mode("overwrite").parquet(f"{self.path}/base/upto={upto}")

@@ -169,3 +169,18 @@ def test_cdc_state_stream_equals_batch(spark, sf001):
     got = S.current_cdc_state(spark, f"{work}/state")
     cols = ["id", "aggregate_type", "aggregate_id", "type", "payload", "sent", "created_at", "event_type"]
     assert rows(got, *cols) == rows(outbox.outbox_cdc_state(spark, sf001), *cols)
+
+
+def test_keyed_log_compaction(spark):
+    from paystream.streaming.runner import KeyedLog
+    schema = T.StructType.fromDDL("id string, seq long, v string")
+    log = KeyedLog(tempfile.mkdtemp(prefix="keyed-log-"), "id", ["seq"])
+
+    def mk(items):
+        return spark.createDataFrame(items, schema)
+    log.append(mk([("a", 1, "a1"), ("b", 2, "b1")]), 0)
+    log.append(mk([("a", 3, "a2")]), 1)
+    log.compact(spark, schema, 1)
+    log.append(mk([("b", 4, "b2"), ("c", 5, "c1")]), 2)
+    log.append(mk([("a", 0, "stale")]), 3)
+    assert rows(log.current(spark, schema), "id", "v") == [("a", "a2"), ("b", "b2"), ("c", "c1")]
