@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from paystream.operators import alerts as A
 from paystream.operators import ingest as I
+from paystream.plans.publish import publish
 from paystream.session import prepare
 from paystream.sources.tables import read_table
 
@@ -53,4 +54,5 @@ def request_to_alert(spark: SparkSession, root: str, threshold: float = A.DEFAUL
 
 
 def conform_ledger_schema(spark: SparkSession, root: str) -> DataFrame:
-    return I.conform_payments(ingest_payments(spark, root))
+    """The payments ledger in the newer schema, written as a new snapshot."""
+    return publish(spark, I.conform_payments(ingest_payments(spark, root)), "payments_v2")

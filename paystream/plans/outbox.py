@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystream.operators import outbox as O
+from paystream.plans.publish import publish
 from paystream.session import new_work_dir, prepare
 from paystream.sources.tables import read_table
 from paystream.sources.topics import write_records
@@ -28,11 +29,16 @@ def relay_outbox(spark: SparkSession, root: str) -> DataFrame:
 
 
 def backfill_outbox_sent(spark: SparkSession, root: str) -> DataFrame:
-    return O.backfill_defaults(_outbox(spark, root), {"sent": False})
+    """The backfilled outbox, written as a new snapshot."""
+    return publish(spark, O.backfill_defaults(_outbox(spark, root), {"sent": False}), "outbox_backfilled")
 
 
 def route_outbox_cdc(spark: SparkSession, root: str) -> DataFrame:
-    return O.route_outbox_cdc(_cdc(spark, root)).distinct()
+    """Routed records, written to the topic each names with the extra fields
+    also carried as record headers."""
+    routed = O.route_outbox_cdc(_cdc(spark, root)).distinct()
+    with_headers = routed.withColumn("headers", O.record_headers(routed))
+    return publish(spark, with_headers, "routed_records", ["topic"]).drop("headers")
 
 
 def outbox_cdc_state(spark: SparkSession, root: str) -> DataFrame:
@@ -44,7 +50,9 @@ def outbox_cdc_reconcile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cdc_high_amount_rule(spark: SparkSession, root: str) -> DataFrame:
-    return O.cdc_high_amount(_cdc(spark, root)).distinct()
+    """Fired rule messages, published to the alert topic."""
+    fired = O.cdc_high_amount(_cdc(spark, root)).distinct().withColumn("alert_topic", F.lit("alerts.suspect"))
+    return publish(spark, fired, "cdc_rule_alerts", ["alert_topic"]).drop("alert_topic")
 
 
 def outbox_delivery_gaps(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from paystream.operators import chat as C
 from paystream.operators import users as U
+from paystream.plans.publish import publish
 from paystream.session import prepare, shared_dir
 from paystream.sources.tables import read_table
 
@@ -42,7 +43,9 @@ def resolve_chat_conversations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def chat_events(spark: SparkSession, root: str) -> DataFrame:
-    return C.chat_events(_messages(spark, root))
+    """Chat events, published to the chat topic."""
+    events = C.chat_events(_messages(spark, root)).withColumn("topic", F.lit("chat.messages"))
+    return publish(spark, events, "chat_events", ["topic"]).drop("topic")
 
 
 def conversation_history(spark: SparkSession, root: str) -> DataFrame:
