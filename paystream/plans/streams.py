@@ -166,3 +166,12 @@ def outbox_cdc_state_job(spark: SparkSession, root: str) -> DataFrame:
     w = _work(spark, "cdc-state")
     S.start_cdc_state(_stream(spark, root, "outbox_cdc"), f"{w}/state", f"{w}/checkpoint").awaitTermination()
     return S.current_cdc_state(spark, f"{w}/state")
+
+
+def persist_alerts_job(spark: SparkSession, root: str) -> DataFrame:
+    """The alerts table as the persisting consumer leaves it."""
+    w = _work(spark, "alert-persistence")
+    table = Sink(f"{w}/alerts")
+    S.start_alert_persistence(_stream(spark, root, "topic_records"), table, Sink(f"{w}/skipped"),
+                              f"{w}/checkpoint").awaitTermination()
+    return table.read(spark, T.StructType.fromDDL(S.ALERT_TABLE_SCHEMA)).drop("batch_id")

@@ -60,6 +60,22 @@ def start_threshold_alerts(records: DataFrame, alert_topic: Sink, alerts_table:
             .option("checkpointLocation", checkpoint).trigger(**_trigger(trigger)).start())
 
 
+def start_alert_persistence(records: DataFrame, alerts_table: Sink, skipped: Sink, checkpoint: str,
+                            lateness: str = "12 hours", trigger: dict | None = None):
+    """Consume alert records and append each readable one to the alerts
+    table; unreadable ones (null, empty, plain text) are written with their
+    reason to ``skipped`` and never stop the job."""
+    alerts = (records.filter(F.col("topic") == A.ALERT_TOPIC)
+              .withWatermark("ts", lateness).dropDuplicatesWithinWatermark(COORDS))
+    return (alerts.writeStream.foreachBatch(multi_sink_writer([(A.to_alert_rows, alerts_table),
+                                                               (A.dead_letters, skipped)]))
+            .option("checkpointLocation", checkpoint).trigger(**_trigger(trigger)).start())
+
+
+ALERT_TABLE_SCHEMA = ("kafka_partition int, kafka_offset bigint, event_id string, alert_type string, "
+                      "source_type string, amount double, payload string, kafka_topic string, created_at timestamp")
+
+
 ALERT_ROW_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
     T.StructField("offset", T.LongType()), T.StructField("key", T.StringType()),

@@ -184,3 +184,14 @@ def test_keyed_log_compaction(spark):
     log.append(mk([("b", 4, "b2"), ("c", 5, "c1")]), 2)
     log.append(mk([("a", 0, "stale")]), 3)
     assert rows(log.current(spark, schema), "id", "v") == [("a", "a2"), ("b", "b2"), ("c", "c1")]
+
+
+def test_alert_persistence_stream_equals_batch(spark, sf001):
+    def start(st, work):
+        return S.start_alert_persistence(st["topic_records"], Sink(f"{work}/a"), Sink(f"{work}/s"), f"{work}/ck")
+    work = _run_twice(spark, sf001, {"topic_records": "ts"}, start)
+    got = Sink(f"{work}/a").read(spark, T.StructType.fromDDL(S.ALERT_TABLE_SCHEMA))
+    cols = ["kafka_partition", "kafka_offset", "source_type", "amount", "payload", "created_at"]
+    assert rows(got, *cols) == rows(alerting.persist_alerts(spark, sf001), *cols)
+    skipped = spark.read.parquet(f"{work}/s")
+    assert skipped.count() > 0
