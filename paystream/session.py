@@ -57,11 +57,16 @@ def shared_dir(spark: SparkSession) -> str:
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
+        try:
+            base = spark.sparkContext.getCheckpointDir()
+        except Exception:  # sessions without direct access to the context
+            base = None
     if not base:
         base = tempfile.mkdtemp(prefix="paystream-")
-        spark.conf.set("spark.checkpoint.dir", base)
-        spark.sparkContext.setCheckpointDir(base)
+        try:
+            spark.sparkContext.setCheckpointDir(base)
+        except Exception:  # sessions without direct access to the context
+            spark.conf.set("spark.checkpoint.dir", base)
     return base
 
 

@@ -139,9 +139,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     single task.  Large tables already arrive in many splits and are scanned
     as they are; filters and column pruning still reach the scan."""
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
-    cores = spark.sparkContext.defaultParallelism
-    if name in TEXT_TABLES and df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
+    if name in TEXT_TABLES:
+        try:
+            cores = spark.sparkContext.defaultParallelism
+            splits = df.rdd.getNumPartitions()
+        except Exception:  # sessions without direct access to the context
+            return df
+        if splits < cores:
+            df = df.repartition(cores)
     return df
 
 

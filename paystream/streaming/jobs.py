@@ -5,7 +5,6 @@ the raw table schemas (Kafka topics or file streams)."""
 from __future__ import annotations
 
 import json
-import os
 from collections import deque
 
 import numpy as np
@@ -23,7 +22,7 @@ from paystream.operators import ingest as I
 from paystream.operators import velocity as V
 from paystream.operators.container_logs import tag_lines
 from paystream.sources.topics import rank_top
-from paystream.streaming.runner import KeyedLog, Sink, multi_sink_writer
+from paystream.streaming.runner import KeyedLog, Sink, list_names, multi_sink_writer
 
 COORDS = ["topic", "partition", "offset"]
 
@@ -366,16 +365,23 @@ def start_dashboard(log: DataFrame, out: str, checkpoint: str, lookback_minutes:
     def refresh(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         previous = _latest_version(spark, f"{out}/minutes", before=batch_id)
-        fresh = batch.withColumn("_v", F.lit(batch_id))
-        rows = fresh if previous is None else previous.withColumn("_v", F.lit(-1)).unionByName(fresh)
-        cols = [f.name for f in DASH_AGG.fields if f.name not in ("minute_start", "endpoint")]
-        merged = (rows.groupBy("minute_start", "endpoint").agg(F.max_by(F.struct(*cols), F.col("_v")).alias("r"))
-                  .select("minute_start", "endpoint", *[F.col(f"r.{c}").alias(c) for c in cols]))
-        newest = merged.select(F.max("minute_start")).scalar()
-        trailing = merged.filter(F.col("minute_start") > newest - F.expr(f"INTERVAL {lookback_minutes} MINUTES"))
-        trailing.write.mode("overwrite").parquet(_snapshot_path(f"{out}/minutes", batch_id))
-        kept = spark.read.parquet(_snapshot_path(f"{out}/minutes", batch_id))
-        dashboard_panels(kept, n).write.mode("overwrite").parquet(_snapshot_path(f"{out}/panels", batch_id))
+        batch = batch.persist()
+        try:
+            if previous is not None and batch.isEmpty():
+                return
+            fresh = batch.withColumn("_v", F.lit(batch_id))
+            rows = fresh if previous is None else previous.withColumn("_v", F.lit(-1)).unionByName(fresh)
+            newest = rows.agg(F.max("minute_start")).first()[0]
+            horizon = F.lit(newest) - F.expr(f"INTERVAL {lookback_minutes} MINUTES")
+            cols = [f.name for f in DASH_AGG.fields if f.name not in ("minute_start", "endpoint")]
+            trailing = (rows.filter(F.col("minute_start") > horizon)
+                        .groupBy("minute_start", "endpoint").agg(F.max_by(F.struct(*cols), F.col("_v")).alias("r"))
+                        .select("minute_start", "endpoint", *[F.col(f"r.{c}").alias(c) for c in cols]))
+            trailing.write.mode("overwrite").parquet(_snapshot_path(f"{out}/minutes", batch_id))
+            kept = spark.read.parquet(_snapshot_path(f"{out}/minutes", batch_id))
+            dashboard_panels(kept, n).write.mode("overwrite").parquet(_snapshot_path(f"{out}/panels", batch_id))
+        finally:
+            batch.unpersist()
 
     return (agg.writeStream.outputMode("update").foreachBatch(refresh).option("checkpointLocation", checkpoint)
             .trigger(**_trigger(trigger or {"processingTime": "60 seconds"})).start())
@@ -481,15 +487,8 @@ def start_request_ingest(requests: DataFrame, out: str, checkpoint: str, trigger
 
 
 def _latest_version(spark, root: str, before: int | None = None):
-    """The newest ledger version (optionally older than batch ``before``), or None."""
-    local = root.replace("file:", "", 1)
-    if "://" in root and not root.startswith("file:"):
-        jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(root)
-        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        names = [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
-    else:
-        names = os.listdir(local) if os.path.isdir(local) else []
+    """The newest version under ``root`` (optionally older than batch ``before``), or None."""
+    names = list_names(spark, root)
     versions = sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("version="))
     if before is not None:
         versions = [v for v in versions if v < before]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,12 +77,7 @@ class KeyedLog:
         changes.write.mode("overwrite").parquet(f"{self.path}/changes/batch_id={batch_id}")
 
     def _bases(self, spark: SparkSession) -> list[int]:
-        jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.path}/base")
-        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(path):
-            return []
-        names = [s.getPath().getName() for s in fs.listStatus(path)]
+        names = list_names(spark, f"{self.path}/base")
         return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("upto="))
 
     def current(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
@@ -106,3 +102,15 @@ class KeyedLog:
     def compact(self, spark: SparkSession, schema: T.StructType, upto: int) -> None:
         """Write the current table, including changes up to batch ``upto``, as a new base."""
         self.current(spark, schema).write.mode("overwrite").parquet(f"{self.path}/base/upto={upto}")
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries of a folder (empty when it does not exist), on
+    the local file system or any file system Hadoop can reach."""
+    if "://" not in folder or folder.startswith("file:"):
+        local = folder.replace("file://", "", 1).replace("file:", "", 1)
+        return os.listdir(local) if os.path.isdir(local) else []
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [st.getPath().getName() for st in fs.listStatus(path)] if fs.exists(path) else []
