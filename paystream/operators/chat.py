@@ -9,22 +9,30 @@ from pyspark.sql import functions as F
 CHAT_TYPES = ["CHAT", "JOIN", "LEAVE"]
 
 
-def resolve_conversations(frames: DataFrame, rooms: DataFrame, id_base=None) -> DataFrame:
+def resolve_conversations(frames: DataFrame, rooms: DataFrame, id_base=None, route_null_keys: bool = True) -> DataFrame:
     """Messages with their conversation: an existing room keeps its id; a
     null or unknown id gets a new conversation for this frame alone.
 
     New ids are ``id_base + inbound_id``: repeatable (restarts and replays give
     the same ids), distinct per frame, and above every existing room id when
     ``id_base`` is the largest room id plus one (the default, computed once as
-    a scalar subquery)."""
+    a scalar subquery).  A stream joined to static rooms sets
+    ``route_null_keys=False``: splitting a stream would duplicate its
+    stateful operators, and within one micro-batch the null-key rows are
+    bounded by the batch size."""
     if id_base is None:
         id_base = rooms.select(F.coalesce(F.max("id"), F.lit(0)) + 1).scalar()
     known = rooms.select(F.col("id").alias("_room"))
-    # Frames without a conversation id always start a new conversation; they
-    # bypass the join so that they do not all land in the null-key partition.
-    j = (frames.filter(F.col("conversation_id").isNotNull())
-         .join(known, F.col("conversation_id") == F.col("_room"), "left")
-         .unionByName(frames.filter(F.col("conversation_id").isNull()).withColumn("_room", F.lit(None).cast("bigint"))))
+    if route_null_keys:
+        # Frames without a conversation id always start a new conversation;
+        # they bypass the join so that they do not all land in the one
+        # partition that null keys hash to.
+        j = (frames.filter(F.col("conversation_id").isNotNull())
+             .join(known, F.col("conversation_id") == F.col("_room"), "left")
+             .unionByName(frames.filter(F.col("conversation_id").isNull())
+                          .withColumn("_room", F.lit(None).cast("bigint"))))
+    else:
+        j = frames.join(known, F.col("conversation_id") == F.col("_room"), "left")
     is_new = F.col("_room").isNull()
     return j.select(
         "inbound_id",

@@ -416,7 +416,7 @@ def start_chat_ingest(frames: DataFrame, rooms: DataFrame, messages: Sink, conve
     id_base = rooms.select(F.coalesce(F.max("id"), F.lit(0)) + 1).first()[0]
     once = (frames.withColumn("_et", F.col("received_at").cast("timestamp")).withWatermark("_et", horizon)
             .dropDuplicatesWithinWatermark(["inbound_id"]).drop("_et"))
-    resolved = C.resolve_conversations(once, rooms, F.lit(id_base))
+    resolved = C.resolve_conversations(once, rooms, F.lit(id_base), route_null_keys=False)
     def stored(b: DataFrame) -> DataFrame:
         return b.drop("type")
 
