@@ -98,3 +98,62 @@ def test_conform_ledger_limits(spark, folder):
         for col in b.errors:
             assert b[col] is None
     assert got.count() == P.ingest_payments(spark, folder).count()
+
+
+def _requests(spark, bodies, endpoint="/events/payments"):
+    from datetime import datetime, timedelta
+    base = datetime(2026, 3, 1)
+    return spark.createDataFrame([(i, endpoint, base + timedelta(seconds=i), b) for i, b in enumerate(bodies)],
+                                 "request_id long, endpoint string, received_at timestamp, body string")
+
+
+def test_validation_boundaries(spark):
+    from paystream.operators import ingest as I
+    # Made-up request bodies at each validation boundary.
+    bodies = ['{"id":" ","amount":5}', '{"id":"a","amount":null}', '{"id":"b","amount":0}', '{"id":"c","amount":-1}',
+              '{"id":"d","amount":0.01}', '{"amount":5}', '{"id":7,"amount":5}', '{"id":"e","amount":"x"}',
+              '{"id":"f","amount":"12.5","type":null}', '{"id":"g","amount":true}', None, '{"id":"h",',
+              '{"id":"","amount":0}']
+    got = {r.request_id: r.reasons for r in I.rejected_requests(_requests(spark, bodies)).collect()}
+    assert got == {0: ["blank_id"], 1: ["amount_not_positive"], 2: ["amount_not_positive"],
+                   3: ["amount_not_positive"], 5: ["blank_id"], 6: ["malformed"], 7: ["malformed"],
+                   9: ["malformed"], 10: ["malformed"], 11: ["malformed"], 12: ["amount_not_positive", "blank_id"]}
+    acc = {r.id: r for r in I.accepted_requests(_requests(spark, bodies)).collect()}
+    assert sorted(acc) == ["d", "f"]
+    assert acc["f"].type == "payment" and json.loads(acc["f"].payload)["type"] is None
+    assert acc["f"].payload == '{"id":"f","type":null,"amount":12.5,"currency":null,"accountId":null}'
+
+
+def test_repeated_id_gives_one_ledger_row_and_two_outbox_rows(spark):
+    from paystream.operators import ingest as I
+    bodies = ['{"id":"p","amount":10,"accountId":"a1","account_id":"a2"}',
+              '{"id":"p","amount":20,"account_id":"a3","accountId":"a4"}']
+    acc = I.accepted_requests(_requests(spark, bodies))
+    ledger = I.upsert(None, I.ledger_rows(acc, "payment"), key="id", order="request_id").collect()
+    assert [(r.id, r.amount, r.account_id) for r in ledger] == [("p", 20.0, "a4")]
+    assert I.outbox_rows(acc).count() == 2
+    first = [r for r in acc.collect() if r.request_id == 0][0]
+    assert first.account_id == "a2"
+
+
+def test_transfer_aliases(spark):
+    from paystream.operators import ingest as I
+    bodies = ['{"id":"t","amount":16000,"fromAccount":"x","toAccount":"y"}', '{"id":"u","amount":1,"from":"x","to":null}']
+    acc = {r.id: r for r in I.accepted_requests(_requests(spark, bodies, "/events/transfers")).collect()}
+    assert (acc["t"].from_account, acc["t"].to_account, acc["t"].type) == ("x", "y", "transfer")
+    assert acc["u"].to_account is None
+    assert json.loads(acc["t"].payload) == {"id": "t", "type": None, "amount": 16000.0, "from": "x", "to": "y"}
+
+
+def test_pending_outbox_boundary(spark):
+    from datetime import datetime, timedelta
+    from paystream.operators import outbox as O
+    base = datetime(2026, 3, 1)
+    rows_ = [(i, "payment", f"p{i}", "payments.events", "{}", False, base + timedelta(seconds=i), None) for i in range(101)]
+    rows_ += [(500, "payment", "old", "payments.events", "{}", None, base - timedelta(days=1), None),
+              (501, "payment", "late", "payments.events", "{}", False, None, None)]
+    ob = spark.createDataFrame(rows_, "id long, aggregate_type string, aggregate_id string, type string, payload string, "
+                                      "sent boolean, created_at timestamp, event_type string")
+    got = O.pending_outbox(ob, 100).orderBy("rank").collect()
+    assert [r.id for r in got] == list(range(100))
+    assert O.relay_outbox(ob).filter("outbox_id = 501").first().publish_seq == 102
