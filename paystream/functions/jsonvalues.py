@@ -13,6 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+# VARIANT kinds (as reported by ``kind``) that hold a JSON number.
+NUMBER_KINDS = ["BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL", "DOUBLE", "FLOAT"]
+
+
 def parse(text: Column | str) -> Column:
     """The value as a VARIANT; null for null, empty, single-quoted or otherwise
     malformed text.  Text after the first complete JSON value is ignored."""
@@ -45,10 +49,6 @@ def as_double(v: Column) -> Column:
     return F.try_variant_get(v, "$", "double")
 
 
-def is_number(v: Column) -> Column:
-    return kind(v).isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL", "DOUBLE", "FLOAT")
-
-
 def lenient_amount(v: Column) -> Column:
     """Amount as the alert detector reads it: JSON number, numeric string,
     true as 1 and false as 0; anything else or absent is 0.0."""

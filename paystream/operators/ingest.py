@@ -33,9 +33,6 @@ KINDS = {
                                    ("from", "from_account"), ("to", "to_account")]),
 }
 
-_NUMBER_KINDS = ["BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL", "DOUBLE", "FLOAT"]
-
-
 def bind_requests(requests: DataFrame) -> DataFrame:
     """Bind request bodies of both endpoints in one pass.
 
@@ -56,7 +53,7 @@ def bind_requests(requests: DataFrame) -> DataFrame:
     df = df.withColumns({f"_{n}": c for n, c in bound.items()})
     kinds = {n: J.kind(F.col(f"_{n}")) for n in bound}
     amount_kind = kinds["amount"]
-    amount = (F.when(amount_kind.isin(*_NUMBER_KINDS), J.as_double(F.col("_amount")))
+    amount = (F.when(amount_kind.isin(*J.NUMBER_KINDS), J.as_double(F.col("_amount")))
               .when(amount_kind == "STRING", J.as_double(F.col("_amount"))))
     bad_amount = F.coalesce(
         (amount_kind.isin("OBJECT", "ARRAY", "BOOLEAN") | ((amount_kind == "STRING") & amount.isNull())), F.lit(False))

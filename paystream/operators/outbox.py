@@ -146,7 +146,7 @@ def cdc_high_amount(cdc: DataFrame, limit: float = 1000.0) -> DataFrame:
     id_v = J.field(F.col("v"), "$.id")
     amt_v = J.field(F.col("v"), "$.amount")
     id_kind, amt_kind = J.kind(id_v), J.kind(amt_v)
-    number = ["BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL", "DOUBLE", "FLOAT"]
+    number = J.NUMBER_KINDS
     ok = ((J.kind(F.col("v")) == "OBJECT")
           & (F.size(F.array_except(keys, F.array(F.lit("id"), F.lit("amount")))) == 0)
           & (id_kind.isNull() | id_kind.isin("STRING", "VOID", *number))
