@@ -457,15 +457,17 @@ def ledger_log(out: str, name: str) -> KeyedLog:
     return KeyedLog(f"{out}/{name}", "id", ["request_id"])
 
 
-def start_request_ingest(requests: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
+def start_request_ingest(requests: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
+                         compact_every: int = 100):
     """Ingest request bodies continuously.
 
     Each micro-batch binds and validates its requests, writes rejected ones
     with their reasons to ``out/quarantine``, one outbox row per accepted
     request to ``out/outbox``, and the accepted rows to each ledger's change
     log; the ledger is the latest request per id over its log (see
-    ``KeyedLog``).  Every write is named after the batch and overwritten on
-    replay, so a restart neither loses nor repeats requests."""
+    ``KeyedLog``), compacted into a new base every ``compact_every`` batches.
+    Every write is named after the batch and overwritten on replay, so a
+    restart neither loses nor repeats requests."""
     quarantine, outbox = Sink(f"{out}/quarantine"), Sink(f"{out}/outbox")
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -478,7 +480,10 @@ def start_request_ingest(requests: DataFrame, out: str, checkpoint: str, trigger
             outbox.write(I.outbox_rows(accepted), batch_id)
             for kind, name in (("payment", "payments"), ("transfer", "transfers")):
                 rows = I.ledger_rows(accepted, kind).select(*_ledger_schema(name).fieldNames())
-                ledger_log(out, name).append(rows, batch_id)
+                log = ledger_log(out, name)
+                log.append(rows, batch_id)
+                if (batch_id + 1) % compact_every == 0:
+                    log.compact(batch.sparkSession, _ledger_schema(name), batch_id)
         finally:
             bound.unpersist()
 
@@ -519,14 +524,16 @@ def cdc_log(out: str) -> KeyedLog:
     return KeyedLog(out, "id", ["lsn", "offset"])
 
 
-def start_cdc_state(changes: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
+def start_cdc_state(changes: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
+                    compact_every: int = 100):
     """Merge outbox change events into a current-state table continuously.
 
     Each micro-batch appends its events to the state's change log; the
     current table is, per outbox id, the last change by log position (then
     offset), deletes included as tombstones so that an older change arriving
-    later cannot bring a row back.  Writes are named after the batch, so a
-    restart resumes from the last applied change."""
+    later cannot bring a row back; the log is compacted into a new base every
+    ``compact_every`` batches.  Writes are named after the batch, so a restart
+    resumes from the last applied change."""
     a = F.col("payload.after")
     events = changes.select(
         F.coalesce(a["id"], F.col("payload.before.id")).alias("id"), F.col("payload.source.lsn").alias("lsn"),
@@ -535,7 +542,13 @@ def start_cdc_state(changes: DataFrame, out: str, checkpoint: str, trigger: dict
         a["sent"].alias("sent"), a["created_at"].alias("created_at"), a["event_type"].alias("event_type")
     ).filter(F.col("id").isNotNull())
     log = cdc_log(out)
-    return (events.writeStream.foreachBatch(log.append).option("checkpointLocation", checkpoint)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        log.append(batch, batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            log.compact(batch.sparkSession, T.StructType.fromDDL(CDC_STATE_COLUMNS), batch_id)
+
+    return (events.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
             .trigger(**_trigger(trigger)).start())
 
 

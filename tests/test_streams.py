@@ -140,7 +140,7 @@ def test_request_ingest_stream_equals_batch(spark, sf001):
     from paystream.plans import ingest
 
     def start(st, work):
-        return S.start_request_ingest(st["txn_requests"], f"{work}/out", f"{work}/ck")
+        return S.start_request_ingest(st["txn_requests"], f"{work}/out", f"{work}/ck", compact_every=2)
     work = _run_twice(spark, sf001, {"txn_requests": "request_id"}, start)
     pay = S.latest_ledger(spark, f"{work}/out", "payments")
     cols = ["id", "type", "amount", "currency", "account_id", "payload", "created_at"]
@@ -164,7 +164,7 @@ def test_ingest_jobs_equal_batch(spark, sf001):
 
 def test_cdc_state_stream_equals_batch(spark, sf001):
     def start(st, work):
-        return S.start_cdc_state(st["outbox_cdc"], f"{work}/state", f"{work}/ck")
+        return S.start_cdc_state(st["outbox_cdc"], f"{work}/state", f"{work}/ck", compact_every=3)
     work = _run_twice(spark, sf001, {"outbox_cdc": "offset"}, start)
     got = S.current_cdc_state(spark, f"{work}/state")
     cols = ["id", "aggregate_type", "aggregate_id", "type", "payload", "sent", "created_at", "event_type"]
