@@ -110,8 +110,14 @@ def apply_changes(changes: DataFrame) -> DataFrame:
     components one after another in a single pass."""
     c = changes.select("seq", "op", "id", "email", "first_name", "last_name", "role", "hashed_password")
     edges = c.filter(F.col("email").isNotNull()).select(
-        F.concat(F.lit("i:"), "id").alias("src"), F.concat(F.lit("e:"), "email").alias("dst"))
-    labels = connected_components(edges)
+        F.concat(F.lit("i:"), "id").alias("src"), F.concat(F.lit("e:"), "email").alias("dst")).distinct()
+    # Only ids that share an e-mail with another id need the component
+    # search; every other id is a component of its own.  Edges of ids touching
+    # a shared e-mail hold their whole components (any further link is again
+    # a shared e-mail).
+    shared = edges.groupBy("dst").agg(F.count(F.lit(1)).alias("_ids")).filter("_ids > 1").select("dst")
+    linked = edges.join(shared, "dst", "left_semi").select("src").distinct()
+    labels = connected_components(edges.join(linked, "src", "left_semi"))
     comp = c.join(labels.withColumnRenamed("v", "_node"), F.concat(F.lit("i:"), c["id"]) == F.col("_node"), "left")
     comp = comp.withColumn("component", F.coalesce(F.col("label"), F.concat(F.lit("i:"), F.col("id")))).drop("_node", "label")
     n = int(changes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
