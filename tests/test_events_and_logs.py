@@ -202,3 +202,13 @@ def test_phrase_is_matched_on_whole_tokens(spark):
     df = spark.createDataFrame(data, "file_path string, line_no long, line string")
     got = sorted(r.line_no for r in L.search_phrase(df, "SerializationException").collect())
     assert got == [0, 2]
+
+
+def test_event_times_match_normalised_times(spark, folder):
+    from paystream.sources.tables import read_table
+    log = read_table(spark, folder, "backend_log")
+    assert sorted(r.ts for r in B.event_times(log).collect()) == sorted(r.ts for r in B.normalize_backend_events(log).select("ts").collect())
+    ev = logs.backend_events_ingest(spark, folder).toPandas()
+    newest = ev.ts.max()
+    exp = ev[(ev.endpoint == "/api/payments") & (ev.ts >= newest - pd.Timedelta(minutes=15))]
+    assert sorted(zip(exp.partition, exp.offset)) == sorted(rows(logs.filter_events(spark, folder), "partition", "offset"))
