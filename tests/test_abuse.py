@@ -135,3 +135,55 @@ def test_redeem_on_whole_table(spark, folder):
             used.add(r.token)
     got = {r.attempt_id: r.success for r in P.redeem_challenges(spark, folder).collect()}
     assert got == exp
+
+
+@settings(max_examples=5, deadline=None, phases=[Phase.explicit, Phase.generate])
+@given(st.lists(st.tuples(st.sampled_from(["t1", "t2", None, "zz"]), st.sampled_from(["7", " 7\t", "8", "x", None]),
+                          st.integers(0, 300)), min_size=1, max_size=25))
+def test_redeem_matches_sequential_model(spark, items):
+    issued = {"t1": (7, 0), "t2": (7, 100)}
+    ch = _challenges(spark, [(t, a, s) for t, (a, s) in issued.items()])
+    at = _answers(spark, items)
+    order = sorted(range(len(items)), key=lambda i: (items[i][2], i))
+    used, exp = set(), {}
+    for i in order:
+        tok, raw, sec = items[i]
+        ok = (tok in issued and tok not in used and sec <= issued[tok][1] + 120
+              and raw is not None and raw.strip() == str(issued[tok][0]))
+        exp[i] = ok
+        if ok:
+            used.add(tok)
+    got = {r.attempt_id: r.success for r in C.redeem_challenges(ch, at).collect()}
+    assert got == exp
+
+
+def _user_model(items):
+    """Sequential model of the user change rules, written independently."""
+    users, rejected = {}, set()
+    for seq, op, uid, email, pw in items:
+        op = op.strip().lower()
+        owner = {u["email"]: k for k, u in users.items()}
+        if op == "create" and uid not in users and email and pw and email not in owner:
+            users[uid] = {"email": email, "pw": pw, "seq": seq}
+        elif op == "update" and uid in users and email and owner.get(email, uid) == uid:
+            users[uid] = {"email": email, "pw": pw or users[uid]["pw"], "seq": seq}
+        elif op == "delete" and uid in users:
+            del users[uid]
+        else:
+            rejected.add(seq)
+    return {(k, u["email"], u["pw"], u["seq"]) for k, u in users.items()}, rejected
+
+
+@settings(max_examples=5, deadline=None, phases=[Phase.explicit, Phase.generate])
+@given(st.lists(st.tuples(st.sampled_from(["create", "update", "delete", " Update "]), st.sampled_from(["u1", "u2", "u3"]),
+                          st.sampled_from(["a@x", "b@x", "A@x", None]), st.sampled_from(["h1", "h2", None])),
+                min_size=1, max_size=20))
+def test_user_changes_match_sequential_model(spark, items):
+    from paystream.operators import users as U
+    rows_ = [(i, op, uid, email, "F", "L", "USER", pw) for i, (op, uid, email, pw) in enumerate(items)]
+    df = spark.createDataFrame(rows_, "seq long, op string, id string, email string, first_name string, "
+                                      "last_name string, role string, hashed_password string")
+    exp_users, exp_rejected = _user_model([(i, op, uid, email, pw) for i, (op, uid, email, pw) in enumerate(items)])
+    got = {(r.id, r.email, r.hashed_password, r.last_seq) for r in U.apply_user_changes(df).collect()}
+    assert got == exp_users
+    assert {r.seq for r in U.rejected_changes(df).collect()} == exp_rejected
