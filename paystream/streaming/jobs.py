@@ -429,6 +429,8 @@ def start_chat_ingest(frames: DataFrame, rooms: DataFrame, messages: Sink, conve
 
 def start_log_shipping(lines: DataFrame, out: str, checkpoint: str, service_name: str = "backend",
                        service_env: str = "dev", trigger: dict | None = None):
+    """Ship container log lines as they arrive, unchanged, tagged with the
+    service name and environment; the file sink commits each batch once."""
     return (tag_lines(lines, service_name, service_env).writeStream.format("parquet")
             .option("checkpointLocation", checkpoint).trigger(**_trigger(trigger)).start(out))
 
