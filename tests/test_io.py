@@ -62,3 +62,18 @@ def test_public_shapes_and_selected_conversations(spark):
     assert [r.inbound_id for r in C.conversation_messages(msgs, rooms, ids).collect()] == [11]
     assert C.public_conversations(rooms).columns == ["id", "createdAt"]
     assert C.public_messages(msgs).columns == ["id", "content", "sender", "sentAt", "conversationId"]
+
+
+def test_sequence_numbers_follow_the_global_order(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from paystream.functions.ordering import sequence_number
+    rnd = random.Random(7)
+    data = [(i, rnd.choice([None, rnd.randint(0, 50)])) for i in range(500)]
+    df = spark.createDataFrame(data, "id long, t long")
+    order = [F.col("t").asc_nulls_last(), F.col("id").asc()]
+    got = {r.id: r.seq for r in sequence_number(df, order, "seq", partitions=7).collect()}
+    expected = sorted(data, key=lambda r: (r[1] is None, r[1] if r[1] is not None else 0, r[0]))
+    assert got == {row[0]: i + 1 for i, row in enumerate(expected)}
