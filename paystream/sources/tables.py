@@ -123,6 +123,8 @@ SCHEMAS: dict[str, T.StructType] = {
 # Tables whose rows carry text that jobs parse row by row (JSON values and
 # bodies, log lines); spreading a small one over all cores pays for its shuffle.
 TEXT_TABLES = {"txn_requests", "topic_records", "outbox_cdc", "backend_log", "container_logs"}
+# A small text table is spread over at most this many tasks per input split.
+SPREAD_FACTOR = 8
 
 
 def table_path(root: str, name: str) -> str:
@@ -134,10 +136,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Batch scan of one raw table with its declared schema.
 
     A text-carrying table stored as fewer splits than the cluster has cores
-    (one small file with one row group) is spread round-robin over all
-    cores, so that the row-wise parsing after the scan is not left to a
-    single task.  Large tables already arrive in many splits and are scanned
-    as they are; filters and column pruning still reach the scan."""
+    (one small file with one row group) is spread round-robin over up to
+    ``SPREAD_FACTOR`` tasks per split (and no more than the cores), so that the
+    row-wise parsing after the scan is not left to a single task.  Large
+    tables already arrive in many splits and are scanned as they are; filters
+    and column pruning still reach the scan."""
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
     if name in TEXT_TABLES:
         try:
@@ -145,8 +148,9 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
             splits = df.rdd.getNumPartitions()
         except Exception:  # sessions without direct access to the context
             return df
-        if splits < cores:
-            df = df.repartition(cores)
+        target = min(cores, SPREAD_FACTOR * splits)
+        if splits < target:
+            df = df.repartition(target)
     return df
 
 
