@@ -6,26 +6,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
-    """Label every vertex with the smallest vertex of its component.
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """Label every vertex (``v``) with the smallest vertex of its component (``label``).
 
-    Minimum-label propagation: each round every vertex takes the smallest
-    label among itself and its neighbours.  Rounds repeat until no label
-    changes (the number of rounds follows the component diameter, not the
-    data size).  Each round's labels are checkpointed to the shared folder so
-    lineage stays one round long and a lost executor recomputes one round."""
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(F.col("a").isNotNull() & F.col("b").isNotNull())
-    und = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint(eager=True)
-    labels = und.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label")) \
-        .withColumnRenamed("a", "v").checkpoint(eager=True)
-    for _ in range(max_rounds):
-        proposed = (und.join(labels.withColumnRenamed("v", "b"), "b")
-                    .groupBy("a").agg(F.min("label").alias("p")).withColumnRenamed("a", "v"))
-        nxt = (labels.join(proposed, "v", "left")
-               .select("v", F.least("label", F.coalesce("p", "label")).alias("label"), (F.col("p") < F.col("label")).alias("_chg")))
-        nxt = nxt.checkpoint(eager=True)
-        changed = nxt.filter("_chg").limit(1).count()
-        labels = nxt.drop("_chg")
-        if changed == 0:
+    Edges are replaced, by turns, with links to the smallest known neighbour
+    of a vertex, until every component is a star around its smallest vertex.
+    Long chains fold up as each turn shortens all of them, so the number of
+    turns grows with the logarithm of the vertices.  Each turn is written to the
+    checkpoint folder, and only its row count and a checksum reach the driver.
+    Edges with a null end are ignored."""
+    given = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).filter("u is not null and v is not null").checkpoint()
+    vertices = given.select("u").union(given.select("v")).distinct()
+    links = given.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).filter("u > v").distinct().checkpoint()
+    state = None
+    while True:
+        # larger neighbours move to the smallest neighbour of both kinds ...
+        both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.min("v").alias("least")).filter("least < u").checkpoint()
+        links = (links.select(F.col("v").alias("u"), F.col("u").alias("v")).join(least, "u", "left")
+                 .select(F.col("v").alias("u"), F.coalesce("least", "u").alias("v")).distinct())
+        # ... and then a vertex, with its smaller neighbours, to the smallest of them
+        links = links.checkpoint()
+        least = links.groupBy("u").agg(F.min("v").alias("least")).checkpoint()
+        links = (links.join(least, "u").select(F.col("v").alias("u"), "least").union(least)
+                 .filter("u > least").toDF("u", "v").distinct().checkpoint())
+        now = tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+        if now == state:
             break
-    return labels
+        state = now
+    return (vertices.join(links, "u", "left")
+            .select(F.col("u").alias("v"), F.coalesce(F.col("v"), F.col("u")).alias("label")))
