@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paystream.llm import fingerprints, language, mixing, retrieval_packing, shards, token_matrix, toxicity, vectors
+from paystream.llm import fingerprints, language, mixing, near_texts, retrieval_packing, shards, token_matrix, toxicity, vectors
 
 SHARDS = 40
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -77,3 +77,8 @@ def toxic_severity(spark: SparkSession, folder: str) -> DataFrame:
 def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Embeddings of the same label with a cosine of at least 0.98: links, and one kept vector for each group."""
     return vectors.near_vectors(read(spark, folder, "embeddings"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents whose sets of four-word shingles are at least 80 % alike: one kept document for each group."""
+    return near_texts.near_texts(read(spark, folder, "documents"), length=4).drop("text_hash")

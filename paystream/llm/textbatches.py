@@ -16,6 +16,7 @@ BASE = 0x9E3779B97F4A7C15 | 1
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
 #: Texts are worked on together until they reach this many bytes, which keeps the arrays in the processor's caches.
 GROUP_BYTES = 1 << 19
+MAX_ROWS = 1 << 16
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -35,7 +36,7 @@ def groups(bounds: np.ndarray, size: int = GROUP_BYTES) -> Iterator[tuple[int, i
     """Ranges of rows that together hold about ``size`` bytes; a longer text is a range of its own."""
     first, rows = 0, len(bounds) - 1
     while first < rows:
-        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + size, "right")) - 1)
+        last = min(max(first + 1, int(np.searchsorted(bounds, bounds[first] + size, "right")) - 1), first + MAX_ROWS)
         yield first, last
         first = last
 
@@ -78,3 +79,19 @@ class Polynomial:
         """The hash of the ``length`` bytes from every position that has so many."""
         n = len(sums) - length
         return mix((sums[length:] - sums[:n]) * self.inverses[:n]) if n > 0 else np.zeros(0, np.uint64)
+
+
+def words(data: np.ndarray, bounds: np.ndarray, polynomial: Polynomial) -> tuple[np.ndarray, np.ndarray]:
+    """Row number and hash of every word, in order.  ASCII white space parts words, as do the rows' boundaries."""
+    inside = ~((data == 32) | ((data >= 9) & (data <= 13)))
+    edges = np.zeros(len(data) + 1, bool)
+    edges[bounds] = True
+    starts = np.flatnonzero(inside & (edges[:-1] | np.append(True, ~inside[:-1])[:len(data)]))
+    ends = np.flatnonzero(inside & (edges[1:] | np.append(~inside[1:], True)[:len(data)])) + 1
+    return np.searchsorted(bounds, starts, "right") - 1, polynomial.stretches(polynomial.prefixes(data), starts, ends)
+
+
+def distinct(rows: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of each row, sorted.  Values are cut to their upper 48 bits; rows must be below 2**16."""
+    both = np.unique((rows.astype(np.uint64) << np.uint64(48)) | (hashes >> np.uint64(16)))
+    return (both >> np.uint64(48)).astype(np.int64), both & np.uint64((1 << 48) - 1)

@@ -11,31 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paystream.llm.language import letters
-from paystream.llm.textbatches import Polynomial, groups, text_bytes
+from paystream.llm.textbatches import Polynomial, distinct, groups, text_bytes, words
 
 
 def word_hashes(column: pa.Array, polynomial: Polynomial) -> tuple[np.ndarray, np.ndarray]:
-    """Row number and hash of every distinct word of each row.  Words are parted by single spaces."""
+    """Row number and hash of every distinct word of each row."""
     data, bounds = text_bytes(column)
-    rows, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
     for first, last in groups(bounds):
-        part = data[bounds[first]:bounds[last]]
-        inside = part != 32
-        edges = np.zeros(len(part) + 1, bool)
-        edges[bounds[first:last + 1] - bounds[first]] = True
-        before = np.concatenate([[False], inside[:-1]]) if len(part) else inside
-        starts = np.flatnonzero(inside & (~before | edges[:-1]))
-        after = np.append(inside[1:], False) if len(part) else inside
-        ends = np.flatnonzero(inside & (~after | edges[1:])) + 1
-        own = polynomial.stretches(polynomial.prefixes(part), starts, ends)
-        row = np.searchsorted(bounds[first:last + 1] - bounds[first], starts, "right") - 1 + first
-        order = np.lexsort((own, row))
-        row, own = row[order], own[order]
-        new = np.ones(len(row), bool)
-        new[1:] = (row[1:] != row[:-1]) | (own[1:] != own[:-1])
-        rows.append(row[new])
-        hashes.append(own[new])
-    return np.concatenate(rows), np.concatenate(hashes)
+        rows, hashes = distinct(*words(data[bounds[first]:bounds[last]], bounds[first:last + 1] - bounds[first], polynomial))
+        found.append((rows + first, hashes))
+    return tuple(np.concatenate(c) for c in zip(*found, strict=True))
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -105,9 +91,9 @@ def fit_severity(docs: DataFrame, labels: DataFrame, grade: str = "toxic", per_g
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), batch.column("grade"), pa.array(each, pa.binary())], ["doc_id", "grade", "words"])
 
     sample = texts.mapInArrow(read, "doc_id bigint, grade int, words binary").toArrow().sort_by([("doc_id", "ascending"), ("words", "ascending")])
-    words = [np.frombuffer(x.as_buffer(), np.uint64) for x in sample.column("words")]
-    rows = np.repeat(np.arange(len(words)), [len(w) for w in words])
-    return fit_ordinal(rows, np.concatenate([np.zeros(0, np.uint64), *words]), sample.column("grade").to_numpy(), max(2, max(sizes) + 1))
+    found = [np.frombuffer(x.as_buffer(), np.uint64) for x in sample.column("words")]
+    rows = np.repeat(np.arange(len(found)), [len(w) for w in found])
+    return fit_ordinal(rows, np.concatenate([np.zeros(0, np.uint64), *found]), sample.column("grade").to_numpy(), max(2, max(sizes) + 1))
 
 
 def grade_severity(docs: DataFrame, model: OrdinalModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
