@@ -6,33 +6,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
-    """Label every vertex (``v``) with the smallest vertex of its component (``label``).
-
-    Edges are replaced, by turns, with links to the smallest known neighbour
-    of a vertex, until every component is a star around its smallest vertex.
-    Long chains fold up as each turn shortens all of them, so the number of
-    turns grows with the logarithm of the vertices.  Each turn is written to the
-    checkpoint folder, and only its row count and a checksum reach the driver.
-    Edges with a null end are ignored."""
-    given = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).filter("u is not null and v is not null").checkpoint()
-    vertices = given.select("u").union(given.select("v")).distinct()
-    links = given.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).filter("u > v").distinct().checkpoint()
+def _fold(given: DataFrame) -> DataFrame:
+    links = given.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).filter("u > v").distinct()
     state = None
     while True:
-        # larger neighbours move to the smallest neighbour of both kinds ...
+        # larger neighbours of a vertex move to the smallest neighbour of either kind ...
+        links = links.checkpoint()
         both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.min("v").alias("least")).filter("least < u").checkpoint()
-        links = (links.select(F.col("v").alias("u"), F.col("u").alias("v")).join(least, "u", "left")
-                 .select(F.col("v").alias("u"), F.coalesce("least", "u").alias("v")).distinct())
+        least = both.groupBy("u").agg(F.min("v").alias("least")).filter("least < u")
+        links = (links.toDF("larger", "u").join(least, "u", "left")
+                 .select(F.col("larger").alias("u"), F.coalesce("least", "u").alias("v")).distinct().checkpoint())
         # ... and then a vertex, with its smaller neighbours, to the smallest of them
-        links = links.checkpoint()
-        least = links.groupBy("u").agg(F.min("v").alias("least")).checkpoint()
-        links = (links.join(least, "u").select(F.col("v").alias("u"), "least").union(least)
-                 .filter("u > least").toDF("u", "v").distinct().checkpoint())
+        least = links.groupBy("u").agg(F.min("v").alias("least"))
+        links = links.join(least, "u").select("v", "least").union(least).toDF("u", "v").filter("u > v").distinct()
         now = tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
         if now == state:
             break
         state = now
+    vertices = given.select("u").union(given.select("v")).distinct()
     return (vertices.join(links, "u", "left")
             .select(F.col("u").alias("v"), F.coalesce(F.col("v"), F.col("u")).alias("label")))
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """Label every vertex (``v``) with the smallest vertex of its component (``label``).
+
+    Edges are replaced, by turns, with links to the smallest known neighbour
+    of a vertex, until every component is a star around its smallest vertex.
+    Long chains fold up as each turn shortens all of them, so the number of
+    turns grows with the logarithm of the vertices.  Each turn is written to the
+    checkpoint folder, and only its row count and a checksum reach the driver.
+    Edges with a null end are ignored."""
+    settings = edges.sparkSession.conf
+    setting = "spark.sql.constraintPropagation.enabled"
+    before = settings.get(setting)
+    settings.set(setting, "false")  # checkpoints keep inferred constraints, which would multiply from turn to turn
+    try:
+        return _fold(edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).filter("u is not null and v is not null").checkpoint())
+    finally:
+        settings.set(setting, before)
