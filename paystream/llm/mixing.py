@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from paystream.llm.totals import running_totals
 
 WORD = r"[^\x20\x09-\x0D]+"
+#: The places after each word.
+WORD_END = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
 #: No text is used more often than this.
 MAX_EPOCHS = 3
 
@@ -70,3 +72,17 @@ def mix_sources(rows: DataFrame, source: str = "source", size: str = "size", tie
             .withColumn("taken", (F.col("_size") * epochs + cut).cast("bigint"))
             .drop("_no_source", "_source", "_key", "before", "position", "weight")
             .withColumnRenamed("_size", size))
+
+
+def mixed_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", **settings) -> DataFrame:
+    """All columns of the rows that a mix takes: a row for each time, the last cut after the words taken from it.
+
+    Texts without words aren't taken."""
+    keyed = docs.withColumns({"_id": F.coalesce(F.col(doc_id).cast("bigint"), F.lit(0)), "_hash": F.xxhash64(text), "_words": word_count(F.col(text))})
+    taken = mix_sources(keyed.select("_id", "_hash", "_words", F.col(source).alias("source")), size="_words", tie=("_id", "_hash"), **settings)
+    taken = taken.filter("taken > 0").groupBy("_id", "_hash").agg(F.sum("taken").alias("_taken"))
+    whole, rest = F.floor(F.col("_taken") / F.col("_words")), F.col("_taken") % F.col("_words")
+    parts = F.when(rest > 0, F.concat(F.array_repeat(F.col("_words"), whole.cast("int")), F.array(rest))).otherwise(F.array_repeat(F.col("_words"), whole.cast("int")))
+    cut = F.array_join(F.slice(F.split(text, WORD_END), 1, F.col("_part").cast("int")), "")
+    return (keyed.dropDuplicates(["_id", "_hash"]).join(taken, ["_id", "_hash"]).withColumn("_part", F.explode(parts))
+            .withColumn(text, F.when(F.col("_part") < F.col("_words"), cut).otherwise(F.col(text))).select(*docs.columns))

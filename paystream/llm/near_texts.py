@@ -108,7 +108,8 @@ def near_texts(docs: DataFrame, percent: int = 80, length: int = 5, trees: int =
     Returns for each row ``doc_id``, ``text_hash``, ``n_shingles``,
     ``component_id`` (smallest id reachable by links, itself included) and
     ``kept`` (whether that is its own id).  Texts without words, and null texts,
-    link with nothing.  Rows with a null id are grouped too but never named.
+    link with nothing.  A row with a null id joins its group without naming it; in a group
+    without any id, all rows are kept.
 
     Texts with equal sets are one from the start.  In each of ``trees`` trees,
     texts branch by one of their minwise tokens, which similar texts mostly
@@ -123,7 +124,8 @@ def near_texts(docs: DataFrame, percent: int = 80, length: int = 5, trees: int =
     rows = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
     sketched = sketch_texts(rows, length).checkpoint()
     classes = (sketched.filter("n_shingles > 0").groupBy("key")
-               .agg(F.min(F.struct("doc_id", "text_hash")).alias("at"), F.min("tokens").alias("tokens")).select("key", "at.*", "tokens").checkpoint())
+               .agg(F.min(F.struct("doc_id", "text_hash")).alias("at"), F.min("doc_id").alias("first_id"), F.min("tokens").alias("tokens"))
+               .select("key", "at.*", "first_id", "tokens").checkpoint())
     similarity = percent / 100
 
     def grown(nodes: DataFrame) -> DataFrame:
@@ -144,7 +146,7 @@ def near_texts(docs: DataFrame, percent: int = 80, length: int = 5, trees: int =
             yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(each, pa.binary())], ["key", "shingles"])
 
     stars = alike(members.filter("key <> one").select(F.col("one").alias("a"), F.col("key").alias("b")).distinct(), classes, similarity).checkpoint()
-    wanted = classes.drop("tokens").join(members.select("key").distinct(), "key", "left_semi")
+    wanted = classes.drop("tokens", "first_id").join(members.select("key").distinct(), "key", "left_semi")
     sets = (rows.join(wanted, [rows.text_hash == wanted.text_hash, rows.doc_id.eqNullSafe(wanted.doc_id)]).select("key", "text")
             .dropDuplicates(["key"]).mapInArrow(read, "key binary, shingles binary").checkpoint())
     links, pairs = None, stars
@@ -174,9 +176,17 @@ def near_texts(docs: DataFrame, percent: int = 80, length: int = 5, trees: int =
     else:
         links = links.union(confirm(pairs, sets, percent)).checkpoint()
         groups_ = connected_components(links, "a", "b").toDF("key", "group")
-    named = classes.select("key", "doc_id").join(groups_, "key", "left").withColumn("group", F.coalesce("group", "key"))
-    lowest = named.groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    named = classes.select("key", "first_id").join(groups_, "key", "left").withColumn("group", F.coalesce("group", "key"))
+    lowest = named.groupBy("group").agg(F.min("first_id").alias("component_id"))
     owner = named.join(lowest, "group").select("key", "component_id").checkpoint()
     return (sketched.drop("tokens").join(owner, "key", "left").drop("key")
             .withColumn("component_id", F.coalesce("component_id", "doc_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+
+
+def one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **settings) -> DataFrame:
+    """All rows and columns of one document from each group of near-duplicates, and of those without words."""
+    kept = near_texts(docs, doc_id=doc_id, text=text, **settings).filter("kept").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+    keys = [F.col("_own_id").eqNullSafe(F.col("_id")), F.col("_own_hash") == F.col("_hash")]
+    return (docs.withColumns({"_own_id": F.col(doc_id).cast("bigint"), "_own_hash": F.xxhash64(text)})
+            .join(kept, keys, "left_semi").dropDuplicates(["_own_id", "_own_hash"]).select(*docs.columns))

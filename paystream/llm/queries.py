@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paystream.llm import fingerprints, language, mixing, near_texts, retrieval_packing, shards, token_matrix, toxicity, vectors
+from paystream.llm import fingerprints, language, mixing, near_texts, repeats, retrieval_packing, shards, token_matrix, toxicity, vectors
 
 SHARDS = 40
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -82,3 +82,15 @@ def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Documents whose sets of four-word shingles are at least 80 % alike: one kept document for each group."""
     return near_texts.near_texts(read(spark, folder, "documents"), length=4).drop("text_hash")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document when all strings of 200 bytes that occur more than once are removed."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    spans = repeats.repeated_spans(docs).select(
+        "text_hash", F.size("starts").alias("n_spans"), F.octet_length("kept").alias("n_kept"), F.sha2("kept", 256).alias("sha256"))
+    whole = F.coalesce("text", F.lit(""))
+    return (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.octet_length(whole).cast("bigint").alias("n_bytes"), F.sha2(whole, 256).alias("whole_sha256"))
+            .join(spans, "text_hash", "left")
+            .select("doc_id", "n_bytes", F.coalesce(F.col("n_bytes") - F.col("n_kept"), F.lit(0)).alias("n_removed"),
+                    F.coalesce("n_spans", F.lit(0)).cast("bigint").alias("n_spans"), F.coalesce("sha256", "whole_sha256").alias("kept_sha256")))
