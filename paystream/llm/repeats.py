@@ -143,6 +143,6 @@ def without_repeats(docs: DataFrame, length: int = 200, text: str = "text") -> D
 
     Characters that lose some of their bytes are replaced by the replacement character; other rows stay as they are."""
     kept = repeated_spans(docs, length, text).select(F.col("text_hash").alias("_hash"), F.col("kept").alias("_kept"))
-    fixed = F.when(F.col("_kept").isNull(), F.col(text)).otherwise(F.decode("_kept", F.lit("UTF-8")))
+    fixed = F.when(F.col("_kept").isNull(), F.col(text)).otherwise(F.make_valid_utf8(F.col("_kept").cast("string")))
     return (docs.withColumn("_hash", F.xxhash64(text)).join(kept, "_hash", "left").withColumn(text, fixed).select(*docs.columns))
 
