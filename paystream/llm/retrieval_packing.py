@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystream.llm.tokens import WordTokenizer
+from paystream.llm.tokens import word_tokenizer
 
 K1, B = 1.2, 0.75
 #: Terms of a seed that are looked up: those with the highest weight in it.
@@ -89,7 +89,7 @@ def halve(pieces: list[tuple[int, int, int]]) -> Iterator[list[tuple[int, int, i
         yield part
 
 
-def pack_related(docs: DataFrame, tokenizer: str, window: int = 4096, end_id: int = 2, shard_tokens: int = 4 << 20,
+def pack_related(docs: DataFrame, tokenizer: str, window: int = 4096, end_id: int = 2, shard_tokens: int = 2 << 20,
                  doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Pack all texts into sequences of ``window`` ids in which related documents follow one another.
 
@@ -112,7 +112,7 @@ def pack_related(docs: DataFrame, tokenizer: str, window: int = 4096, end_id: in
     near = rows.repartitionByRange(n, "_near", "doc_id").sortWithinPartitions("_near", "doc_id", "text")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordTokenizer(tokenizer)
+        encoder = word_tokenizer(tokenizer)
         for batch in batches:
             ids, bounds = encoder.encode(batch.column("text"))
             each = [np.append(ids[a:b], encoder.dtype.type(end_id)).tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from paystream.llm.tokens import WordTokenizer
+from paystream.llm.tokens import word_tokenizer
 
 SCHEMA = ("sequence_id bigint, n_tokens int, ids binary, doc_ids array<bigint>, doc_starts array<bigint>, "
           "cu_seqlens array<int>, position_resets array<int>")
@@ -81,7 +81,7 @@ def pack_token_matrix(docs: DataFrame, tokenizer: str, window: int = 2048, end_i
     size = window
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordTokenizer(tokenizer)
+        encoder = word_tokenizer(tokenizer)
         number = TaskContext.get().partitionId() << 33
         pieces: list[tuple[int | None, int, np.ndarray]] = []
         held = 0

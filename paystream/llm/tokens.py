@@ -3,47 +3,61 @@
 from __future__ import annotations
 
 import os
-import re
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: A word of Latin letters, and punctuation after it: both are tokenized on their own and in lower case.
-PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
-CACHED_WORDS = 400_000
+from paystream.llm.textbatches import text_bytes
+
+#: Words whose ids a Python worker keeps.
+CACHED_WORDS = 700_000
+
+
+def part_punctuation(column: pa.Array) -> pa.Array:
+    """Put A-Z in lower case, and a space before a full stop or comma that ends a word of Latin letters.
+
+    This leaves fewer different words, and doesn't change their ids."""
+    data, bounds = text_bytes(column)
+    if pc.any(pc.match_substring(column, "<|")).as_py() or not len(data):  # may be a special token, which must stay as it is
+        return column
+    data = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
+    marks = np.flatnonzero((data == 44) | (data == 46))
+    marks = marks[marks > 1]
+    before, earlier = data[marks - 1], data[marks - 2]
+    letter = ((before >= 97) & (before <= 122)) | ((earlier == 0xC3) & (before >= 0x80) & (before != 0x97) & (before != 0xB7))
+    after = np.append(data, 32)[marks + 1]
+    marks = marks[letter & ((after == 32) | (after == 10))]
+    spaced = np.insert(data, marks, 32)
+    bounds = bounds + np.searchsorted(marks, bounds, "left")
+    return pa.LargeStringArray.from_buffers(len(column), pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(spaced))
 
 
 class WordTokenizer:
     """Encodes texts with a tokenizer that lower-cases and never joins what white space parts.
 
     The ids of a text are then those of its words one after another, so each
-    distinct word is encoded once and kept, up to CACHED_WORDS of them, after
-    which the cache starts anew.  Made in each Python worker from the file's path."""
+    distinct word of a batch is encoded once, and the first CACHED_WORDS are kept."""
 
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[str, bytes] = {"": b""}
-
-    def _parts(self, word: str) -> tuple[str, str]:
-        plain = PLAIN.fullmatch(word)
-        return (plain[1].lower(), plain[2]) if plain else (word, "")
+        self.known: dict[str, bytes] = {}
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all rows, one after another, and the rows' n + 1 boundaries.  A null has no ids."""
-        words = pc.ascii_split_whitespace(pc.fill_null(column, ""))
+        words = pc.ascii_split_whitespace(part_punctuation(pc.fill_null(column, "")))
         coded = words.flatten().dictionary_encode()
-        parts = [self._parts(w) for w in coded.dictionary.to_pylist()]
-        if len(self.known) > CACHED_WORDS:
-            self.known = {"": b""}
-        known = self.known
-        new = list({p for both in parts for p in both if p not in known})
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            known[word] = np.array(found.ids, self.dtype).tobytes()
-        each = [known[one] + known[two] for one, two in parts]
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        each = list(map(self.known.get, distinct))
+        new = [i for i, ids in enumerate(each) if ids is None]
+        for i, found in zip(new, self.tokenizer.encode_batch_fast([distinct[i] for i in new], add_special_tokens=False), strict=True):
+            each[i] = np.array(found.ids, self.dtype).tobytes()
+        for i in new[:max(0, CACHED_WORDS - len(self.known))]:
+            self.known[distinct[i]] = each[i]
         lengths = np.fromiter(map(len, each), np.int64, len(each)) // self.dtype.itemsize
         table, starts = np.frombuffer(b"".join(each), self.dtype), np.concatenate([[0], np.cumsum(lengths)])
         index = coded.indices.to_numpy()
@@ -51,3 +65,9 @@ class WordTokenizer:
         places = np.arange(ends[-1]) + np.repeat(starts[index] - ends[:-1], lengths[index])
         bounds = words.offsets.to_numpy()
         return table[places], ends[bounds - bounds[0]]
+
+
+@cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of a file, with the words that earlier tasks of this Python worker have met."""
+    return WordTokenizer(path)
