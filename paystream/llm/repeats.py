@@ -88,17 +88,20 @@ def repeated_spans(docs: DataFrame, length: int = 200, text: str = "text") -> Da
     passage, are decided string by string."""
     rows = docs.select(F.xxhash64(text).alias("text_hash"), F.col(text).alias("text")).filter(F.octet_length("text") >= length)
     runs = _runs(rows, length)
-    kinds = runs.groupBy("mark", "body").agg(F.count(F.lit(1)).alias("times"), F.min(F.struct("text_hash", "start")).alias("one"), F.max("again").alias("again")).checkpoint()
-    marks = (kinds.groupBy("mark").agg(F.sum("times").alias("total"), F.count(F.lit(1)).alias("bodies"), F.max("again").alias("some"))
-             .filter("total > 1 or some").select("mark", (F.col("some") | (F.col("bodies") > 1)).alias("mixed")))
-    # decided: all strings of the run are repeated.  open: compare its strings one by one.
-    known = (kinds.join(marks, "mark").select("mark", "body", (F.col("times") > 1).alias("decided"), F.when(F.col("mixed"), F.col("one")).alias("one"))
+    marks = (runs.groupBy("mark").agg(F.count(F.lit(1)).alias("total"), F.max("again").alias("again"))
+             .filter("total > 1 or again").select("mark", "again").checkpoint())
+    shared = runs.drop("again").join(marks, "mark").checkpoint()
+    kinds = shared.groupBy("mark", "body").agg(F.count(F.lit(1)).alias("times"), F.min(F.struct("text_hash", "start")).alias("one"), F.max("again").alias("again"))
+    mixed = kinds.groupBy("mark").agg(F.count(F.lit(1)).alias("bodies")).filter("bodies > 1").withColumn("mixed", F.lit(True)).drop("bodies")
+    # decided: all strings of the run are repeated.  one: the run whose strings are compared one by one.
+    known = (kinds.join(mixed, "mark", "left")
+             .select("mark", "body", (F.col("times") > 1).alias("decided"), F.when(F.col("mixed") | F.col("again"), F.col("one")).alias("one"))
              .filter("decided or one is not null").checkpoint())
-    found = (runs.select("text_hash", "mark", "body", "start", "size").join(known, ["mark", "body"])
+    found = (shared.select("text_hash", "mark", "body", "start", "size").join(known, ["mark", "body"])
              .withColumn("open", F.coalesce(F.col("one") == F.struct("text_hash", "start"), F.lit(False)))
              .filter("decided or open").select("text_hash", "start", "size", "decided", "open"))
-    spans = found.groupBy("text_hash").agg(F.sort_array(F.collect_set(F.struct("start", "size", "decided", "open"))).alias("runs"))
-    texts = rows.join(spans, "text_hash").dropDuplicates(["text_hash"]).checkpoint()
+    spans = found.groupBy("text_hash").agg(F.sort_array(F.collect_set(F.struct("start", "size", "decided", "open"))).alias("runs")).checkpoint()
+    texts = rows.groupBy("text_hash").agg(F.first("text").alias("text")).join(spans, "text_hash")
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         polynomial = Polynomial()
