@@ -100,14 +100,13 @@ def pack_related(docs: DataFrame, tokenizer: str, window: int = 4096, end_id: in
     lies in one piece.  The last sequence of a shard is cut into powers of two,
     so none needs padding.
 
-    Documents are range-partitioned by the smallest hash of their longer words,
-    which brings some that share a word together and splits large groups of
-    copies.  Tasks index about ``shard_tokens`` ids at a time.  Term weights
+    Documents are range-partitioned by the last of their words in code-point
+    order, which brings documents that share a rare word together and splits
+    large groups of copies.  Tasks index about ``shard_tokens`` ids at a time.  Term weights
     come from all documents: the document frequencies, one for each id of the
     vocabulary, and the mean length pass through the driver."""
-    words = F.filter(F.split(F.coalesce(F.col(text), F.lit("")), " "), lambda w: F.length(w) > 9)
     rows = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"),
-                       F.array_min(F.transform(words, lambda w: F.xxhash64(w))).alias("_near"))
+                       F.array_max(F.split(text, " ")).alias("_near"))
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     near = rows.repartitionByRange(n, "_near", "doc_id").sortWithinPartitions("_near", "doc_id", "text")
 
