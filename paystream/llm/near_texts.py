@@ -70,17 +70,28 @@ def _token(place) -> F.Column:
     return F.substring("tokens", place * 4 + 1, F.lit(4))
 
 
+def small_side(rows: DataFrame, most: int = 100_000) -> DataFrame:
+    """The rows written down, and marked for broadcasting if there are few of them."""
+    rows = rows.checkpoint()
+    return F.broadcast(rows) if rows.count() <= most else rows
+
+
+def with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
+    """Pairs (a, b) with a column of the table for both keys, ``one`` and ``two``.  Of a large table, only the rows in pairs are shuffled."""
+    pairs = small_side(pairs)
+    firsts = table.join(small_side(pairs.select(F.col("a").alias("key")).distinct()), "key").select(F.col("key").alias("a"), F.col(column).alias("one"))
+    seconds = table.select(F.col("key").alias("b"), F.col(column).alias("two")).join(pairs, "b")
+    return seconds.join(firsts, "a").select("a", "b", "one", "two")
+
+
 def alike(pairs: DataFrame, tokens: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) whose minwise tokens don't rule out the wanted similarity."""
     def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            one, two = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(-1, TOKENS) for c in ("ta", "tb"))
-            near = (one == two).mean(1) >= similarity - MARGIN
-            yield batch.select(["a", "b"]).filter(pa.array(near))
+            one, two = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(-1, TOKENS) for c in ("one", "two"))
+            yield batch.select(["a", "b"]).filter(pa.array((one == two).mean(1) >= similarity - MARGIN))
 
-    return (pairs.join(tokens.select(F.col("key").alias("a"), F.col("tokens").alias("ta")), "a")
-            .join(tokens.select(F.col("key").alias("b"), F.col("tokens").alias("tb")), "b")
-            .select("a", "b", "ta", "tb").mapInArrow(agree, "a binary, b binary"))
+    return with_both(pairs, tokens, "tokens").mapInArrow(agree, "a binary, b binary")
 
 
 def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -88,7 +99,7 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
-            for x, y in zip(batch.column("sa"), batch.column("sb"), strict=True):
+            for x, y in zip(batch.column("one"), batch.column("two"), strict=True):
                 one, two = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
                 both = np.concatenate([one, two])
                 both.sort()
@@ -96,12 +107,10 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 linked.append(100 * common >= percent * (len(both) - common))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    return (pairs.join(sets.select(F.col("key").alias("b"), F.col("shingles").alias("sb")), "b")
-            .join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("sa")), "a")
-            .select("a", "b", "sa", "sb").mapInArrow(compare, "a binary, b binary"))
+    return with_both(pairs, sets, "shingles").mapInArrow(compare, "a binary, b binary")
 
 
-def near_texts(docs: DataFrame, percent: int = 80, length: int = 5, trees: int = 10, small: int = 32, most_splits: int = 40,
+def near_texts(docs: DataFrame, percent: int = 80, length: int = 5, trees: int = 10, small: int = 32, splits: int = 3,
                doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Group texts whose sets of word shingles have a Jaccard similarity of at least ``percent`` / 100.
 
@@ -113,14 +122,12 @@ def near_texts(docs: DataFrame, percent: int = 80, length: int = 5, trees: int =
 
     Texts with equal sets are one from the start.  In each of ``trees`` trees,
     texts branch by one of their minwise tokens, which similar texts mostly
-    share.  In each node every text is compared with one of them, so that copies of
-    a text are linked without comparing all pairs.  Nodes whose texts are then
-    in one group are done.  Where at most ``small`` pairs for each text are still
-    in different groups, these are compared exhaustively; other nodes branch
-    again, by one or two further tokens.  Nodes that still are large after
-    ``most_splits`` levels are compared exhaustively as well.  All links are
-    confirmed on the full sets.  A pair of just 80 % is found with a chance of
-    over 99.9 % in nodes that need up to two more branchings."""
+    share; nodes with more than ``small`` texts branch up to ``splits`` times more, by one
+    or two further tokens.  In each node every text is compared with one of
+    them, so that copies are linked without comparing all pairs.  Then the last
+    nodes are compared exhaustively, but for pairs that are in one group by now.
+    All links are confirmed on the full sets.  A pair of just 80 % shares a last
+    node of some tree with a chance of over 99 %, and closer pairs more often."""
     rows = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
     sketched = sketch_texts(rows, length).checkpoint()
     classes = (sketched.filter("n_shingles > 0").groupBy("key")
@@ -134,7 +141,18 @@ def near_texts(docs: DataFrame, percent: int = 80, length: int = 5, trees: int =
         return nodes.join(nodes.groupBy("node").agg(F.count(F.lit(1)).alias("texts"), F.min("key").alias("one")).filter("texts > 1"), "node").checkpoint()
 
     roots = F.array(*[F.xxhash64(F.lit(t), _token(F.lit(t))) for t in range(trees)])
-    members = grown(classes.select("key", F.explode(roots).alias("node")))
+    second = F.when(F.pmod(F.xxhash64("node", F.lit(1)), F.lit(4)) == 0, F.pmod(F.xxhash64("node", F.lit(2)), F.lit(TOKENS)))
+    places = F.array_distinct(F.array_compact(F.array(F.pmod(F.xxhash64("node", F.lit(3)), F.lit(TOKENS)), second)))
+    levels = [grown(classes.select("key", F.explode(roots).alias("node")))]
+    for _ in range(splits):
+        branching = levels[-1].filter(F.col("texts") > small).select("node", "key", F.explode(places).alias("place")).join(classes.select("key", "tokens"), "key")
+        levels.append(grown(branching.select("key", F.xxhash64("node", "place", _token(F.col("place").cast("int"))).alias("node"))))
+    stars = levels[0].select("one", "key")
+    last = levels[-1].select("node", "key")
+    for level in levels[1:]:
+        stars = stars.union(level.select("one", "key"))
+    for level in levels[:-1]:
+        last = last.union(level.filter(F.col("texts") <= small).select("node", "key"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         polynomial = Polynomial()
@@ -145,38 +163,22 @@ def near_texts(docs: DataFrame, percent: int = 80, length: int = 5, trees: int =
                 each += [found[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(each, pa.binary())], ["key", "shingles"])
 
-    stars = alike(members.filter("key <> one").select(F.col("one").alias("a"), F.col("key").alias("b")).distinct(), classes, similarity).checkpoint()
-    wanted = classes.drop("tokens", "first_id").join(members.select("key").distinct(), "key", "left_semi")
+    wanted = classes.drop("tokens", "first_id").join(levels[0].select("key").distinct(), "key", "left_semi")
     sets = (rows.join(wanted, [rows.text_hash == wanted.text_hash, rows.doc_id.eqNullSafe(wanted.doc_id)]).select("key", "text")
             .dropDuplicates(["key"]).mapInArrow(read, "key binary, shingles binary").checkpoint())
-    links, pairs = None, stars
-    for depth in range(most_splits + 1):
-        found = confirm(pairs, sets, percent).checkpoint()
-        links = found if links is None else links.union(found).checkpoint()
-        groups_ = connected_components(links, "a", "b").toDF("key", "group").checkpoint()
-        known = members.join(groups_, "key", "left").withColumn("group", F.coalesce("group", "key"))
-        parts = known.groupBy("node", "group").agg(F.count(F.lit(1)).alias("size"))
-        mixed = (parts.groupBy("node").agg(F.sum("size").alias("texts"), F.sum(F.col("size") * F.col("size")).alias("squares"), F.max(F.struct("size", "group")).alias("main"))
-                 .select("node", F.col("main.group").alias("main"), ((F.col("texts") * F.col("texts") - F.col("squares")) / 2).alias("open"), "texts")
-                 .filter("open > 0").withColumn("small", (F.col("open") <= small * F.col("texts")) | F.lit(depth == most_splits)))
-        active = known.select("node", "key", "group").join(mixed, "node").checkpoint()
-        few = active.filter("small").select("node", "key", "group", "main")
-        apart = (few.filter("group <> main").select("node", F.col("key").alias("x"), F.col("group").alias("gx"))
-                 .join(few.select("node", F.col("key").alias("y"), F.col("group").alias("gy")), "node").filter("gx <> gy")
-                 .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")))
-        many = active.filter("not small")
-        second = F.when(F.pmod(F.xxhash64("node", F.lit(1)), F.lit(4)) == 0, F.pmod(F.xxhash64("node", F.lit(2)), F.lit(TOKENS)))
-        places = F.array_distinct(F.array_compact(F.array(F.pmod(F.xxhash64("node", F.lit(3)), F.lit(TOKENS)), second)))
-        members = grown(many.select("node", "key", F.explode(places).alias("place")).join(classes.select("key", "tokens"), "key")
-                        .select("key", F.xxhash64("node", "place", _token(F.col("place").cast("int"))).alias("node")))
-        stars = members.filter("key <> one").select(F.col("one").alias("a"), F.col("key").alias("b"))
-        pairs = alike(apart.union(stars).distinct(), classes, similarity).join(links, ["a", "b"], "left_anti").checkpoint()
-        if pairs.isEmpty() and members.isEmpty():
-            break
-    else:
-        links = links.union(confirm(pairs, sets, percent)).checkpoint()
-        groups_ = connected_components(links, "a", "b").toDF("key", "group")
-    named = classes.select("key", "first_id").join(groups_, "key", "left").withColumn("group", F.coalesce("group", "key"))
+    links = confirm(alike(stars.filter("key <> one").toDF("a", "b").distinct(), classes, similarity), sets, percent).checkpoint()
+    grouped = connected_components(links, "a", "b").toDF("key", "group").checkpoint()
+    known = last.join(grouped, "key", "left").withColumn("group", F.coalesce("group", "key"))
+    mixed = (known.groupBy("node", "group").agg(F.count(F.lit(1)).alias("size"))
+             .groupBy("node").agg(F.count(F.lit(1)).alias("groups"), F.max(F.struct("size", "group")).alias("main"))
+             .filter("groups > 1").select("node", F.col("main.group").alias("main")))
+    open_ = known.join(mixed, "node").checkpoint()
+    apart = (open_.filter("group <> main").select("node", F.col("key").alias("x"), F.col("group").alias("gx"))
+             .join(open_.select("node", F.col("key").alias("y"), F.col("group").alias("gy")), "node").filter("gx <> gy")
+             .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
+    links = links.union(confirm(alike(apart, classes, similarity), sets, percent)).checkpoint()
+    grouped = connected_components(links, "a", "b").toDF("key", "group")
+    named = classes.select("key", "first_id").join(grouped, "key", "left").withColumn("group", F.coalesce("group", "key"))
     lowest = named.groupBy("group").agg(F.min("first_id").alias("component_id"))
     owner = named.join(lowest, "group").select("key", "component_id").checkpoint()
     return (sketched.drop("tokens").join(owner, "key", "left").drop("key")
