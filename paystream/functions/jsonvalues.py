@@ -43,12 +43,26 @@ def as_string(v: Column) -> Column:
     return F.try_variant_get(v, "$", "string")
 
 
+#: Decimal text with an optional sign, exponent and surrounding spaces.
+PLAIN_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def as_double(v: Column) -> Column:
     """Number, numeric string (surrounding spaces allowed) or boolean as a
     double; null for anything else."""
     return F.try_variant_get(v, "$", "double")
 
 
+def as_finite(v: Column) -> Column:
+    """Number or plain decimal text as a double; null for text such as ``NaN``, ``Infinity`` or ``12d``."""
+    return finite(F.when((kind(v) != "STRING") | as_string(v).rlike(PLAIN_NUMBER), as_double(v)))
+
+
+def finite(number: Column) -> Column:
+    """A double, or null when it is infinite or not a number."""
+    return F.when(F.abs(number) < float("inf"), number)
+
+
 def lenient_amount(v: Column) -> Column:
     """Amount as the alert detector reads it: JSON number, numeric string,
     true as 1 and false as 0; anything else or absent is 0.0."""
@@ -77,29 +91,13 @@ def strict_string(v: Column, path: str) -> Column:
     return F.when(kind(f) == "STRING", as_string(f))
 
 
-def _last_key_position(body: Column, name: str) -> Column:
-    """Position of the last occurrence of the key ``"name"`` in the text, 0 when absent."""
-    needle = f'"{name}"'
-    pos = F.locate(needle[::-1], F.reverse(body))
-    return F.when(pos > 0, F.length(body) - pos - F.lit(len(needle)) + 2).otherwise(F.lit(0))
-
-
 def last_alias(body: Column, v: Column, aliases: list[str]) -> Column:
-    """The VARIANT of whichever alias appears last in the body text."""
+    """The VARIANT of whichever alias comes last among the top-level keys of the body."""
     if len(aliases) == 1:
         return field(v, f"$.{aliases[0]}")
-    best = None
-    best_pos = None
-    for a in aliases:
-        f = field(v, f"$.{a}")
-        pos = F.when(f.isNotNull(), _last_key_position(body, a)).otherwise(F.lit(-1))
-        if best is None:
-            best, best_pos = f, pos
-        else:
-            take = pos > best_pos
-            best = F.when(take, f).otherwise(best)
-            best_pos = F.greatest(pos, best_pos)
-    return best
+    keys = F.reverse(F.json_object_keys(body))
+    last = F.get(F.filter(keys, lambda k: k.isin(*aliases)), F.lit(0))
+    return F.coalesce(*[F.when(last == a, field(v, f"$.{a}")) for a in aliases])
 
 
 def fenced(df: DataFrame, keep: list[str], fields: dict[str, Column]) -> DataFrame:

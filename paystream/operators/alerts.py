@@ -53,7 +53,7 @@ def threshold_alerts(records: DataFrame, threshold: float = DEFAULT_THRESHOLD) -
 def dead_letters(records: DataFrame) -> DataFrame:
     """Records the detector cannot read, with the reason instead of a silent drop."""
     reason = (F.when(F.col("value").isNull(), F.lit("null_value"))
-              .when(F.trim(F.col("value")) == "", F.lit("empty_value"))
+              .when(~F.col("value").rlike(r"\S"), F.lit("empty_value"))
               .when(J.parse("value").isNull(), F.lit("malformed_json")))
     return (records.withColumn("reason", reason)
             .filter(F.col("reason").isNotNull())
@@ -105,7 +105,7 @@ def enrich_alerts(alert_records: DataFrame, cutoff: float = DEFAULT_THRESHOLD,
     nested = J.field(F.col("v"), "$.payload.amount")
     flat = J.field(F.col("v"), "$.amount")
     amt_v = F.when(nested.isNotNull() & (J.kind(nested) != "VOID"), nested).otherwise(flat)
-    amount = (F.when(J.kind(amt_v) == "STRING", F.coalesce(J.as_double(amt_v), F.lit(0.0)))
+    amount = (F.when(J.kind(amt_v) == "STRING", F.coalesce(J.as_finite(amt_v), F.lit(0.0)))
               .otherwise(J.as_double(amt_v)))
     df = df.withColumn("amount", F.when(F.col("is_obj"), amount))
     risk = risk_level(F.col("amount"), cutoff)

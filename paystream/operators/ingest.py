@@ -53,8 +53,7 @@ def bind_requests(requests: DataFrame) -> DataFrame:
     df = df.withColumns({f"_{n}": c for n, c in bound.items()})
     kinds = {n: J.kind(F.col(f"_{n}")) for n in bound}
     amount_kind = kinds["amount"]
-    amount = (F.when(amount_kind.isin(*J.NUMBER_KINDS), J.as_double(F.col("_amount")))
-              .when(amount_kind == "STRING", J.as_double(F.col("_amount"))))
+    amount = F.when(amount_kind.isin("STRING", *J.NUMBER_KINDS), J.as_finite(F.col("_amount")))
     bad_amount = F.coalesce(
         (amount_kind.isin("OBJECT", "ARRAY", "BOOLEAN") | ((amount_kind == "STRING") & amount.isNull())), F.lit(False))
     bad_id = F.coalesce(~kinds["id"].isin("STRING", "VOID"), F.lit(False))
@@ -150,9 +149,8 @@ def conform_payments(ledger: DataFrame, limits: dict[str, int] | None = None,
     value did not fit."""
     limits = limits or PAYMENTS_V2_LIMITS
     fits = {c: F.col(c).isNull() | (F.char_length(c) <= n) for c, n in limits.items()}
-    # Double -> decimal goes through the double's shortest decimal text, then
-    # rounds HALF_UP (away from zero) to the target scale.
-    amount = F.round(F.col("amount").try_cast("decimal(38,12)"), 6).try_cast(amount_type)
+    # from the double's shortest decimal text, rounded half away from zero
+    amount = F.col("amount").try_cast(amount_type)
     amount_fits = F.col("amount").isNull() | amount.isNotNull()
     checks = {**fits, "amount": amount_fits}
     errors = F.array_sort(F.array_compact(F.array(*[F.when(~ok, F.lit(c)) for c, ok in sorted(checks.items())])))

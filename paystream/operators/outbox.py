@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from paystream.functions import jsonvalues as J
 from paystream.functions.ordering import sequence_number
 from paystream.functions.text import squash_whitespace
+from paystream.operators.alerts import HIGH_AMOUNT_MESSAGE
 from paystream.sources.topics import rank_top
 
 OUTBOX_COLUMNS = ["aggregate_type", "aggregate_id", "type", "payload", "sent", "created_at", "event_type"]
@@ -131,15 +132,12 @@ def missing_rows(source: DataFrame, target: DataFrame, cols: list[str], target_c
     return s.subtract(t)
 
 
-HIGH_AMOUNT_MESSAGE = "High amount transaction detected: "
-
-
 def cdc_high_amount(cdc: DataFrame, limit: float = 1000.0) -> DataFrame:
     """The high-amount rule over payment payloads embedded in outbox changes.
 
     The embedded text must be a JSON object with no fields other than ``id``
-    and ``amount``; ``id`` binds as text, ``amount`` must be a number.  A
-    missing id binds as null and a missing amount as 0."""
+    and ``amount``; ``id`` binds as text, ``amount`` must be a number.  Without an
+    id the rule doesn't fire; a missing amount binds as 0."""
     v = J.parse(F.col("payload.after.payload"))
     df = cdc.select("offset", v.alias("v"))
     keys = F.json_object_keys(F.to_json(F.col("v")))
@@ -149,11 +147,11 @@ def cdc_high_amount(cdc: DataFrame, limit: float = 1000.0) -> DataFrame:
     number = J.NUMBER_KINDS
     ok = ((J.kind(F.col("v")) == "OBJECT")
           & (F.size(F.array_except(keys, F.array(F.lit("id"), F.lit("amount")))) == 0)
-          & (id_kind.isNull() | id_kind.isin("STRING", "VOID", *number))
+          & id_kind.isin("STRING", *number)
           & (amt_kind.isNull() | amt_kind.isin("VOID", *number)))
     amount = F.coalesce(F.when(amt_kind.isin(*number), J.as_double(amt_v)), F.lit(0.0))
     bound = df.filter(ok).select("offset", J.as_string(id_v).alias("key"), amount.alias("amount"))
     return (bound.filter(F.col("amount") > F.lit(limit))
             .select(F.col("offset").alias("source_offset"), "key",
-                    F.concat(F.lit(HIGH_AMOUNT_MESSAGE), F.coalesce(F.col("key"), F.lit("null"))).alias("value"),
+                    F.concat(F.lit(HIGH_AMOUNT_MESSAGE), "key").alias("value"),
                     "amount"))

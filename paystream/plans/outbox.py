@@ -128,6 +128,7 @@ def relay_outbox_job(spark: SparkSession, root: str) -> DataFrame:
     ob = _outbox(spark, root)
     w = new_work_dir(spark, "outbox-relay-run")
     write_records(O.relay_outbox(ob), f"{w}/topics")
-    published = spark.read.parquet(f"{w}/topics")
+    schema = "outbox_id bigint, publish_seq bigint, key string, value string, topic string"
+    published = spark.read.schema(schema).parquet(f"{w}/topics")
     O.mark_sent(ob, published.select("outbox_id")).write.parquet(f"{w}/outbox")
     return published.select("outbox_id", "publish_seq", "topic", "key", "value")

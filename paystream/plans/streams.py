@@ -33,7 +33,8 @@ def threshold_alert_stream(spark: SparkSession, root: str, threshold: float = 10
     table = Sink(f"{w}/alerts_table")
     S.start_threshold_alerts(_stream(spark, root, "topic_records"), Sink(f"{w}/alerts_topic"), table,
                              f"{w}/checkpoint", threshold).awaitTermination()
-    return table.read(spark, S.ALERT_ROW_SCHEMA).select("topic", "partition", "offset", "key", "type", "amount")
+    return (latest_by_batch(table.read(spark, S.ALERT_ROW_SCHEMA), S.COORDS)
+            .select("topic", "partition", "offset", "key", "type", "amount"))
 
 
 def alert_dedupe_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -102,7 +103,7 @@ def chat_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
                         Sink(f"{w}/events"), f"{w}/checkpoint").awaitTermination()
     schema = T.StructType.fromDDL("inbound_id long, conversation_id long, is_new_conversation boolean, "
                                   "content string, sender string, sent_at timestamp_ntz")
-    return messages.read(spark, schema).drop("batch_id")
+    return latest_by_batch(messages.read(spark, schema), ["inbound_id"]).select(*schema.names)
 
 
 def tag_container_logs_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -174,4 +175,5 @@ def persist_alerts_job(spark: SparkSession, root: str) -> DataFrame:
     table = Sink(f"{w}/alerts")
     S.start_alert_persistence(_stream(spark, root, "topic_records"), table, Sink(f"{w}/skipped"),
                               f"{w}/checkpoint").awaitTermination()
-    return table.read(spark, T.StructType.fromDDL(S.ALERT_TABLE_SCHEMA)).drop("batch_id")
+    schema = T.StructType.fromDDL(S.ALERT_TABLE_SCHEMA)
+    return latest_by_batch(table.read(spark, schema), ["kafka_topic", "kafka_partition", "kafka_offset"]).select(*schema.names)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -52,8 +50,8 @@ def prepare(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``; only when that is unset (local runs and
-    tests) a fresh local folder is created and registered.
+    Read from ``spark.checkpoint.dir``; when that is unset, a folder in the
+    session's warehouse is used and registered.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
@@ -62,7 +60,7 @@ def shared_dir(spark: SparkSession) -> str:
         except Exception:  # sessions without direct access to the context
             base = None
     if not base:
-        base = tempfile.mkdtemp(prefix="paystream-")
+        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/paystream-work"
         try:
             spark.sparkContext.setCheckpointDir(base)
         except Exception:  # sessions without direct access to the context
@@ -71,9 +69,5 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, uniquely named folder under the shared folder for one run."""
-    base = shared_dir(spark)
-    path = base.rstrip("/") + f"/paystream/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """The name of a fresh folder under the shared folder for one run; the first write creates it."""
+    return shared_dir(spark).rstrip("/") + f"/paystream/{name}-{uuid.uuid4().hex[:12]}"

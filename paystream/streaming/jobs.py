@@ -38,14 +38,13 @@ def _trigger(trigger: dict | None) -> dict:
 # --- threshold alerts ------------------------------------------------------
 
 def start_threshold_alerts(records: DataFrame, alert_topic: Sink, alerts_table: Sink, checkpoint: str,
-                           threshold: float = A.DEFAULT_THRESHOLD, lateness: str = "12 hours",
-                           trigger: dict | None = None):
+                           threshold: float = A.DEFAULT_THRESHOLD, trigger: dict | None = None):
     """Merge the transaction topics, flag amounts reaching the threshold and
     write alert records (to the alert topic) and alert rows (to the alerts
-    table).  Captured copies are dropped with state bounded by the watermark."""
-    txns = (records.filter(F.col("topic").isin(*A.TRANSACTION_TOPICS))
-            .withWatermark("ts", lateness).dropDuplicatesWithinWatermark(COORDS))
-    alerts = A.threshold_alerts(txns, threshold)
+    table).  The job keeps no state, so records may be late by any time;
+    captured copies carry the same record coordinates, by which readers of the
+    sinks take each row once (``runner.latest_by_batch``)."""
+    alerts = A.threshold_alerts(records.filter(F.col("topic").isin(*A.TRANSACTION_TOPICS)), threshold)
 
     def to_topic(b: DataFrame) -> DataFrame:
         return b.select(F.lit(A.ALERT_TOPIC).alias("topic"), "key", "value",
@@ -60,12 +59,11 @@ def start_threshold_alerts(records: DataFrame, alert_topic: Sink, alerts_table:
 
 
 def start_alert_persistence(records: DataFrame, alerts_table: Sink, skipped: Sink, checkpoint: str,
-                            lateness: str = "12 hours", trigger: dict | None = None):
+                            trigger: dict | None = None):
     """Consume alert records and append each readable one to the alerts
     table; unreadable ones (null, empty, plain text) are written with their
-    reason to ``skipped`` and never stop the job."""
-    alerts = (records.filter(F.col("topic") == A.ALERT_TOPIC)
-              .withWatermark("ts", lateness).dropDuplicatesWithinWatermark(COORDS))
+    reason to ``skipped`` and never stop the job.  Readers take each record once by its coordinates."""
+    alerts = records.filter(F.col("topic") == A.ALERT_TOPIC)
     return (alerts.writeStream.foreachBatch(multi_sink_writer([(A.to_alert_rows, alerts_table),
                                                                (A.dead_letters, skipped)]))
             .option("checkpointLocation", checkpoint).trigger(**_trigger(trigger)).start())
@@ -272,8 +270,9 @@ def start_challenge_redeem(challenges: DataFrame, attempts: DataFrame, decisions
                         F.lit("attempt").alias("kind"), "attempt_id",
                         F.lit(None).cast("int").alias("answer"),
                         parse_int32(F.col("answer_raw")).alias("answer_value"), F.col("ts").alias("event_ts"))
-    events = (c.unionByName(a).withColumn("_bucket", _bucket_of(attempts, F.col("_key"), buckets))
-              .withWatermark("event_ts", delay))
+    # each input has its own watermark, and the slower one counts: neither may outrun the other
+    events = (c.withWatermark("event_ts", delay).unionByName(a.withWatermark("event_ts", delay))
+              .withColumn("_bucket", _bucket_of(attempts, F.col("_key"), buckets)))
     decided = events.groupBy("_bucket").applyInPandasWithState(
         _redeem_fn(ttl_seconds * 1_000_000), REDEEM_OUT, BUCKET_STATE, "Update", GroupStateTimeout.EventTimeTimeout)
     return (decided.writeStream.outputMode("update")
@@ -410,13 +409,12 @@ def start_outbox_relay(outbox: DataFrame, records: Sink, sent_marks: Sink, check
 # --- chat ------------------------------------------------------------------------
 
 def start_chat_ingest(frames: DataFrame, rooms: DataFrame, messages: Sink, conversations: Sink, events: Sink,
-                      checkpoint: str, horizon: str = "1 hour", trigger: dict | None = None):
+                      checkpoint: str, trigger: dict | None = None):
     """Resolve inbound frames against the existing rooms (a stream-static
-    join), then store messages, new conversations and chat events."""
+    join), then store messages, new conversations and chat events.  A frame that
+    arrives again gives the same rows again; readers take each frame once by its ``inbound_id``."""
     id_base = rooms.select(F.coalesce(F.max("id"), F.lit(0)) + 1).first()[0]
-    once = (frames.withColumn("_et", F.col("received_at").cast("timestamp")).withWatermark("_et", horizon)
-            .dropDuplicatesWithinWatermark(["inbound_id"]).drop("_et"))
-    resolved = C.resolve_conversations(once, rooms, F.lit(id_base), route_null_keys=False)
+    resolved = C.resolve_conversations(frames, rooms, F.lit(id_base), route_null_keys=False)
     def stored(b: DataFrame) -> DataFrame:
         return b.drop("type")
 

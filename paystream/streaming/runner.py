@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,8 +76,9 @@ class KeyedLog:
         changes.write.mode("overwrite").parquet(f"{self.path}/changes/batch_id={batch_id}")
 
     def _bases(self, spark: SparkSession) -> list[int]:
-        names = list_names(spark, f"{self.path}/base")
-        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("upto="))
+        """Bases whose write was completed; a stop leaves one without its success marker."""
+        names = [n for n in list_names(spark, f"{self.path}/base") if n.startswith("upto=")]
+        return sorted(int(n.split("=", 1)[1]) for n in names if "_SUCCESS" in list_names(spark, f"{self.path}/base/{n}"))
 
     def current(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         bases = self._bases(spark)
@@ -105,11 +105,7 @@ class KeyedLog:
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the entries of a folder (empty when it does not exist), on
-    the local file system or any file system Hadoop can reach."""
-    if "://" not in folder or folder.startswith("file:"):
-        local = folder.replace("file://", "", 1).replace("file:", "", 1)
-        return os.listdir(local) if os.path.isdir(local) else []
+    """Names of the entries of a folder, on any file system that Hadoop can reach; none when it doesn't exist."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -102,13 +102,15 @@ def test_cdc_high_amount_rule(spark, folder):
         if not isinstance(v, dict) or set(v) - {"id", "amount"}:
             continue
         i, a = v.get("id"), v.get("amount", 0)
-        if i is not None and (isinstance(i, bool) or not isinstance(i, (str, int, float))):
+        if i is None:
+            continue
+        if isinstance(i, bool) or not isinstance(i, (str, int, float)):
             continue
         if a is not None and (isinstance(a, bool) or not isinstance(a, (int, float))):
             continue
         if (a or 0) > 1000:
-            key = None if i is None else str(i)
-            exp.add((r.offset, key, "High amount transaction detected: " + (key if key is not None else "null")))
+            key = str(i)
+            exp.add((r.offset, key, "High amount transaction detected: " + key))
     got = set(rows(outbox.cdc_high_amount_rule(spark, folder), "source_offset", "key", "value"))
     assert got == exp
 

@@ -92,7 +92,7 @@ def test_chat_stream_equals_batch(spark, sf001):
     work = _run_twice(spark, sf001, {"chat_inbound": "inbound_id"}, start)
     schema = T.StructType.fromDDL("inbound_id long, conversation_id long, is_new_conversation boolean, "
                                   "content string, sender string, sent_at timestamp_ntz")
-    got = Sink(f"{work}/m").read(spark, schema)
+    got = latest_by_batch(Sink(f"{work}/m").read(spark, schema), ["inbound_id"])
     cols = ["inbound_id", "conversation_id", "is_new_conversation", "content", "sender", "sent_at"]
     assert rows(got, *cols) == rows(people.resolve_chat_conversations(spark, sf001), *cols)
 
