@@ -145,7 +145,10 @@ def near_texts(docs: DataFrame, percent: int = 80, length: int = 5, trees: int =
     places = F.array_distinct(F.array_compact(F.array(F.pmod(F.xxhash64("node", F.lit(3)), F.lit(TOKENS)), second)))
     levels = [grown(classes.select("key", F.explode(roots).alias("node")))]
     for _ in range(splits):
-        branching = levels[-1].filter(F.col("texts") > small).select("node", "key", F.explode(places).alias("place")).join(classes.select("key", "tokens"), "key")
+        large = levels[-1].filter(F.col("texts") > small)
+        if large.isEmpty():
+            break
+        branching = large.select("node", "key", F.explode(places).alias("place")).join(classes.select("key", "tokens"), "key")
         levels.append(grown(branching.select("key", F.xxhash64("node", "place", _token(F.col("place").cast("int"))).alias("node"))))
     stars = levels[0].select("one", "key")
     last = levels[-1].select("node", "key")

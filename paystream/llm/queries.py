@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystream.llm import fingerprints, language, mixing, near_texts, repeats, retrieval_packing, shards, token_matrix, toxicity, vectors
+from paystream.session import shared_dir
 
 SHARDS = 40
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -15,6 +16,7 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table of the folder.  Batches for Python are bounded by bytes, as texts may be very long."""
+    shared_dir(spark)  # registers a checkpoint folder if the session has none
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
