@@ -11,14 +11,13 @@ def _fold(given: DataFrame) -> DataFrame:
     state = None
     while True:
         # larger neighbours of a vertex move to the smallest neighbour of either kind ...
-        links = links.checkpoint()
         both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.min("v").alias("least")).filter("least < u")
         links = (links.toDF("larger", "u").join(least, "u", "left")
-                 .select(F.col("larger").alias("u"), F.coalesce("least", "u").alias("v")).distinct().checkpoint())
+                 .select(F.col("larger").alias("u"), F.coalesce("least", "u").alias("v")).distinct())
         # ... and then a vertex, with its smaller neighbours, to the smallest of them
         least = links.groupBy("u").agg(F.min("v").alias("least"))
-        links = links.join(least, "u").select("v", "least").union(least).toDF("u", "v").filter("u > v").distinct()
+        links = links.join(least, "u").select("v", "least").union(least).toDF("u", "v").filter("u > v").distinct().checkpoint()
         now = tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
         if now == state:
             break
