@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystream.functions.components import connected_components
@@ -15,7 +15,8 @@ from paystream.llm.textbatches import Polynomial, distinct, groups, mix, text_by
 #: Minwise tokens kept for each text.
 TOKENS = 64
 #: Pairs whose minwise tokens agree in a smaller share than the wanted similarity less this are not compared in full.
-MARGIN = 0.25
+#: It is three standard deviations of that share.
+MARGIN = 0.15
 _SEEDS = np.random.default_rng(4).integers(1, 1 << 32, (2, TOKENS), np.uint32) | np.uint32(1)
 
 
@@ -39,7 +40,9 @@ def shingle_sets(column: pa.Array, length: int, polynomial: Polynomial) -> Itera
 
 
 def sketch_texts(docs: DataFrame, length: int) -> DataFrame:
-    """For each row of ``doc_id``, ``text_hash``, ``text``: the size of its set, a key that equal sets share, and minwise tokens."""
+    """For each row of ``doc_id``, ``text_hash``, ``text``: the size of its set, a key that equal sets share, and minwise tokens.
+
+    ``sketch`` holds the last byte of each token, eight to a number."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         polynomial = Polynomial()
@@ -59,14 +62,15 @@ def sketch_texts(docs: DataFrame, length: int) -> DataFrame:
                 short = (mix(found) >> np.uint64(32)).astype(np.uint32)
                 for i, (flip, factor) in enumerate(_SEEDS.T):
                     tokens[first + some, i] = np.minimum.reduceat((short ^ flip) * factor, starts)
+            sketch = pa.array(list(tokens.astype(np.uint8).view(np.int64)), pa.list_(pa.int64()))
             key, token = ([row.tobytes() for row in x] for x in (keys, tokens))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), pa.array(sizes), pa.array(key, pa.binary()), pa.array(token, pa.binary())],
-                                             ["doc_id", "text_hash", "n_shingles", "key", "tokens"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), pa.array(sizes), pa.array(key, pa.binary()), pa.array(token, pa.binary()), sketch],
+                                             ["doc_id", "text_hash", "n_shingles", "key", "tokens", "sketch"])
 
-    return docs.mapInArrow(sketch, "doc_id bigint, text_hash bigint, n_shingles bigint, key binary, tokens binary")
+    return docs.mapInArrow(sketch, "doc_id bigint, text_hash bigint, n_shingles bigint, key binary, tokens binary, sketch array<bigint>")
 
 
-def _token(place) -> F.Column:
+def _token(place: Column) -> Column:
     return F.substring("tokens", place * 4 + 1, F.lit(4))
 
 
@@ -84,14 +88,10 @@ def with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
     return seconds.join(firsts, "a").select("a", "b", "one", "two")
 
 
-def alike(pairs: DataFrame, tokens: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose minwise tokens don't rule out the wanted similarity."""
-    def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            one, two = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(-1, TOKENS) for c in ("one", "two"))
-            yield batch.select(["a", "b"]).filter(pa.array((one == two).mean(1) >= similarity - MARGIN))
-
-    return with_both(pairs, tokens, "tokens").mapInArrow(agree, "a binary, b binary")
+def may_be_alike(one: Column, two: Column, similarity: float) -> Column:
+    """Whether two sketches don't rule out the wanted similarity.  Where tokens differ, so do four of their eight bits on average."""
+    differing = sum((F.bit_count(one[i].bitwiseXOR(two[i])) for i in range(TOKENS // 8)), F.lit(0))
+    return differing <= int(4 * TOKENS * (1 - similarity + MARGIN))
 
 
 def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -131,8 +131,8 @@ def near_texts(docs: DataFrame, percent: int = 80, length: int = 5, trees: int =
     rows = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
     sketched = sketch_texts(rows, length).checkpoint()
     classes = (sketched.filter("n_shingles > 0").groupBy("key")
-               .agg(F.min(F.struct("doc_id", "text_hash")).alias("at"), F.min("doc_id").alias("first_id"), F.min("tokens").alias("tokens"))
-               .select("key", "at.*", "first_id", "tokens").checkpoint())
+               .agg(F.min(F.struct("doc_id", "text_hash")).alias("at"), F.min("doc_id").alias("first_id"), F.min("tokens").alias("tokens"), F.min("sketch").alias("sketch"))
+               .select("key", "at.*", "first_id", "tokens", "sketch").checkpoint())
     similarity = percent / 100
 
     def grown(nodes: DataFrame) -> DataFrame:
@@ -166,25 +166,27 @@ def near_texts(docs: DataFrame, percent: int = 80, length: int = 5, trees: int =
                 each += [found[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(each, pa.binary())], ["key", "shingles"])
 
-    wanted = classes.drop("tokens", "first_id").join(levels[0].select("key").distinct(), "key", "left_semi")
+    wanted = classes.select("key", "doc_id", "text_hash").join(levels[0].select("key").distinct(), "key", "left_semi")
     sets = (rows.join(wanted, [rows.text_hash == wanted.text_hash, rows.doc_id.eqNullSafe(wanted.doc_id)]).select("key", "text")
             .dropDuplicates(["key"]).mapInArrow(read, "key binary, shingles binary").checkpoint())
-    links = confirm(alike(stars.filter("key <> one").toDF("a", "b").distinct(), classes, similarity), sets, percent).checkpoint()
+    stars = with_both(stars.filter("key <> one").toDF("a", "b").distinct(), classes, "sketch")
+    links = confirm(stars.filter(may_be_alike(F.col("one"), F.col("two"), similarity)).select("a", "b"), sets, percent).checkpoint()
     grouped = connected_components(links, "a", "b").toDF("key", "group").checkpoint()
     known = last.join(grouped, "key", "left").withColumn("group", F.coalesce("group", "key"))
     mixed = (known.groupBy("node", "group").agg(F.count(F.lit(1)).alias("size"))
              .groupBy("node").agg(F.count(F.lit(1)).alias("groups"), F.max(F.struct("size", "group")).alias("main"))
              .filter("groups > 1").select("node", F.col("main.group").alias("main")))
-    open_ = known.join(mixed, "node").checkpoint()
-    apart = (open_.filter("group <> main").select("node", F.col("key").alias("x"), F.col("group").alias("gx"))
-             .join(open_.select("node", F.col("key").alias("y"), F.col("group").alias("gy")), "node").filter("gx <> gy")
+    open_ = known.join(mixed, "node").join(classes.select("key", "sketch"), "key").checkpoint()
+    apart = (open_.filter("group <> main").select("node", F.col("key").alias("x"), F.col("group").alias("gx"), F.col("sketch").alias("sx"))
+             .join(open_.select("node", F.col("key").alias("y"), F.col("group").alias("gy"), F.col("sketch").alias("sy")), "node")
+             .filter((F.col("gx") != F.col("gy")) & may_be_alike(F.col("sx"), F.col("sy"), similarity))
              .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
-    links = links.union(confirm(alike(apart, classes, similarity), sets, percent)).checkpoint()
+    links = links.union(confirm(apart, sets, percent)).checkpoint()
     grouped = connected_components(links, "a", "b").toDF("key", "group")
     named = classes.select("key", "first_id").join(grouped, "key", "left").withColumn("group", F.coalesce("group", "key"))
     lowest = named.groupBy("group").agg(F.min("first_id").alias("component_id"))
     owner = named.join(lowest, "group").select("key", "component_id").checkpoint()
-    return (sketched.drop("tokens").join(owner, "key", "left").drop("key")
+    return (sketched.drop("tokens", "sketch").join(owner, "key", "left").drop("key")
             .withColumn("component_id", F.coalesce("component_id", "doc_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
