@@ -43,10 +43,13 @@ def find_runs(data: np.ndarray, bounds: np.ndarray, length: int, polynomial: Pol
     ends = np.minimum(np.append(starts[1:], len(marks)), bounds[rows + 1] - length + 1)
     inside = ends > starts
     starts, ends, rows = starts[inside], ends[inside], rows[inside]
-    # a mark's place is where its hash is; two places in one run mean that it may repeat within itself
-    places = np.cumsum(np.append(0, hashes == marks[np.minimum(np.arange(len(hashes)), len(marks) - 1)]))
-    again = (ends - starts > length - half + 1) | (places[np.minimum(ends + length - half, len(hashes))] - places[starts] > 1)
-    return rows, marks[starts], polynomial.stretches(sums, starts, ends + length - 1), starts - bounds[rows], ends - starts, again
+    # equal strings in one run hold its mark at two places; the last string's hashes go on past the run's end
+    places = np.cumsum(np.append(0, hashes[:len(marks)] == marks))
+    times, own = places[ends] - places[starts], marks[starts]
+    for step in range(length - half):
+        times += hashes[ends + step] == own
+    again = times > 1
+    return rows, own, polynomial.stretches(sums, starts, ends + length - 1), starts - bounds[rows], ends - starts, again
 
 
 def _runs(docs: DataFrame, length: int) -> DataFrame:
