@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 from paystream.llm.tokens import word_tokenizer
 
 K1, B = 1.2, 0.75
-#: Terms of a seed that are looked up: those with the highest weight in it.
-QUERY_TERMS = 16
 
 
 class Shard:
@@ -32,13 +30,13 @@ class Shard:
         norm = K1 * (1 - B + B * lengths[self.holders] / mean_length)
         self.weights = (rarity[self.terms] * times * (K1 + 1) / (times + norm)).astype(np.float32)
         self.postings = np.searchsorted(self.terms, np.arange(len(rarity) + 1))
-        by_document = np.lexsort((-self.weights, self.holders))
+        by_document = np.argsort(self.holders, kind="stable")
         self.by_document, self.starts = by_document, np.searchsorted(self.holders[by_document], np.arange(self.documents + 1))
 
     def neighbours(self, document: int, unused: np.ndarray) -> np.ndarray:
-        """Unused documents that share heavy terms with the given one, best first."""
-        heavy = self.terms[self.by_document[self.starts[document]:self.starts[document + 1]][:QUERY_TERMS]]
-        spans = [slice(self.postings[t], self.postings[t + 1]) for t in heavy]
+        """Unused documents that share terms with the given one, best first."""
+        own = self.terms[self.by_document[self.starts[document]:self.starts[document + 1]]]
+        spans = [slice(self.postings[t], self.postings[t + 1]) for t in own]
         scores = np.bincount(np.concatenate([self.holders[s] for s in spans]), np.concatenate([self.weights[s] for s in spans]), self.documents) * unused
         found = np.flatnonzero(scores)
         return found[np.argsort(-scores[found], kind="stable")]
