@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paystream.llm import fingerprints, language, mixing, near_texts, repeats, retrieval_packing, shards, token_matrix, toxicity, vectors
+from paystream.llm import (
+    fingerprints, language, mixing, near_texts, planned_packing, repeats, retrieval_packing, shards, token_matrix, toxicity, vector_codes,
+    vectors)
 from paystream.session import shared_dir
 
 SHARDS = 40
@@ -96,3 +99,20 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
             .join(spans, "text_hash", "left")
             .select("doc_id", "n_bytes", F.coalesce(F.col("n_bytes") - F.col("n_kept"), F.lit(0)).alias("n_removed"),
                     F.coalesce("n_spans", F.lit(0)).cast("bigint").alias("n_spans"), F.coalesce("sha256", "whole_sha256").alias("kept_sha256")))
+
+
+def compressed_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings as codes of four bytes, what each loses, and the loss summed over each label."""
+    coded, codebooks = vector_codes.vector_codes(read(spark, folder, "embeddings").select("vec_id", "label", "embedding"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    code = F.lower(F.array_join(F.transform("codes", lambda c: F.lpad(F.hex(c), 2, "0")), ""))
+    codes = coded.select("row.vec_id", "row.label", code.alias("code"), "error").checkpoint()
+    losses = codes.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "same")
+    return (codes.join(losses, F.col("label").eqNullSafe(F.col("same")))
+            .select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
+
+
+def fewest_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in few sequences of at most 4096 ids; a checksum stands for each piece's ids."""
+    packed = planned_packing.pack_planned(read(spark, folder, "documents"), word_tokenizer())
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

@@ -11,8 +11,8 @@ import pyarrow.compute as pc
 
 from paystream.llm.textbatches import text_bytes
 
-#: Words whose ids a Python worker keeps.
-CACHED_WORDS = 700_000
+#: Words whose ids a Python worker keeps: those that a batch holds more than once, as most others never come again.
+CACHED_WORDS = 100_000
 
 
 def part_punctuation(column: pa.Array) -> pa.Array:
@@ -38,7 +38,7 @@ class WordTokenizer:
     """Encodes texts with a tokenizer that lower-cases and never joins what white space parts.
 
     The ids of a text are then those of its words one after another, so each
-    distinct word of a batch is encoded once, and the first CACHED_WORDS are kept."""
+    distinct word of a batch is encoded once, and up to CACHED_WORDS are kept."""
 
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -56,7 +56,8 @@ class WordTokenizer:
         new = [i for i, ids in enumerate(each) if ids is None]
         for i, found in zip(new, self.tokenizer.encode_batch_fast([distinct[i] for i in new], add_special_tokens=False), strict=True):
             each[i] = np.array(found.ids, self.dtype).tobytes()
-        for i in new[:max(0, CACHED_WORDS - len(self.known))]:
+        often = np.bincount(coded.indices.to_numpy(), minlength=len(distinct)) > 1
+        for i in [i for i in new if often[i]][:max(0, CACHED_WORDS - len(self.known))]:
             self.known[distinct[i]] = each[i]
         lengths = np.fromiter(map(len, each), np.int64, len(each)) // self.dtype.itemsize
         table, starts = np.frombuffer(b"".join(each), self.dtype), np.concatenate([[0], np.cumsum(lengths)])
