@@ -17,54 +17,49 @@ _COLS = ["kind", "id", "email", "first_name", "last_name", "role", "hashed_passw
 
 
 class _ChangeLog:
-    """Sequential state of one group of users: live users and e-mail owners."""
+    """Sequential state of one group of users: live users and the ids that hold each e-mail."""
 
     def __init__(self):
         self.users: dict = {}
-        self.owner: dict = {}
+        self.holders: dict = {}
         self.rejected: list = []
 
+    def _put(self, uid, **values) -> None:
+        self._drop(uid)
+        self.users[uid] = values
+        self.holders.setdefault(values["email"], set()).add(uid)
+
+    def _drop(self, uid) -> None:
+        old = self.users.pop(uid, None)
+        if old is not None:
+            self.holders[old["email"]].discard(uid)
+
     def apply(self, r) -> None:
+        if getattr(r, "stored", False):  # stored users are taken as they are, shared or missing e-mails included
+            self._put(r.id, email=r.email, first_name=r.first_name, last_name=r.last_name, role=r.role,
+                      hashed_password=r.hashed_password, last_seq=None if pd.isna(r.last_seq) else int(r.last_seq))
+            return
         op = (r.op or "").strip().lower()
         cur = self.users.get(r.id)
+        taken = bool(self.holders.get(r.email, set()) - {r.id})
         reason = None
         if op == "create":
-            if cur is not None:
-                reason = "id_exists"
-            elif r.email is None:
-                reason = "email_missing"
-            elif r.hashed_password is None:
-                reason = "password_missing"
-            elif r.email in self.owner:
-                reason = "email_taken"
-            else:
-                self.users[r.id] = dict(email=r.email, first_name=r.first_name, last_name=r.last_name,
-                                        role=r.role, hashed_password=r.hashed_password, last_seq=r.seq)
-                self.owner[r.email] = r.id
+            reason = ("id_exists" if cur is not None else "email_missing" if r.email is None else
+                      "password_missing" if r.hashed_password is None else "email_taken" if taken else None)
         elif op == "update":
-            if cur is None:
-                reason = "unknown_id"
-            elif r.email is None:
-                reason = "email_missing"
-            elif self.owner.get(r.email, r.id) != r.id:
-                reason = "email_taken"
-            else:
-                self.owner.pop(cur["email"], None)
-                self.owner[r.email] = r.id
-                cur.update(email=r.email, first_name=r.first_name, last_name=r.last_name, role=r.role,
-                           last_seq=r.seq)
-                if r.hashed_password is not None:
-                    cur["hashed_password"] = r.hashed_password
+            reason = ("unknown_id" if cur is None else "email_missing" if r.email is None else "email_taken" if taken else None)
         elif op == "delete":
-            if cur is None:
-                reason = "unknown_id"
-            else:
-                self.owner.pop(cur["email"], None)
-                del self.users[r.id]
+            reason = "unknown_id" if cur is None else None
         else:
             reason = "unknown_op"
         if reason:
             self.rejected.append(dict(kind="rejected", id=r.id, email=r.email, seq=r.seq, reason=reason))
+        elif op == "delete":
+            self._drop(r.id)
+        else:
+            password = cur["hashed_password"] if r.hashed_password is None else r.hashed_password
+            self._put(r.id, email=r.email, first_name=r.first_name, last_name=r.last_name, role=r.role,
+                      hashed_password=password, last_seq=r.seq)
 
     def rows(self) -> list:
         return [dict(kind="user", id=i, **u) for i, u in self.users.items()] + self.rejected
@@ -100,15 +95,29 @@ def _fold_partition(batches):
         yield _frame(log.rows())
 
 
-def apply_changes(changes: DataFrame) -> DataFrame:
-    """Users and rejected changes after applying the log in ``seq`` order.
+def apply_changes(changes: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Users and rejected changes after applying the log in ``seq`` order to
+    the stored users (none by default).
 
-    A change depends on its own id's history and on which live user holds its
+    A change depends on its own id's history and on which live users hold its
     e-mail.  Ids and e-mails are linked into connected components (an id with
     every e-mail it ever used); components are independent, so rows are
     partitioned by component, sorted by seq, and each partition folds its
-    components one after another in a single pass."""
+    components one after another in a single pass.  Of the stored users, only
+    those whose id or e-mail a change names take part; the others pass through.
+    ``stored`` may have the ``last_seq`` that an earlier run left."""
     c = changes.select("seq", "op", "id", "email", "first_name", "last_name", "role", "hashed_password")
+    passed = None
+    if stored is not None:
+        last = F.col("last_seq") if "last_seq" in stored.columns else F.lit(None)
+        named = (stored.select(*USER_COLUMNS, last.cast("long").alias("last_seq"))
+                 .join(c.select("id", F.lit(True).alias("_by_id")).distinct(), "id", "left")
+                 .join(c.filter("email is not null").select("email", F.lit(True).alias("_by_email")).distinct(), "email", "left")
+                 .withColumn("_named", F.coalesce("_by_id", "_by_email", F.lit(False))))
+        passed = named.filter(~F.col("_named"))
+        c = (c.withColumns({"stored": F.lit(False), "last_seq": F.lit(None).cast("long")})
+             .unionByName(named.filter("_named").select(*USER_COLUMNS, "last_seq", F.lit(True).alias("stored"),
+                                                        F.lit(None).cast("long").alias("seq"), F.lit(None).cast("string").alias("op"))))
     edges = c.filter(F.col("email").isNotNull()).select(
         F.concat(F.lit("i:"), "id").alias("src"), F.concat(F.lit("e:"), "email").alias("dst")).distinct()
     # Only ids that share an e-mail with another id need the component
@@ -121,8 +130,11 @@ def apply_changes(changes: DataFrame) -> DataFrame:
     comp = c.join(labels.withColumnRenamed("v", "_node"), F.concat(F.lit("i:"), c["id"]) == F.col("_node"), "left")
     comp = comp.withColumn("component", F.coalesce(F.col("label"), F.concat(F.lit("i:"), F.col("id")))).drop("_node", "label")
     n = int(changes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = comp.repartition(n, "component").sortWithinPartitions("component", "seq")
-    return ordered.mapInPandas(_fold_partition, _OUT_SCHEMA)
+    ordered = comp.repartition(n, "component").sortWithinPartitions("component", F.col("seq").asc_nulls_first())
+    folded = ordered.mapInPandas(_fold_partition, _OUT_SCHEMA)
+    if passed is None:
+        return folded
+    return folded.unionByName(passed.select(F.lit("user").alias("kind"), *USER_COLUMNS, "last_seq"), allowMissingColumns=True)
 
 
 def apply_user_changes(changes: DataFrame) -> DataFrame:

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from paystream.operators import alerts as A
 from paystream.operators import ingest as I
+from paystream.operators.stored_ledger import StoredLedger
 from paystream.plans.publish import publish
-from paystream.session import prepare
+from paystream.session import new_work_dir, prepare
 from paystream.sources.tables import read_table
+from paystream.streaming.runner import list_names
 
 
 def requests(spark: SparkSession, root: str) -> DataFrame:
@@ -56,3 +58,15 @@ def request_to_alert(spark: SparkSession, root: str, threshold: float = A.DEFAUL
 def conform_ledger_schema(spark: SparkSession, root: str) -> DataFrame:
     """The payments ledger in the newer schema, written as a new snapshot."""
     return publish(spark, I.conform_payments(ingest_payments(spark, root)), "payments_v2")
+
+
+def ledger_upsert_incremental(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The stored payments ledger after each day's accepted requests were applied to it.
+
+    ``store`` names the folder that keeps the ledger between runs; a run goes on
+    after the last day applied there.  By default a new one starts from ``payments_ledger``."""
+    ledger = StoredLedger(prepare(spark), store or new_work_dir(spark, "payments-ledger"))
+    if not list_names(spark, f"{ledger.table.path}/table"):
+        ledger.create(read_table(spark, root, "payments_ledger"))
+    ledger.catch_up(requests(spark, root))
+    return ledger.current()

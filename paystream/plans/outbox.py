@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystream.operators import outbox as O
+from paystream.operators.relay import OutboxRelay
 from paystream.plans.publish import publish
 from paystream.session import new_work_dir, prepare
 from paystream.sources.tables import read_table
-from paystream.sources.topics import write_records
+from paystream.streaming.runner import list_names
 
 
 def _outbox(spark: SparkSession, root: str) -> DataFrame:
@@ -37,8 +38,8 @@ def route_outbox_cdc(spark: SparkSession, root: str) -> DataFrame:
     """Routed records, written to the topic each names with the extra fields
     also carried as record headers."""
     routed = O.route_outbox_cdc(_cdc(spark, root)).distinct()
-    with_headers = routed.withColumn("headers", O.record_headers(routed))
-    return publish(spark, with_headers, "routed_records", ["topic"]).drop("headers")
+    with_headers = routed.withColumns({"headers": O.record_headers(routed), "topic_folder": F.col("topic")})
+    return publish(spark, with_headers, "routed_records", ["topic_folder"]).drop("headers", "topic_folder")
 
 
 def outbox_cdc_state(spark: SparkSession, root: str) -> DataFrame:
@@ -120,15 +121,31 @@ def outbox_after_relay(spark: SparkSession, root: str) -> DataFrame:
     return O.mark_sent(ob, O.relay_records(ob))
 
 
-def relay_outbox_job(spark: SparkSession, root: str) -> DataFrame:
-    """One relay run: publish every pending row (numbered in relay order) to
-    the topic it names, then write the new outbox snapshot with exactly the
-    published rows marked sent.  Rows whose records were not written stay
-    pending, and a run over the new snapshot publishes nothing again."""
-    ob = _outbox(spark, root)
-    w = new_work_dir(spark, "outbox-relay-run")
-    write_records(O.relay_outbox(ob), f"{w}/topics")
-    schema = "outbox_id bigint, publish_seq bigint, key string, value string, topic string"
-    published = spark.read.schema(schema).parquet(f"{w}/topics")
-    O.mark_sent(ob, published.select("outbox_id")).write.parquet(f"{w}/outbox")
-    return published.select("outbox_id", "publish_seq", "topic", "key", "value")
+def relay_outbox_job(spark: SparkSession, root: str, store: str | None = None, number: int = 1) -> DataFrame:
+    """One relay run over a stored outbox: publish every pending row (numbered
+    in relay order) to the topic it names and mark exactly those rows sent.
+
+    ``store`` names the folder that keeps the outbox between runs; by default a new
+    one starts from the ``outbox`` snapshot."""
+    relay = _relay(spark, root, store)
+    relay.run(number)
+    return relay.tries().filter((F.col("run") == number) & F.col("published")).select("outbox_id", "publish_seq", "topic", "key", "value")
+
+
+def _relay(spark: SparkSession, root: str, store: str | None = None) -> OutboxRelay:
+    relay = OutboxRelay(prepare(spark), store or new_work_dir(spark, "outbox-relay"))
+    if not list_names(spark, f"{relay.outbox.path}/table"):
+        relay.create(_outbox(spark, root))
+    return relay
+
+
+def relay_with_failures(spark: SparkSession, root: str, runs: int = 3, store: str | None = None) -> DataFrame:
+    """Every try of successive relay runs in which the publishes logged in
+    ``publish_failures`` fail: those rows stay pending for the next run."""
+    relay = _relay(spark, root, store)
+    failures = read_table(spark, root, "publish_failures")
+    for number in range(1, runs + 1):
+        failed = failures.filter(F.col("run") == number).select("outbox_id", F.lit(False).alias("published")).distinct()
+        relay.run(number, lambda records, failed=failed: records.join(failed, "outbox_id", "left")
+                  .withColumn("published", F.coalesce("published", F.lit(True))))
+    return relay.tries().select("run", "outbox_id", "topic", "key", "value", "published")

@@ -18,8 +18,21 @@ def _changes(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "user_changes")
 
 
+def _user_run(spark: SparkSession, root: str, stored: DataFrame | None = None) -> DataFrame:
+    """Apply the change log and write the new user table and the rejected
+    changes, as the partitions ``kind=user`` and ``kind=rejected`` of one write."""
+    return publish(spark, U.apply_changes(_changes(spark, root), stored), "user_run", ["kind"])
+
+
 def apply_user_changes(spark: SparkSession, root: str) -> DataFrame:
-    return U.apply_user_changes(_changes(spark, root))
+    """The user table that the change log builds from nothing."""
+    return _user_run(spark, root).filter(F.col("kind") == "user").select(*U.USER_COLUMNS, "last_seq")
+
+
+def update_user_table(spark: SparkSession, root: str) -> DataFrame:
+    """The stored user table after the change log; stored users can be changed and keep their e-mails from others."""
+    stored = read_table(prepare(spark), root, "users")
+    return _user_run(spark, root, stored).filter(F.col("kind") == "user").select(*U.USER_COLUMNS, "last_seq")
 
 
 def user_lookup(spark: SparkSession, root: str) -> DataFrame:
@@ -39,7 +52,10 @@ def _messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resolve_chat_conversations(spark: SparkSession, root: str) -> DataFrame:
-    return _messages(spark, root).drop("type")
+    """The stored messages; the conversations that they start are stored as well."""
+    messages = publish(spark, _messages(spark, root).drop("type"), "chat_messages")
+    publish(spark, C.new_conversations(messages), "chat_conversations")
+    return messages
 
 
 def chat_events(spark: SparkSession, root: str) -> DataFrame:
@@ -63,4 +79,4 @@ FROM (SELECT DISTINCT * FROM chat_inbound) i JOIN chat_rooms r ON r.id = i.conve
 def user_change_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Changes the user table refused, with the reason (the quarantine of
     the user change log)."""
-    return U.rejected_changes(_changes(spark, root))
+    return _user_run(spark, root).filter(F.col("kind") == "rejected").select("seq", "id", "email", "reason")

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from paystream.operators import alerts as A
 from paystream.operators import outbox as O
+from paystream.operators.relay import OutboxRelay
 from paystream.session import new_work_dir, prepare
 from paystream.sources.tables import append_table, read_table, stream_table
 from paystream.streaming import jobs as S
@@ -33,8 +34,7 @@ def threshold_alert_stream(spark: SparkSession, root: str, threshold: float = 10
     table = Sink(f"{w}/alerts_table")
     S.start_threshold_alerts(_stream(spark, root, "topic_records"), Sink(f"{w}/alerts_topic"), table,
                              f"{w}/checkpoint", threshold).awaitTermination()
-    return (latest_by_batch(table.read(spark, S.ALERT_ROW_SCHEMA), S.COORDS)
-            .select("topic", "partition", "offset", "key", "type", "amount"))
+    return table.read(spark, S.ALERT_ROW_SCHEMA).select("topic", "partition", "offset", "key", "type", "amount")
 
 
 def alert_dedupe_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -87,10 +87,13 @@ def dashboard_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def outbox_relay_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The relayed records; their rows are marked sent in a new outbox snapshot."""
     w = _work(spark, "outbox-relay")
-    records = Sink(f"{w}/records")
-    S.start_outbox_relay(_stream(spark, root, "outbox"), records, Sink(f"{w}/sent"), f"{w}/checkpoint",
+    records, marks = Sink(f"{w}/records"), Sink(f"{w}/sent")
+    S.start_outbox_relay(_stream(spark, root, "outbox"), records, marks, f"{w}/checkpoint",
                          {"availableNow": True}).awaitTermination()
+    sent = marks.read(spark, T.StructType.fromDDL("outbox_id long, sent boolean"))
+    O.mark_sent(read_table(spark, root, "outbox"), sent).write.parquet(f"{w}/outbox")
     schema = T.StructType.fromDDL("outbox_id long, topic string, key string, value string")
     return records.read(spark, schema).drop("batch_id")
 
@@ -103,7 +106,7 @@ def chat_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
                         Sink(f"{w}/events"), f"{w}/checkpoint").awaitTermination()
     schema = T.StructType.fromDDL("inbound_id long, conversation_id long, is_new_conversation boolean, "
                                   "content string, sender string, sent_at timestamp_ntz")
-    return latest_by_batch(messages.read(spark, schema), ["inbound_id"]).select(*schema.names)
+    return messages.read(spark, schema).select(*schema.names)
 
 
 def tag_container_logs_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -152,9 +155,11 @@ def request_to_alert_job(spark: SparkSession, root: str, threshold: float = 1000
     table, which is returned."""
 
     out = _ingest_run(spark, root)
-    ob = spark.read.parquet(f"{out}/outbox").withColumnRenamed("request_id", "id")
-    records = O.relay_records(ob).select("topic", F.lit(0).alias("partition"), F.col("outbox_id").alias("offset"),
-                                         "key", "value", F.col("created_at").alias("ts"))
+    relay = OutboxRelay(spark, f"{out}/relay")
+    relay.create(spark.read.parquet(f"{out}/outbox").withColumnRenamed("request_id", "id").withColumn("event_type", F.lit(None).cast("string")))
+    relay.run(1)
+    records = relay.tries().filter("published").select("topic", F.lit(0).alias("partition"), F.col("outbox_id").alias("offset"),
+                                                       "key", "value", F.lit(None).cast("timestamp").alias("ts"))
     alerts = A.threshold_alerts(records, threshold).select(
         F.col("offset").alias("request_id"), F.col("key").alias("transaction_id"),
         F.lit(A.ALERT_TYPE).alias("alert_type"), F.col("type").alias("source_type"), "amount")
@@ -176,4 +181,4 @@ def persist_alerts_job(spark: SparkSession, root: str) -> DataFrame:
     S.start_alert_persistence(_stream(spark, root, "topic_records"), table, Sink(f"{w}/skipped"),
                               f"{w}/checkpoint").awaitTermination()
     schema = T.StructType.fromDDL(S.ALERT_TABLE_SCHEMA)
-    return latest_by_batch(table.read(spark, schema), ["kafka_topic", "kafka_partition", "kafka_offset"]).select(*schema.names)
+    return table.read(spark, schema).select(*schema.names)

@@ -117,6 +117,29 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("conversation_id", T.LongType()),
         T.StructField("type", T.StringType()),
     ]),
+    "payments_ledger": T.StructType([
+        T.StructField("id", T.StringType()),
+        T.StructField("type", T.StringType()),
+        T.StructField("amount", T.DoubleType()),
+        T.StructField("currency", T.StringType()),
+        T.StructField("account_id", T.StringType()),
+        T.StructField("payload", T.StringType()),
+        T.StructField("created_at", T.TimestampType()),
+    ]),
+    "users": T.StructType([
+        T.StructField("id", T.StringType()),
+        T.StructField("email", T.StringType()),
+        T.StructField("first_name", T.StringType()),
+        T.StructField("last_name", T.StringType()),
+        T.StructField("role", T.StringType()),
+        T.StructField("hashed_password", T.StringType()),
+    ]),
+    "publish_failures": T.StructType([
+        T.StructField("outbox_id", T.LongType()),
+        T.StructField("run", T.IntegerType()),
+        T.StructField("failed_at", T.TimestampType()),
+        T.StructField("error", T.StringType()),
+    ]),
 }
 
 

@@ -51,12 +51,13 @@ def write_records(records: DataFrame, target: str, fmt: str = "parquet",
 
     With ``fmt='kafka'`` ``target`` is the bootstrap server list and each row
     goes to the topic in its ``topic`` column; otherwise rows are written under
-    ``target`` partitioned by topic."""
+    ``target`` in a folder for each topic (``topic_folder``).  The topic itself stays
+    a column, as a folder's name can't tell an empty topic from none."""
     if fmt == "kafka":
         (records.withColumnRenamed(topic_col, "topic")
          .write.format("kafka").option("kafka.bootstrap.servers", target).save())
         return
-    records.write.mode(mode).partitionBy(topic_col).parquet(target)
+    records.withColumn("topic_folder", F.col(topic_col)).write.mode(mode).partitionBy("topic_folder").parquet(target)
 
 
 def rank_top(df: DataFrame, order: list[Column], n: int, rank_col: str = "rank") -> DataFrame:

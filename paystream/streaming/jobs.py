@@ -42,8 +42,8 @@ def start_threshold_alerts(records: DataFrame, alert_topic: Sink, alerts_table:
     """Merge the transaction topics, flag amounts reaching the threshold and
     write alert records (to the alert topic) and alert rows (to the alerts
     table).  The job keeps no state, so records may be late by any time;
-    captured copies carry the same record coordinates, by which readers of the
-    sinks take each row once (``runner.latest_by_batch``)."""
+    captured copies carry the same record coordinates, by which the sinks
+    store each row once."""
     alerts = A.threshold_alerts(records.filter(F.col("topic").isin(*A.TRANSACTION_TOPICS)), threshold)
 
     def to_topic(b: DataFrame) -> DataFrame:
@@ -54,7 +54,8 @@ def start_threshold_alerts(records: DataFrame, alert_topic: Sink, alerts_table:
     def to_rows(b: DataFrame) -> DataFrame:
         return b.select("topic", "partition", "offset", "key", "type", "amount", "value", "ts")
 
-    return (alerts.writeStream.foreachBatch(multi_sink_writer([(to_topic, alert_topic), (to_rows, alerts_table)]))
+    return (alerts.writeStream.foreachBatch(multi_sink_writer([
+        (to_topic, alert_topic, ["source_topic", "source_partition", "source_offset"]), (to_rows, alerts_table, COORDS)]))
             .option("checkpointLocation", checkpoint).trigger(**_trigger(trigger)).start())
 
 
@@ -62,10 +63,10 @@ def start_alert_persistence(records: DataFrame, alerts_table: Sink, skipped: Sin
                             trigger: dict | None = None):
     """Consume alert records and append each readable one to the alerts
     table; unreadable ones (null, empty, plain text) are written with their
-    reason to ``skipped`` and never stop the job.  Readers take each record once by its coordinates."""
+    reason to ``skipped`` and never stop the job.  Each record is stored once, by its coordinates."""
     alerts = records.filter(F.col("topic") == A.ALERT_TOPIC)
-    return (alerts.writeStream.foreachBatch(multi_sink_writer([(A.to_alert_rows, alerts_table),
-                                                               (A.dead_letters, skipped)]))
+    return (alerts.writeStream.foreachBatch(multi_sink_writer([
+        (A.to_alert_rows, alerts_table, ["kafka_topic", "kafka_partition", "kafka_offset"]), (A.dead_letters, skipped, COORDS)]))
             .option("checkpointLocation", checkpoint).trigger(**_trigger(trigger)).start())
 
 
@@ -411,14 +412,15 @@ def start_outbox_relay(outbox: DataFrame, records: Sink, sent_marks: Sink, check
 def start_chat_ingest(frames: DataFrame, rooms: DataFrame, messages: Sink, conversations: Sink, events: Sink,
                       checkpoint: str, trigger: dict | None = None):
     """Resolve inbound frames against the existing rooms (a stream-static
-    join), then store messages, new conversations and chat events.  A frame that
-    arrives again gives the same rows again; readers take each frame once by its ``inbound_id``."""
+    join), then store messages, new conversations and chat events, each once
+    however often its frame arrives."""
     id_base = rooms.select(F.coalesce(F.max("id"), F.lit(0)) + 1).first()[0]
     resolved = C.resolve_conversations(frames, rooms, F.lit(id_base), route_null_keys=False)
     def stored(b: DataFrame) -> DataFrame:
         return b.drop("type")
 
-    outputs = [(stored, messages), (C.new_conversations, conversations), (C.chat_events, events)]
+    outputs = [(stored, messages, ["inbound_id"]), (C.new_conversations, conversations, ["id"]),
+               (C.chat_events, events, ["inbound_id"])]
     return (resolved.writeStream.foreachBatch(multi_sink_writer(outputs))
             .option("checkpointLocation", checkpoint).trigger(**_trigger(trigger)).start())
 

@@ -14,7 +14,18 @@ class Sink:
     """A folder of per-batch Parquet folders ``batch_id=N``."""
     path: str
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
+    def write(self, df: DataFrame, batch_id: int, once_by: list[str] | None = None) -> None:
+        """Store a batch.  With ``once_by``, only rows whose values of these columns
+        (never null) no earlier batch has stored, and one of each.
+
+        The last of the columns is a number that grows with arrival, such as an
+        offset, so that only the stored files of the batch's range are read."""
+        if once_by:
+            df = df.dropDuplicates(once_by)
+            low, high = df.agg(F.min(once_by[-1]), F.max(once_by[-1])).first()
+            earlier = self.read(df.sparkSession, df.schema).filter(
+                (F.col("batch_id") < batch_id) & F.col(once_by[-1]).between(F.lit(low), F.lit(high))).select(*once_by)
+            df = df.join(earlier, once_by, "left_anti")
         df.write.mode("overwrite").parquet(f"{self.path.rstrip('/')}/batch_id={batch_id}")
 
     def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
@@ -30,13 +41,14 @@ class Sink:
 def multi_sink_writer(outputs: list[tuple]):
     """foreachBatch function writing one micro-batch to several sinks.
 
-    ``outputs`` holds ``(transform, sink)`` pairs; the batch is cached once and
+    ``outputs`` holds ``(transform, sink)`` pairs, or triples with the columns by
+    which the sink stores each row once; the batch is cached once and
     each transform of it is written to its sink under the batch id."""
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            for transform, sink in outputs:
-                sink.write(transform(batch), batch_id)
+            for transform, sink, *once_by in outputs:
+                sink.write(transform(batch), batch_id, *once_by)
         finally:
             batch.unpersist()
     return write
