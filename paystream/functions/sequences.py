@@ -34,12 +34,14 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], ts: str, col
             .drop("_carry", "_b"))
 
 
-def latest_marker(df: DataFrame, keys: list[str], order: list[str], ts: str, marker: Column,
-                  name: str = "segment", bucket: str = DEFAULT_BUCKET) -> DataFrame:
+def latest_marker(df: DataFrame, keys: list[str], order: list[str], ts: str | None, marker: Column,
+                  name: str = "segment", bucket: str | Column = DEFAULT_BUCKET) -> DataFrame:
     """Adds ``name``: the ``order`` values (as a struct) of the latest row at or
     before this one, within the key, where ``marker`` holds.  With ``marker``
-    meaning "starts a run", this is a run id (gaps and islands)."""
-    d = df.withColumn("_b", bucket_of(F.col(ts), bucket)).withColumn("_m", marker)
+    meaning "starts a run", this is a run id (gaps and islands).  ``bucket`` is a
+    length of time for ``ts``, or any column that never falls along ``order``."""
+    b = bucket if isinstance(bucket, Column) else bucket_of(F.col(ts), bucket)
+    d = df.withColumn("_b", b).withColumn("_m", marker)
     mark = F.when(F.col("_m"), F.struct(*order))
     w = Window.partitionBy(*keys, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     d = d.withColumn(name, F.max(mark).over(w))
@@ -50,3 +52,53 @@ def latest_marker(df: DataFrame, keys: list[str], order: list[str], ts: str, mar
     return (d.join(carry, [*keys, "_b"], "left")
             .withColumn(name, F.coalesce(F.col(name), F.col("_carry")))
             .drop("_carry", "_b", "_m"))
+
+
+def _hops(times: DataFrame, key: str, length_us: int) -> DataFrame:
+    """For each distinct time ``_t`` of a key: whether no other time lies in the
+    ``length_us`` before it (``_first``), and the first time more than ``length_us``
+    after it, if that is less than twice as far (``_next``).
+
+    A time farther away comes after a gap of more than ``length_us``, so it is a
+    first one.  Times near a bucket's edges are copied to its neighbour as context."""
+    size = max(3_600_000_000, 4 * length_us)
+    own = F.floor(F.col("_t") / size)
+    copies = F.array_compact(F.array(
+        F.struct(own.alias("_b"), F.lit(True).alias("_own")),
+        F.when(F.col("_t") >= (own + 1) * size - length_us, F.struct((own + 1).alias("_b"), F.lit(False).alias("_own"))),
+        F.when(F.col("_t") <= own * size + 2 * length_us, F.struct((own - 1).alias("_b"), F.lit(False).alias("_own")))))
+    # a time stands at an even place; the odd place just after its window looks for the next one
+    turns = (times.select(key, "_t").distinct().select("*", F.inline(copies))
+             .select("*", F.inline(F.array(F.struct((2 * F.col("_t")).alias("_at"), F.col("_t").alias("_time")),
+                                           F.struct((2 * (F.col("_t") + length_us) + 1).alias("_at"), F.lit(None).cast("long").alias("_time"))))))
+    by_time = Window.partitionBy(key, "_b").orderBy("_at")
+    before = F.max("_time").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
+    after = F.min("_time").over(Window.partitionBy(key, "_b").orderBy(F.col("_at").desc()).rowsBetween(Window.unboundedPreceding, 0))
+    seen = turns.withColumns({"_before": before, "_after": after}).filter("_own")
+    stands = F.col("_time").isNotNull()
+    return (seen.groupBy(key, "_t")
+            .agg(F.max(stands & (F.col("_before").isNull() | (F.col("_t") - F.col("_before") > length_us))).alias("_first"),
+                 F.max(F.when(~stands & (F.col("_after") <= F.col("_t") + 2 * length_us), F.col("_after"))).alias("_next")))
+
+
+def fixed_windows(df: DataFrame, key: str, order: list[str], length_seconds: int, name: str = "window_start") -> DataFrame:
+    """Adds the start of each row's window.  A key's first row opens a window, which
+    holds all rows up to ``length_seconds`` later, that moment included; the first row
+    after it opens the next.  ``order`` starts with the row's timestamp; keys aren't null.
+
+    Where a window opens depends on the one before.  Instead of going through a
+    key's rows one by one, each time points to the first one after its window, and
+    openings spread along these pointers.  The pointers double their reach in each
+    round, so a chain of a thousand windows takes ten rounds."""
+    length = length_seconds * 1_000_000
+    timed = df.withColumn("_t", F.unix_micros(order[0]))
+    hops = _hops(timed, key, length).checkpoint()
+    opened = hops.filter("_first").select(key, "_t")
+    jumps = hops.filter("_next is not null").select(key, "_t", "_next")
+    while not jumps.isEmpty():
+        opened = opened.union(opened.join(jumps, [key, "_t"]).select(key, F.col("_next").alias("_t"))).distinct().checkpoint()
+        further = jumps.select(key, F.col("_t").alias("_next"), F.col("_next").alias("_last"))
+        jumps = jumps.join(further, [key, "_next"]).select(key, "_t", F.col("_last").alias("_next")).checkpoint()
+    marked = timed.join(opened.withColumn("_opens", F.lit(True)), [key, "_t"], "left")
+    found = latest_marker(marked, [key], order, order[0], F.coalesce("_opens", F.lit(False)), "_window", f"{max(3600, 4 * length_seconds)} seconds")
+    return found.withColumn(name, F.col(f"_window.{order[0]}")).select(*df.columns, name)

@@ -3,7 +3,7 @@ it, build ledger rows and outbox rows, and upsert the ledgers."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paystream.functions import jsonvalues as J
@@ -136,6 +136,24 @@ def outbox_rows(accepted: DataFrame) -> DataFrame:
         topic.alias("type"), "payload", F.lit(False).alias("sent"), F.col("received_at").alias("created_at"))
 
 
+def account_positions(transfers: DataFrame) -> DataFrame:
+    """Daily statement of each account: exact sums sent and received, and the running position.
+
+    A transfer counts on the side of each account that it names, once a day if both
+    are the same.  Transfers are summed by account and day first, so the running
+    total of even the busiest account goes over one row for each day."""
+    amount = F.col("amount").try_cast("decimal(38,6)")
+    none = F.lit(0).cast("decimal(38,6)")
+    sent, received = F.col("from_account"), F.col("to_account")
+    sides = F.when(sent == received, F.array(F.struct(sent.alias("account_id"), amount.alias("sent"), amount.alias("received")))).otherwise(
+        F.array(F.struct(sent.alias("account_id"), amount.alias("sent"), none.alias("received")),
+                F.struct(received.alias("account_id"), none.alias("sent"), amount.alias("received"))))
+    daily = (transfers.select(F.to_date("created_at").alias("day"), F.inline(sides)).filter("account_id is not null").groupBy("account_id", "day")
+             .agg(F.count(F.lit(1)).alias("transfers"), F.sum("sent").cast("decimal(38,6)").alias("sent"), F.sum("received").cast("decimal(38,6)").alias("received")))
+    so_far = Window.partitionBy("account_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return daily.withColumn("position", F.sum(F.col("received") - F.col("sent")).over(so_far).cast("decimal(38,6)"))
+
+
 # Target column limits of the newer payments schema (characters).
 PAYMENTS_V2_LIMITS = {"id": 100, "type": 100, "currency": 10, "account_id": 100}
 

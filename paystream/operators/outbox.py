@@ -7,7 +7,7 @@ second relay path and the source for rebuilding and reconciling the table."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paystream.functions import jsonvalues as J
@@ -155,3 +155,75 @@ def cdc_high_amount(cdc: DataFrame, limit: float = 1000.0) -> DataFrame:
             .select(F.col("offset").alias("source_offset"), "key",
                     F.concat(F.lit(HIGH_AMOUNT_MESSAGE), "key").alias("value"),
                     "amount"))
+
+
+def _capture_order() -> list[Column]:
+    """Order of captured changes, as fields of a struct: log position (missing last), partition, offset."""
+    lsn = F.col("payload.source.lsn")
+    return [lsn.isNull().alias("no_lsn"), lsn.alias("lsn"), F.col("partition").alias("p"), F.col("offset").alias("o")]
+
+
+def merge_relays(cdc: DataFrame, outbox: DataFrame) -> DataFrame:
+    """One record for each outbox row that change capture or the poller relayed.
+
+    The first captured record counts, else the polled one; ``captured`` and
+    ``polled`` tell how many there were.  Records are told apart by outbox id only,
+    so equal content of different rows stays.  One aggregate over both paths, so it
+    doesn't matter which delivers first."""
+    a = F.col("payload.after")
+    captured = cdc.filter(F.col("payload.op").isin("c", "r") & a["id"].isNotNull()).select(
+        a["id"].alias("outbox_id"), F.lit(1).alias("captured"), F.lit(0).alias("polled"),
+        F.struct(F.lit(1).alias("path"), *_capture_order(), a["type"].alias("topic"), a["aggregate_id"].alias("key"), a["payload"].alias("value")).alias("r"))
+    polled = outbox.filter(F.col("sent").isNotNull()).select(
+        F.col("id").alias("outbox_id"), F.lit(0).alias("captured"), F.lit(1).alias("polled"),
+        F.struct(F.lit(2).alias("path"), F.lit(True).alias("no_lsn"), F.lit(None).cast("long").alias("lsn"), F.lit(None).cast("int").alias("p"),
+                 F.lit(None).cast("long").alias("o"), F.col("type").alias("topic"), F.col("aggregate_id").alias("key"), F.col("payload").alias("value")).alias("r"))
+    merged = captured.union(polled).groupBy("outbox_id").agg(F.min("r").alias("r"), F.sum("captured").alias("captured"), F.sum("polled").alias("polled"))
+    return merged.select("outbox_id", "r.topic", "r.key", "r.value", "captured", "polled")
+
+
+def captured_payment_alerts(cdc: DataFrame, limit: float = 1000.0) -> DataFrame:
+    """The high-amount rule over captured transactions, once for each outbox row.
+
+    Payloads are read leniently: fields other than ``id`` and ``amount`` are ignored."""
+    a = F.col("payload.after")
+    inserts = (cdc.filter(F.col("payload.op").isin("c", "r") & a["id"].isNotNull())
+               .select(a["id"].alias("outbox_id"), F.struct(*_capture_order()).alias("at"), J.parse(a["payload"]).alias("_v")))
+    v = F.col("_v")
+    id_v = J.field(v, "$.id")
+    read = J.fenced(inserts, ["outbox_id", "at"], {
+        "key": F.when((J.kind(v) == "OBJECT") & J.kind(id_v).isin("STRING", *J.NUMBER_KINDS), J.as_string(id_v)), "amount": J.lenient_amount(v)})
+    fired = read.filter(F.col("key").isNotNull() & ~F.isnan("amount") & (F.col("amount") > limit))
+    first = fired.groupBy("outbox_id").agg(F.min(F.struct("at", "key", "amount")).alias("r"))
+    return first.select("outbox_id", "r.key", F.concat(F.lit(HIGH_AMOUNT_MESSAGE), "r.key").alias("value"), "r.amount")
+
+
+def relay_lag(cdc: DataFrame, pct: int = 95) -> DataFrame:
+    """For each topic and day: outbox rows written, how many of them were marked sent, and how long that took.
+
+    A row's times are those of its first captured insert and of the first update
+    that marks it sent, so changes delivered again count once."""
+    a, at = F.col("payload.after"), F.col("payload.source.ts_ms")
+    rows = (cdc.filter(at.isNotNull() & a["id"].isNotNull()).groupBy(a["id"].alias("id"))
+            .agg(F.min(F.when(F.col("payload.op") == "c", F.struct(at.alias("ms"), *_capture_order(), a["type"].alias("topic")))).alias("w"),
+                 F.min(F.when((F.col("payload.op") == "u") & a["sent"], at)).alias("relayed"))
+            .filter("w is not null")
+            .select("w.topic", F.to_date(F.timestamp_millis("w.ms")).alias("day"), (F.col("relayed") - F.col("w.ms")).alias("lag")))
+    # nearest-rank percentile from the counts of each lag; nulls sort first and count nothing
+    counts = rows.groupBy("topic", "day", "lag").agg(F.count(F.lit(1)).alias("n"), F.count("lag").alias("timed"))
+    w = Window.partitionBy("topic", "day")
+    reached = F.sum("timed").over(w.orderBy("lag").rowsBetween(Window.unboundedPreceding, 0)) * 100 >= F.sum("timed").over(w) * pct
+    return (counts.withColumn("_reached", reached).groupBy("topic", "day")
+            .agg(F.sum("n").alias("written"), F.sum("timed").alias("relayed"),
+                 F.min(F.when(F.col("_reached"), F.col("lag"))).alias(f"p{pct}_lag_ms"), F.max("lag").alias("max_lag_ms")))
+
+
+def count_gaps(one: DataFrame, other: DataFrame, keys: list[str], names: tuple[str, str]) -> DataFrame:
+    """Rows that occur a different number of times on both sides, with both counts.
+
+    Null is a value of its own.  Both sides are counted in one aggregate, so a very
+    frequent row is counted where it is read."""
+    both = (one.select(*keys, F.lit(1).alias("_a"), F.lit(0).alias("_b"))
+            .union(other.select(*keys, F.lit(0).alias("_a"), F.lit(1).alias("_b"))))
+    return (both.groupBy(*keys).agg(F.sum("_a").alias(names[0]), F.sum("_b").alias(names[1]))
+            .filter(F.col(names[0]) != F.col(names[1])))

@@ -1,7 +1,7 @@
 """Login abuse controls replayed over recorded attempts: the sliding and the
 fixed-window limiters, and runs of consecutive failures.
 
-Limiter decisions depend on earlier decisions of the same key, so they are a
+Sliding limiter decisions depend on earlier decisions of the same key, so they are a
 fold in (ts, attempt_id) order.  A key's attempts are first cut into runs at
 gaps longer than the window (limiter state is empty after such a gap); the
 runs are computed with bucketed windows (``functions.sequences``); rows are
@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paystream.functions.sequences import latest_marker, with_previous
+from paystream.functions.sequences import fixed_windows, latest_marker, with_previous
 
 ORDER = ["ts", "attempt_id"]
 
@@ -81,20 +81,6 @@ def _sliding_step(limit: int, window_us: int):
     return factory
 
 
-def _fixed_step(limit: int, window_us: int):
-    def factory():
-        st = {"opened": None, "count": 0}
-
-        def step(t):
-            if st["opened"] is None or t > st["opened"] + window_us:
-                st["opened"], st["count"] = t, 0
-            ok = st["count"] < limit
-            st["count"] += int(ok)
-            return ok, st["opened"]
-        return step
-    return factory
-
-
 def _fold_runs(attempts: DataFrame, key: str, window_seconds: int, factory, out_cols, schema: str) -> DataFrame:
     runs = _runs(attempts.select("attempt_id", key, "ts"), key, window_seconds)
     feed = runs.select(F.concat_ws("\u0001", F.col(key), F.col("run.ts").cast("string"),
@@ -119,9 +105,9 @@ def rate_limit_fixed(attempts: DataFrame, key: str = "login_key", limit: int = 5
                      window_seconds: int = 60) -> DataFrame:
     """Counter limiter: a window opens at a key's first attempt (and at the
     first attempt after it closes); its first ``limit`` attempts pass."""
-    decided = _fold_runs(attempts, key, window_seconds, _fixed_step(limit, window_seconds * 1_000_000),
-                         [("allowed", bool), ("_ws", np.int64)], "allowed boolean, _ws long")
-    return decided.select("attempt_id", key, "ts", F.timestamp_micros("_ws").alias("window_start"), "allowed")
+    placed = fixed_windows(attempts.select("attempt_id", key, "ts"), key, ORDER, window_seconds)
+    place = F.row_number().over(Window.partitionBy(key, "window_start").orderBy(*ORDER))
+    return placed.select("attempt_id", key, "ts", "window_start", (place <= limit).alias("allowed"))
 
 
 def failure_streaks(attempts: DataFrame, key: str = "login_key", min_failures: int = 3) -> DataFrame:

@@ -33,23 +33,33 @@ def velocity_alerts(txns: DataFrame, threshold: float = 10000.0, window_minutes:
     """Per record, the sum of the same account's amounts with ts in
     [ts - window, ts] (equal times included); alert when above the threshold.
 
-    A RANGE frame per account would put a busy account into one task.  Rows
-    are instead windowed per (account, hour bucket); each record near the end
-    of a bucket is copied into the next bucket as context only, so every frame
-    is complete inside its bucket and only a window's worth of rows is copied."""
+    Each amount enters its account's running total at its own time and leaves it
+    just after the window, so the total at a record's time is its window's sum, and
+    the time needed grows with the records, not with the pairs of them.  Totals
+    are exact decimals; amounts from 10^15 on are totalled apart, as doubles.
+
+    Running totals go over (account, hour bucket), so a busy account is spread over
+    many tasks; each record near the end of a bucket is copied into the next one as
+    context only, which copies no more than a window's worth of rows."""
     w_us = window_minutes * 60 * 1_000_000
     b_us = bucket_minutes * 60 * 1_000_000
     t = txns.withColumn("_t", F.unix_micros("ts"))
     b = F.floor(F.col("_t") / b_us)
-    # Each record is placed in its own bucket, and also, as context only, in
-    # the next bucket when it lies within one window of that bucket's start.
     copies = F.array_compact(F.array(
         F.struct(b.alias("_b"), F.lit(False).alias("_ctx")),
         F.when(F.col("_t") >= (b + 1) * b_us - w_us, F.struct((b + 1).alias("_b"), F.lit(True).alias("_ctx")))))
     placed = t.select("*", F.inline(copies))
-    frame = Window.partitionBy("account_id", "_b").orderBy("_t").rangeBetween(-w_us, 0)
-    summed = placed.withColumn("window_sum", F.sum("amount").over(frame))
-    return (summed.filter(~F.col("_ctx") & (F.col("window_sum") > F.lit(threshold)))
+    huge = F.col("amount") >= 1e15
+    exact = F.when(huge, F.lit(0)).otherwise(F.col("amount")).cast("decimal(38,12)")
+    rough = F.when(huge, F.col("amount")).otherwise(F.lit(0.0))
+    # even places are times at which amounts enter and totals are read; the odd places between them are for leaving
+    turns = placed.select("*", F.inline(F.array(
+        F.struct((2 * F.col("_t")).alias("_at"), F.lit(True).alias("_enters"), exact.alias("_exact"), rough.alias("_rough")),
+        F.struct((2 * (F.col("_t") + w_us) + 1).alias("_at"), F.lit(False).alias("_enters"), (-exact).alias("_exact"), (-rough).alias("_rough")))))
+    turns = turns.filter(F.col("_enters") | (F.col("_at") < 2 * (F.col("_b") + 1) * b_us))
+    so_far = Window.partitionBy("account_id", "_b").orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = turns.withColumn("window_sum", F.sum("_exact").over(so_far).cast("double") + F.sum("_rough").over(so_far))
+    return (summed.filter(F.col("_enters") & ~F.col("_ctx") & (F.col("window_sum") > F.lit(threshold)))
             .select("topic", "partition", "offset", "account_id", "ts", "window_sum",
                     F.lit("high").alias("risk_level"), F.lit(rule_id).alias("rule_id")))
 

@@ -70,3 +70,8 @@ def ledger_upsert_incremental(spark: SparkSession, root: str, store: str | None
         ledger.create(read_table(spark, root, "payments_ledger"))
     ledger.catch_up(requests(spark, root))
     return ledger.current()
+
+
+def account_positions_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily account statement from the transfers ledger."""
+    return I.account_positions(ingest_transfers(spark, root))

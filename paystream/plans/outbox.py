@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystream.operators import outbox as O
+from paystream.operators.alerts import ALERT_TOPIC
+from paystream.operators.ingest import accepted_requests
 from paystream.operators.relay import OutboxRelay
 from paystream.plans.publish import publish
 from paystream.session import new_work_dir, prepare
@@ -149,3 +151,27 @@ def relay_with_failures(spark: SparkSession, root: str, runs: int = 3, store: st
         relay.run(number, lambda records, failed=failed: records.join(failed, "outbox_id", "left")
                   .withColumn("published", F.coalesce("published", F.lit(True))))
     return relay.tries().select("run", "outbox_id", "topic", "key", "value", "published")
+
+
+def cdc_relay_dedupe(spark: SparkSession, root: str) -> DataFrame:
+    """Each outbox row's record once, whether change capture, the poller or both relayed it, written to its topic."""
+    merged = O.merge_relays(_cdc(spark, root), _outbox(spark, root)).withColumn("topic_folder", F.col("topic"))
+    return publish(spark, merged, "merged_records", ["topic_folder"]).drop("topic_folder")
+
+
+def cdc_payment_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """High-amount messages for captured transactions, published to the alert topic."""
+    fired = O.captured_payment_alerts(_cdc(spark, root)).withColumn("alert_topic", F.lit(ALERT_TOPIC))
+    return publish(spark, fired, "captured_payment_alerts", ["alert_topic"]).drop("alert_topic")
+
+
+def relay_lag_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily time from writing outbox rows to marking them sent."""
+    return O.relay_lag(_cdc(spark, root))
+
+
+def dual_write_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions with more accepted requests than outbox rows, or fewer."""
+    accepted = accepted_requests(read_table(prepare(spark), root, "txn_requests")).select("kind", F.col("id").alias("transaction_id"))
+    written = _outbox(spark, root).select(F.lower("aggregate_type").alias("kind"), F.col("aggregate_id").alias("transaction_id"))
+    return O.count_gaps(accepted, written, ["kind", "transaction_id"], ("requests", "events"))

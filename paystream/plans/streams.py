@@ -43,6 +43,22 @@ def alert_dedupe_stream(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{w}/out")
 
 
+def alert_dedupe_stream_exact(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts without those redelivered within 24 hours of record time, whatever the order of arrival."""
+    w = _work(spark, "exact-alert-dedupe")
+    decisions = Sink(f"{w}/decisions")
+    S.start_exact_alert_dedupe(_stream(spark, root, "topic_records"), decisions, f"{w}/checkpoint").awaitTermination()
+    return S.kept_alerts(spark, decisions)
+
+
+def dashboard_panels_exact(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard's panels over exactly the last fifteen minutes of events, after the last refresh."""
+    w = _work(spark, "exact-dashboard")
+    S.start_exact_dashboard(_stream(spark, root, "backend_log"), f"{w}/out", f"{w}/checkpoint",
+                            trigger={"availableNow": True}).awaitTermination()
+    return S.latest_version(spark, f"{w}/out/panels").select("panel", "minute_start", "endpoint", "event_count", "average")
+
+
 def login_rate_limit_stream(spark: SparkSession, root: str) -> DataFrame:
     w = _work(spark, "login-limiter")
     sink = Sink(f"{w}/decisions")

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from paystream.functions.numbers import parse_int32
+from paystream.functions.sequences import fixed_windows
 from paystream.operators import alerts as A
 from paystream.operators import backend_events as B
 from paystream.operators import chat as C
@@ -22,7 +23,7 @@ from paystream.operators import ingest as I
 from paystream.operators import velocity as V
 from paystream.operators.container_logs import tag_lines
 from paystream.sources.topics import rank_top
-from paystream.streaming.runner import KeyedLog, Sink, list_names, multi_sink_writer
+from paystream.streaming.runner import KeyedLog, Sink, latest_by_batch, list_names, multi_sink_writer
 
 COORDS = ["topic", "partition", "offset"]
 
@@ -96,6 +97,51 @@ def start_alert_dedupe(records: DataFrame, out: str, checkpoint: str, horizon: s
             .option("checkpointLocation", checkpoint).trigger(**_trigger(trigger)).start(out))
 
 
+ALERT_DECISION = "partition int, offset long, key string, value string, ts timestamp, kept boolean"
+
+
+def start_exact_alert_dedupe(records: DataFrame, decisions: Sink, checkpoint: str, horizon_hours: int = 24,
+                             trigger: dict | None = None):
+    """Drop alerts whose key was kept at most ``horizon_hours`` of record time earlier.
+
+    The outcome is that of records decided in order of time, partition and offset,
+    however late they arrive: a late record takes back the decisions that it changes.
+    Each batch decides its own records again together with the later ones of their keys,
+    and the alert kept last before them; the latest decision on a record counts
+    (``kept_alerts``).  No state is held between batches, and only stored files that
+    reach into the horizon are read.  Records without a key are all kept."""
+    place = ["partition", "offset"]
+
+    def decide(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.select("partition", "offset", "key", "value", "ts").dropDuplicates(place).persist()
+        try:
+            keyed = rows.filter("key is not null")
+            oldest = keyed.agg(F.min("ts")).first()[0]
+            reach = F.expr(f"INTERVAL {horizon_hours} HOURS")
+            stored = decisions.read(spark, T.StructType.fromDDL(ALERT_DECISION)).filter(
+                (F.col("batch_id") < batch_id) & F.col("key").isNotNull() & (F.col("ts") >= F.lit(oldest).cast("timestamp") - reach))
+            first = keyed.groupBy("key").agg(F.min("ts").alias("_first"))
+            again = (latest_by_batch(stored, place).join(first, "key")
+                     .filter((F.col("ts") >= F.col("_first")) | (F.col("kept") & (F.col("ts") >= F.col("_first") - reach))))
+            both = keyed.unionByName(again.select(*keyed.columns)).dropDuplicates(place)
+            placed = fixed_windows(both, "key", ["ts", *place], horizon_hours * 3600)
+            first_of = F.row_number().over(Window.partitionBy("key", "window_start").orderBy("ts", *place)) == 1
+            decided = placed.withColumn("kept", first_of).drop("window_start").unionByName(rows.filter("key is null").withColumn("kept", F.lit(True)))
+            decisions.write(decided, batch_id)
+        finally:
+            rows.unpersist()
+
+    return (records.filter(F.col("topic") == A.ALERT_TOPIC).writeStream.foreachBatch(decide)
+            .option("checkpointLocation", checkpoint).trigger(**_trigger(trigger)).start())
+
+
+def kept_alerts(spark, decisions: Sink) -> DataFrame:
+    """The alerts that ``start_exact_alert_dedupe`` keeps as of its last batch."""
+    latest = latest_by_batch(decisions.read(spark, T.StructType.fromDDL(ALERT_DECISION)), ["partition", "offset"])
+    return latest.filter("kept").select("partition", "offset", "key", "value", "ts")
+
+
 # --- keyed state in hash buckets ---------------------------------------------
 
 BUCKET_STATE = "keys array<string>, states array<string>"
@@ -387,6 +433,45 @@ def start_dashboard(log: DataFrame, out: str, checkpoint: str, lookback_minutes:
             .trigger(**_trigger(trigger or {"processingTime": "60 seconds"})).start())
 
 
+def exact_panels(events: DataFrame, n: int = 10) -> DataFrame:
+    """The dashboard's panels in one table: events per minute, and the average
+    latency and amount of the ``n`` busiest endpoints."""
+    per_minute = B.events_per_minute(events).select(
+        F.lit("events_per_minute").alias("panel"), "minute_start", F.lit(None).cast("string").alias("endpoint"), "event_count",
+        F.lit(None).cast("double").alias("average"))
+    busiest = B.busiest_endpoints(events, n, latency_by_endpoint=F.avg("latency_ms"), amount_by_endpoint=F.avg("amount"))
+    panels = busiest.select("endpoint", "event_count", F.expr(
+        "stack(2, 'latency_by_endpoint', latency_by_endpoint, 'amount_by_endpoint', amount_by_endpoint) as (panel, average)"))
+    return per_minute.unionByName(panels.withColumn("minute_start", F.lit(None).cast("timestamp")))
+
+
+def start_exact_dashboard(log: DataFrame, out: str, checkpoint: str, lookback_minutes: int = 15, n: int = 10,
+                          trigger: dict | None = None):
+    """Refresh the dashboard's panels from the single events of the trailing window.
+
+    The window ends at the newest event, to the microsecond, so sums of whole minutes
+    wouldn't do.  Each refresh adds its events to those of the last one, drops what has
+    left the window, and writes both the events and the panels as a new version.  As the
+    newest event only moves on, no event that counts in the end is dropped early, and
+    the order of arrival doesn't matter."""
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        previous = _latest_version(spark, f"{out}/events", before=batch_id)
+        fresh = B.normalize_backend_events(batch).select("partition", "offset", "ts", "endpoint", "latency_ms", "amount").persist()
+        try:
+            rows = fresh if previous is None else previous.unionByName(fresh)
+            newest = F.lit(rows.agg(F.max("ts")).first()[0]).cast("timestamp")
+            trailing = rows.filter(F.col("ts") >= newest - F.expr(f"INTERVAL {lookback_minutes} MINUTES")).dropDuplicates(["partition", "offset"])
+            trailing.write.mode("overwrite").parquet(_snapshot_path(f"{out}/events", batch_id))
+        finally:
+            fresh.unpersist()
+        kept = spark.read.schema(trailing.schema).parquet(_snapshot_path(f"{out}/events", batch_id))
+        exact_panels(kept, n).write.mode("overwrite").parquet(_snapshot_path(f"{out}/panels", batch_id))
+
+    return (log.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
+            .trigger(**_trigger(trigger or {"processingTime": "60 seconds"})).start())
+
+
 # --- outbox relay ------------------------------------------------------------
 
 def start_outbox_relay(outbox: DataFrame, records: Sink, sent_marks: Sink, checkpoint: str,
