@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystream.functions.components import connected_components
+from paystream.llm.bloom import hash_filter, may_hold
 from paystream.llm.textbatches import Polynomial, distinct, groups, mix, text_bytes, words
 
 #: Minwise tokens kept for each text.
@@ -137,7 +138,6 @@ def near_texts(docs: DataFrame, percent: int = 80, length: int = 5, trees: int =
 
     def grown(nodes: DataFrame) -> DataFrame:
         """Members (node, key) of nodes with several texts, with the number of texts and one of them."""
-        nodes = nodes.checkpoint()
         return nodes.join(nodes.groupBy("node").agg(F.count(F.lit(1)).alias("texts"), F.min("key").alias("one")).filter("texts > 1"), "node").checkpoint()
 
     roots = F.array(*[F.xxhash64(F.lit(t), _token(F.lit(t))) for t in range(trees)])
@@ -157,20 +157,31 @@ def near_texts(docs: DataFrame, percent: int = 80, length: int = 5, trees: int =
     for level in levels[:-1]:
         last = last.union(level.filter(F.col("texts") <= small).select("node", "key"))
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        polynomial = Polynomial()
-        for batch in batches:
-            each = []
-            for first, last, own, found in shingle_sets(batch.column("text"), length, polynomial):
-                ends = np.searchsorted(own, np.arange(last - first + 1))
-                each += [found[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(each, pa.binary())], ["key", "shingles"])
-
-    wanted = classes.select("key", "doc_id", "text_hash").join(levels[0].select("key").distinct(), "key", "left_semi")
-    sets = (rows.join(wanted, [rows.text_hash == wanted.text_hash, rows.doc_id.eqNullSafe(wanted.doc_id)]).select("key", "text")
-            .dropDuplicates(["key"]).mapInArrow(read, "key binary, shingles binary").checkpoint())
+    def sets_of(pairs: DataFrame) -> DataFrame:
+        """The full sets of the texts in the pairs.  Other texts are passed over where they are read, by a filter of
+        those wanted; the few that it lets through wrongly are dropped by the join."""
+        keys = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
+        wanted = classes.select("key", "doc_id", "text_hash").join(keys, "key", "left_semi").checkpoint()
+        mark = F.xxhash64("text_hash", "doc_id")
+        passing = rows.sparkSession.sparkContext.broadcast(hash_filter(wanted.select(mark.alias("mark"))))
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            polynomial = Polynomial()
+            for batch in batches:
+                batch = batch.filter(pa.array(may_hold(passing.value, batch.column("mark").to_numpy().view(np.uint64))))
+                each = []
+                for first, last, own, found in shingle_sets(batch.column("text"), length, polynomial):
+                    ends = np.searchsorted(own, np.arange(last - first + 1))
+                    each += [found[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)]
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), pa.array(each, pa.binary())], ["doc_id", "text_hash", "shingles"])
+
+        found = rows.withColumn("mark", mark).mapInArrow(read, "doc_id bigint, text_hash bigint, shingles binary")
+        return (found.join(wanted, [found.text_hash == wanted.text_hash, found.doc_id.eqNullSafe(wanted.doc_id)])
+                .select("key", "shingles").dropDuplicates(["key"]).checkpoint())
+
     stars = with_both(stars.filter("key <> one").toDF("a", "b").distinct(), classes, "sketch")
-    links = confirm(stars.filter(may_be_alike(F.col("one"), F.col("two"), similarity)).select("a", "b"), sets, percent).checkpoint()
+    stars = stars.filter(may_be_alike(F.col("one"), F.col("two"), similarity)).select("a", "b").checkpoint()
+    links = confirm(stars, sets_of(stars), percent).checkpoint()
     grouped = connected_components(links, "a", "b").toDF("key", "group").checkpoint()
     known = last.join(grouped, "key", "left").withColumn("group", F.coalesce("group", "key"))
     mixed = (known.groupBy("node", "group").agg(F.count(F.lit(1)).alias("size"))
@@ -180,8 +191,8 @@ def near_texts(docs: DataFrame, percent: int = 80, length: int = 5, trees: int =
     apart = (open_.filter("group <> main").select("node", F.col("key").alias("x"), F.col("group").alias("gx"), F.col("sketch").alias("sx"))
              .join(open_.select("node", F.col("key").alias("y"), F.col("group").alias("gy"), F.col("sketch").alias("sy")), "node")
              .filter((F.col("gx") != F.col("gy")) & may_be_alike(F.col("sx"), F.col("sy"), similarity))
-             .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
-    links = links.union(confirm(apart, sets, percent)).checkpoint()
+             .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct().checkpoint())
+    links = links.union(confirm(apart, sets_of(apart), percent)).checkpoint()
     grouped = connected_components(links, "a", "b").toDF("key", "group")
     named = classes.select("key", "first_id").join(grouped, "key", "left").withColumn("group", F.coalesce("group", "key"))
     lowest = named.groupBy("group").agg(F.min("first_id").alias("component_id"))

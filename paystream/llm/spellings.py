@@ -10,10 +10,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystream.llm.textbatches import mix, text_bytes
+from paystream.llm.bloom import ITEM_BITS, filter_bits, may_hold
+from paystream.llm.textbatches import text_bytes
 
-#: Filter bits for each word, and how many of them a word sets.
-WORD_BITS, SET_BITS = 16, 4
 #: Edits tried at a time.
 EDITS_AT_ONCE = 1 << 20
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -76,28 +75,19 @@ def _hashes(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return factors, sums
 
 
-def _bits(hashes: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray]:
-    """The filter block of each hash and the bits that it sets there."""
-    hashes = mix(hashes)
-    mask = np.zeros(hashes.shape, np.uint64)
-    for i in range(SET_BITS):
-        mask |= np.uint64(1) << ((hashes >> np.uint64(6 * i)) & np.uint64(63))
-    return (hashes >> np.uint64(6 * SET_BITS)) % np.uint64(blocks), mask
-
-
 def word_filters(words: DataFrame, most_bytes: int) -> dict[int, np.ndarray]:
     """A blocked Bloom filter for the words of each length, as arrays of 64-bit blocks.
 
     All filters together take at most about ``most_bytes``.  If the vocabulary
     needs more, they let more wrong candidates through."""
     sizes = {r["length"]: r["count"] for r in words.groupBy(F.char_length("word").alias("length")).count().collect()}
-    share = min(1.0, most_bytes * 8 / max(1, WORD_BITS * sum(sizes.values())))
-    blocks = {length: int(count * WORD_BITS * share) // 64 + 1 for length, count in sizes.items()}
+    share = min(1.0, most_bytes * 8 / max(1, ITEM_BITS * sum(sizes.values())))
+    blocks = {length: int(count * ITEM_BITS * share) // 64 + 1 for length, count in sizes.items()}
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for letters, _ in _matrices(batch.column("word"), batch.column("n")):
-                at, mask = _bits(_hashes(letters)[1][:, -1], blocks[letters.shape[1]])
+                at, mask = filter_bits(_hashes(letters)[1][:, -1], blocks[letters.shape[1]])
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), letters.shape[1])), pa.array(at.astype(np.int64)), pa.array(mask.view(np.int64))],
                                                  ["length", "block", "mask"])
 
@@ -115,8 +105,7 @@ def _present(filters: dict[int, np.ndarray], length: int, hashes: np.ndarray) ->
     blocks = filters.get(length)
     if blocks is None:
         return np.zeros(hashes.shape, bool)
-    at, mask = _bits(hashes, len(blocks))
-    return blocks[at] & mask == mask
+    return may_hold(blocks, hashes)
 
 
 def _edits(letters: np.ndarray, alphabet: np.ndarray, filters: dict[int, np.ndarray]) -> Iterator[tuple[np.ndarray, list[bytes]]]:
