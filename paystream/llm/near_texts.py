@@ -111,7 +111,45 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return with_both(pairs, sets, "shingles").mapInArrow(compare, "a binary, b binary")
 
 
-def near_texts(docs: DataFrame, percent: int = 80, length: int = 5, trees: int = 10, small: int = 32, splits: int = 3,
+def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """The rows of each combination of numeric keys, which follow one another, as a table."""
+    held = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        held = pa.concat_tables([held, table]) if held else table
+        ids = np.stack([held.column(k).to_numpy() for k in keys])
+        ends = np.flatnonzero((ids[:, 1:] != ids[:, :-1]).any(0)) + 1
+        for first, last in zip([0, *ends[:-1]], ends):
+            yield held.slice(first, last - first)
+        held = held.slice(ends[-1]) if len(ends) else held
+    if held:
+        yield held
+
+
+def links_between(groups: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Pairs of texts of different groups with a similarity of at least ``percent`` / 100, just enough to join the groups that they link.
+
+    Each text's shingles are counted in all others at once, from lists of the texts that hold a shingle."""
+    sizes = np.array([len(s) for s in sets])
+    terms = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    order = np.argsort(terms, kind="stable")
+    holders = np.repeat(np.arange(len(sets)), sizes)[order]
+    bounds = np.searchsorted(terms[order], np.arange(terms.max() + 2))
+    label, links = np.unique(groups, return_inverse=True)[1], []
+    for i, own in enumerate(np.split(terms, np.cumsum(sizes)[:-1])):
+        if (label == label[i]).all():
+            break
+        many = bounds[own + 1] - bounds[own]
+        places = np.repeat(bounds[own] - np.cumsum(many) + many, many) + np.arange(many.sum())
+        common = np.bincount(holders[places], minlength=len(sets))
+        for j in np.flatnonzero((label != label[i]) & (100 * common >= percent * (sizes + sizes[i] - common))).tolist():
+            if label[j] != label[i]:
+                links.append((i, j))
+                label[label == label[j]] = label[i]
+    return links
+
+
+def near_texts(docs: DataFrame, percent: int = 80, length: int = 5, trees: int = 10, small: int = 32, splits: int = 3, block: int = 2048,
                doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Group texts whose sets of word shingles have a Jaccard similarity of at least ``percent`` / 100.
 
@@ -126,8 +164,10 @@ def near_texts(docs: DataFrame, percent: int = 80, length: int = 5, trees: int =
     share; nodes with more than ``small`` texts branch up to ``splits`` times more, by one
     or two further tokens.  In each node every text is compared with one of
     them, so that copies are linked without comparing all pairs.  Then the last
-    nodes are compared exhaustively, but for pairs that are in one group by now.
-    All links are confirmed on the full sets.  A pair of just 80 % shares a last
+    nodes are compared exhaustively, but for pairs that are in one group by now:
+    small nodes by a join, and crowded ones inside a task, which holds at most
+    two blocks of ``block`` texts and returns no more links than it needs to join
+    groups.  All links are confirmed on the full sets.  A pair of just 80 % shares a last
     node of some tree with a chance of over 99 %, and closer pairs more often."""
     rows = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
     sketched = sketch_texts(rows, length).checkpoint()
@@ -151,11 +191,11 @@ def near_texts(docs: DataFrame, percent: int = 80, length: int = 5, trees: int =
         branching = large.select("node", "key", F.explode(places).alias("place")).join(classes.select("key", "tokens"), "key")
         levels.append(grown(branching.select("key", F.xxhash64("node", "place", _token(F.col("place").cast("int"))).alias("node"))))
     stars = levels[0].select("one", "key")
-    last = levels[-1].select("node", "key")
+    last = levels[-1].select("node", "key", "texts")
     for level in levels[1:]:
         stars = stars.union(level.select("one", "key"))
     for level in levels[:-1]:
-        last = last.union(level.filter(F.col("texts") <= small).select("node", "key"))
+        last = last.union(level.filter(F.col("texts") <= small).select("node", "key", "texts"))
 
     def sets_of(pairs: DataFrame) -> DataFrame:
         """The full sets of the texts in the pairs.  Other texts are passed over where they are read, by a filter of
@@ -188,11 +228,28 @@ def near_texts(docs: DataFrame, percent: int = 80, length: int = 5, trees: int =
              .groupBy("node").agg(F.count(F.lit(1)).alias("groups"), F.max(F.struct("size", "group")).alias("main"))
              .filter("groups > 1").select("node", F.col("main.group").alias("main")))
     open_ = known.join(mixed, "node").join(classes.select("key", "sketch"), "key").checkpoint()
-    apart = (open_.filter("group <> main").select("node", F.col("key").alias("x"), F.col("group").alias("gx"), F.col("sketch").alias("sx"))
-             .join(open_.select("node", F.col("key").alias("y"), F.col("group").alias("gy"), F.col("sketch").alias("sy")), "node")
+    in_small = open_.filter(F.col("texts") <= small)
+    apart = (in_small.filter("group <> main").select("node", F.col("key").alias("x"), F.col("group").alias("gx"), F.col("sketch").alias("sx"))
+             .join(in_small.select("node", F.col("key").alias("y"), F.col("group").alias("gy"), F.col("sketch").alias("sy")), "node")
              .filter((F.col("gx") != F.col("gy")) & may_be_alike(F.col("sx"), F.col("sy"), similarity))
              .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct().checkpoint())
-    links = links.union(confirm(apart, sets_of(apart), percent)).checkpoint()
+    crowded = open_.filter(F.col("texts") > small).select("node", "key", "group", F.ceil(F.col("texts") / block).alias("blocks")).checkpoint()
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in sorted_groups(batches, ["node", "first", "second"]):
+            keys = table.column("key").to_pylist()
+            sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("shingles")]
+            found = links_between(np.array(table.column("group").to_pylist(), object), sets, percent)
+            yield pa.RecordBatch.from_arrays([pa.array([keys[p[i]] for p in found], pa.binary()) for i in (0, 1)], ["a", "b"])
+
+    own = F.pmod(F.xxhash64("key"), "blocks")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    dealt = (crowded.withColumns({"own": own, "other": other}).select("node", "key", "group", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"))
+             .join(sets_of(crowded.select(F.col("key").alias("a"), F.col("key").alias("b"))), "key"))
+    n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    inside = (dealt.repartition(n, "node", "first", "second").sortWithinPartitions("node", "first", "second")
+              .select("node", "first", "second", "key", "group", "shingles").mapInArrow(compare, "a binary, b binary"))
+    links = links.union(confirm(apart, sets_of(apart), percent)).union(inside).checkpoint()
     grouped = connected_components(links, "a", "b").toDF("key", "group")
     named = classes.select("key", "first_id").join(grouped, "key", "left").withColumn("group", F.coalesce("group", "key"))
     lowest = named.groupBy("group").agg(F.min("first_id").alias("component_id"))
