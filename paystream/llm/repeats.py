@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from paystream.llm.textbatches import Polynomial, groups, text_bytes
 
 RUNS = ["mark", "body", "start", "size", "again"]
+#: Strings that are ruled out together when runs differ.
+PIECE = 16
 
 
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -68,6 +70,85 @@ def _runs(docs: DataFrame, length: int) -> DataFrame:
     return docs.select("text_hash", "text").mapInArrow(cut, "text_hash bigint, mark bigint, body bigint, start int, size int, again boolean")
 
 
+def find_pieces(data: np.ndarray, bounds: np.ndarray, length: int, polynomial: Polynomial) -> tuple[np.ndarray, ...]:
+    """Cut runs into pieces of up to ``PIECE`` strings by their distance from the run's mark.
+
+    Each row of the data holds one run.  The distance is a property of the string, so equal strings lie in equal places of their
+    pieces, and have the piece's core in common: the bytes that any string at these distances holds.  Returns row, hash of
+    the core, start in the row and number of strings."""
+    half = length // 2
+    sums = polynomial.prefixes(data)
+    hashes = polynomial.windows(sums, half)
+    marks = sliding_min(hashes, length - half + 1)[bounds[:-1]]
+    of_row = np.repeat(np.arange(len(marks)), np.diff(bounds))
+    at = np.arange(len(hashes))
+    mark_from = np.minimum.accumulate(np.where(hashes == marks[of_row[:len(hashes)]], at, len(data))[::-1])[::-1]
+    strings = np.flatnonzero(np.arange(len(data)) <= bounds[1:][of_row] - length)
+    rows, place = of_row[strings], mark_from[strings]
+    last = place - (place - strings) // PIECE * PIECE
+    first = np.flatnonzero(np.append(True, (last[1:] != last[:-1]) | (place[1:] != place[:-1]) | (rows[1:] != rows[:-1])))
+    cores = polynomial.stretches(sums, last[first], last[first] - PIECE + 1 + length)
+    return rows[first], cores, strings[first] - bounds[rows[first]], np.diff(np.append(first, len(strings)))
+
+
+def _single_places(texts: DataFrame, length: int) -> DataFrame:
+    """Where the strings start that are repeated although their run as a whole isn't: ``text_hash`` and ``start``.
+
+    The bytes of open runs are cut out of the texts once.  Pieces whose core occurs nowhere else are ruled out; the
+    strings of all others are compared one by one."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, content, own in zip(batch.column("text_hash").to_pylist(), batch.column("text"), batch.column("runs").to_pylist(), strict=True):
+                runs = [r for r in own if r["open"]]
+                if runs:
+                    data = content.as_buffer()
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([name] * len(runs)), pa.array([r["start"] for r in runs], pa.int32()), pa.array([r["decided"] for r in runs]),
+                         pa.array([data[r["start"]:r["start"] + r["size"] + length - 1].to_pybytes() for r in runs], pa.binary())],
+                        ["text_hash", "run", "decided", "bytes"])
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        polynomial = Polynomial()
+        for batch in batches:
+            data, bounds = text_bytes(batch.column("bytes"))
+            names, runs = batch.column("text_hash").to_numpy(), batch.column("run").to_numpy()
+            for first, last in groups(bounds):
+                rows, cores, starts, sizes = find_pieces(data[bounds[first]:bounds[last]], bounds[first:last + 1] - bounds[first], length, polynomial)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x) for x in (cores.view(np.int64), names[first + rows], runs[first + rows], starts.astype(np.int32), sizes.astype(np.int32))],
+                    ["core", "text_hash", "run", "start", "size"])
+
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        polynomial = Polynomial()
+        for batch in batches:
+            data, bounds = text_bytes(batch.column("bytes"))
+            own = batch.column("pieces")
+            parts = own.flatten()
+            row = np.repeat(np.arange(len(own)), own.value_lengths().to_numpy())
+            starts, sizes = parts.field("start").to_numpy(), parts.field("size").to_numpy().astype(np.int64)
+            names, runs, decided = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("text_hash", "run", "decided"))
+            edges = np.searchsorted(row, np.arange(len(own) + 1))
+            for first, last in groups(bounds):
+                some = slice(edges[first], edges[last])
+                within = np.arange(sizes[some].sum()) - np.repeat(np.cumsum(sizes[some]) - sizes[some], sizes[some])
+                of_row, offset = np.repeat(row[some], sizes[some]), np.repeat(starts[some], sizes[some]) + within
+                at = bounds[of_row] - bounds[first] + offset
+                sums = polynomial.prefixes(data[bounds[first]:bounds[last]])
+                head, whole = (polynomial.stretches(sums, at, at + n).view(np.int64) for n in (length // 2, length))
+                place = np.where(decided[of_row], -1, runs[of_row] + offset).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (head, whole, names[of_row], place)], ["head", "string", "text_hash", "start"])
+
+    opened = (texts.select("text_hash", "text", "runs").mapInArrow(cut, "text_hash bigint, run int, decided boolean, bytes binary")
+              .repartition("text_hash", "run"))
+    cut_up = opened.select("text_hash", "run", "bytes").mapInArrow(pieces, "core bigint, text_hash bigint, run int, start int, size int")
+    cores = cut_up.groupBy("core").agg(F.count(F.lit(1)).alias("times")).filter("times > 1").select("core")
+    close = cut_up.join(cores, "core").groupBy("text_hash", "run").agg(F.collect_list(F.struct("start", "size")).alias("pieces"))
+    single = (opened.join(close, ["text_hash", "run"]).select("text_hash", "run", "decided", "bytes", "pieces")
+              .mapInArrow(strings, "head bigint, string bigint, text_hash bigint, start int"))
+    twice = single.groupBy("head", "string").agg(F.count(F.lit(1)).alias("times")).filter("times > 1").select("head", "string")
+    return single.filter("start >= 0").join(twice, ["head", "string"]).select("text_hash", "start")
+
+
 def merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Overlapping and touching spans joined."""
     order = np.argsort(starts, kind="stable")
@@ -85,10 +166,11 @@ def repeated_spans(docs: DataFrame, length: int = 200, text: str = "text") -> Da
     or another; copies of a text count as elsewhere.  Texts without such strings,
     and null or empty ones, have no row.
 
-    Strings are compared by 64-bit hashes, in two steps.  Runs of strings that
-    occur as a whole more than once are decided with one row for each run.  Only
-    runs that share their mark with a different one, as at the ends of a repeated
-    passage, are decided string by string."""
+    Strings are equal when two 64-bit hashes are: that of all bytes, and that of a
+    part.  Runs of strings that occur as a whole more than once are decided with one
+    row for each run.  Only runs that share their mark with a different one, as at
+    the ends of a repeated passage, are cut into pieces, and only pieces that have
+    their core in common with another are decided string by string."""
     rows = docs.select(F.xxhash64(text).alias("text_hash"), F.col(text).alias("text")).filter(F.octet_length("text") >= length)
     runs = _runs(rows, length)
     marks = (runs.groupBy("mark").agg(F.count(F.lit(1)).alias("total"), F.max("again").alias("again"))
@@ -105,23 +187,7 @@ def repeated_spans(docs: DataFrame, length: int = 200, text: str = "text") -> Da
              .filter("decided or open").select("text_hash", "start", "size", "decided", "open"))
     spans = found.groupBy("text_hash").agg(F.sort_array(F.collect_set(F.struct("start", "size", "decided", "open"))).alias("runs")).checkpoint()
     texts = rows.groupBy("text_hash").agg(F.first("text").alias("text")).join(spans, "text_hash")
-
-    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        polynomial = Polynomial()
-        for batch in batches:
-            for name, content, own in zip(batch.column("text_hash").to_pylist(), batch.column("text"), batch.column("runs").to_pylist(), strict=True):
-                places = [np.arange(r["start"], r["start"] + r["size"]) for r in own if r["open"]]
-                if places:
-                    at = np.concatenate(places)
-                    undecided = np.repeat([not r["decided"] for r in own if r["open"]], [len(p) for p in places])
-                    sums = polynomial.prefixes(np.frombuffer(content.as_buffer(), np.uint8))
-                    hashes = polynomial.stretches(sums, at, at + length).view(np.int64)
-                    yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(np.full(len(at), name)), pa.array(np.where(undecided, at, -1).astype(np.int32))],
-                                                     ["string", "text_hash", "start"])
-
-    single = texts.select("text_hash", "text", "runs").mapInArrow(strings, "string bigint, text_hash bigint, start int")
-    twice = single.groupBy("string").agg(F.count(F.lit(1)).alias("times")).filter("times > 1").select("string")
-    places = single.filter("start >= 0").join(twice, "string").groupBy("text_hash").agg(F.collect_list("start").alias("places"))
+    places = _single_places(texts, length).groupBy("text_hash").agg(F.collect_list("start").alias("places"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
