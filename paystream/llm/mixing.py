@@ -78,11 +78,14 @@ def mixed_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
     """All columns of the rows that a mix takes: a row for each time, the last cut after the words taken from it.
 
     Texts without words aren't taken."""
-    keyed = docs.withColumns({"_id": F.coalesce(F.col(doc_id).cast("bigint"), F.lit(0)), "_hash": F.xxhash64(text), "_words": word_count(F.col(text))})
-    taken = mix_sources(keyed.select("_id", "_hash", "_words", F.col(source).alias("source")), size="_words", tie=("_id", "_hash"), **settings)
+    keyed = docs.select(
+        F.struct("*").alias("row"), F.col(text).alias("text"), F.col(source).alias("source"),
+        F.coalesce(F.col(doc_id).cast("bigint"), F.lit(0)).alias("_id"), F.xxhash64(text).alias("_hash"), word_count(F.col(text)).alias("_words"))
+    taken = mix_sources(keyed.select("_id", "_hash", "_words", "source"), size="_words", tie=("_id", "_hash"), **settings)
     taken = taken.filter("taken > 0").groupBy("_id", "_hash").agg(F.sum("taken").alias("_taken"))
     whole, rest = F.floor(F.col("_taken") / F.col("_words")), F.col("_taken") % F.col("_words")
     parts = F.when(rest > 0, F.concat(F.array_repeat(F.col("_words"), whole.cast("int")), F.array(rest))).otherwise(F.array_repeat(F.col("_words"), whole.cast("int")))
-    cut = F.array_join(F.slice(F.split(text, WORD_END), 1, F.col("_part").cast("int")), "")
+    cut = F.array_join(F.slice(F.split("text", WORD_END), 1, F.col("_part").cast("int")), "")
+    taken_text = F.when(F.col("_part") < F.col("_words"), cut).otherwise(F.col("text"))
     return (keyed.dropDuplicates(["_id", "_hash"]).join(taken, ["_id", "_hash"]).withColumn("_part", F.explode(parts))
-            .withColumn(text, F.when(F.col("_part") < F.col("_words"), cut).otherwise(F.col(text))).select(*docs.columns))
+            .select(*(taken_text.alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns)))

@@ -263,5 +263,5 @@ def one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **s
     """All rows and columns of one document from each group of near-duplicates, and of those without words."""
     kept = near_texts(docs, doc_id=doc_id, text=text, **settings).filter("kept").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
     keys = [F.col("_own_id").eqNullSafe(F.col("_id")), F.col("_own_hash") == F.col("_hash")]
-    return (docs.withColumns({"_own_id": F.col(doc_id).cast("bigint"), "_own_hash": F.xxhash64(text)})
-            .join(kept, keys, "left_semi").dropDuplicates(["_own_id", "_own_hash"]).select(*docs.columns))
+    return (docs.select(F.struct("*").alias("row"), F.col(doc_id).cast("bigint").alias("_own_id"), F.xxhash64(text).alias("_own_hash"))
+            .join(kept, keys, "left_semi").dropDuplicates(["_own_id", "_own_hash"]).select("row.*"))

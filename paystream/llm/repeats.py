@@ -75,7 +75,7 @@ def find_pieces(data: np.ndarray, bounds: np.ndarray, length: int, polynomial: P
 
     Each row of the data holds one run.  The distance is a property of the string, so equal strings lie in equal places of their
     pieces, and have the piece's core in common: the bytes that any string at these distances holds.  Returns row, hash of
-    the core, start in the row and number of strings."""
+    the core, hash of all bytes of the piece, start in the row and number of strings."""
     half = length // 2
     sums = polynomial.prefixes(data)
     hashes = polynomial.windows(sums, half)
@@ -88,14 +88,16 @@ def find_pieces(data: np.ndarray, bounds: np.ndarray, length: int, polynomial: P
     last = place - (place - strings) // PIECE * PIECE
     first = np.flatnonzero(np.append(True, (last[1:] != last[:-1]) | (place[1:] != place[:-1]) | (rows[1:] != rows[:-1])))
     cores = polynomial.stretches(sums, last[first], last[first] - PIECE + 1 + length)
-    return rows[first], cores, strings[first] - bounds[rows[first]], np.diff(np.append(first, len(strings)))
+    sizes = np.diff(np.append(first, len(strings)))
+    bodies = polynomial.stretches(sums, strings[first], strings[first] + sizes + length - 1)
+    return rows[first], cores, bodies, strings[first] - bounds[rows[first]], sizes
 
 
-def _single_places(texts: DataFrame, length: int) -> DataFrame:
-    """Where the strings start that are repeated although their run as a whole isn't: ``text_hash`` and ``start``.
+def _places_in_runs(texts: DataFrame, length: int) -> DataFrame:
+    """Where strings start that are repeated although their run as a whole isn't: ``text_hash``, ``start`` and how many from there on.
 
-    The bytes of open runs are cut out of the texts once.  Pieces whose core occurs nowhere else are ruled out; the
-    strings of all others are compared one by one."""
+    The bytes of open runs are cut out of the texts once.  Pieces that occur twice are decided as a whole, and those whose
+    core occurs nowhere else are ruled out.  Of pieces that share their core with a different one, the strings are compared one by one."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content, own in zip(batch.column("text_hash").to_pylist(), batch.column("text"), batch.column("runs").to_pylist(), strict=True):
@@ -113,10 +115,10 @@ def _single_places(texts: DataFrame, length: int) -> DataFrame:
             data, bounds = text_bytes(batch.column("bytes"))
             names, runs = batch.column("text_hash").to_numpy(), batch.column("run").to_numpy()
             for first, last in groups(bounds):
-                rows, cores, starts, sizes = find_pieces(data[bounds[first]:bounds[last]], bounds[first:last + 1] - bounds[first], length, polynomial)
+                rows, cores, bodies, starts, sizes = find_pieces(data[bounds[first]:bounds[last]], bounds[first:last + 1] - bounds[first], length, polynomial)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in (cores.view(np.int64), names[first + rows], runs[first + rows], starts.astype(np.int32), sizes.astype(np.int32))],
-                    ["core", "text_hash", "run", "start", "size"])
+                    [pa.array(x) for x in (cores.view(np.int64), bodies.view(np.int64), names[first + rows], runs[first + rows], starts.astype(np.int32), sizes.astype(np.int32))],
+                    ["core", "body", "text_hash", "run", "start", "size"])
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         polynomial = Polynomial()
@@ -126,6 +128,7 @@ def _single_places(texts: DataFrame, length: int) -> DataFrame:
             parts = own.flatten()
             row = np.repeat(np.arange(len(own)), own.value_lengths().to_numpy())
             starts, sizes = parts.field("start").to_numpy(), parts.field("size").to_numpy().astype(np.int64)
+            settled = parts.field("decided").to_numpy(zero_copy_only=False)
             names, runs, decided = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("text_hash", "run", "decided"))
             edges = np.searchsorted(row, np.arange(len(own) + 1))
             for first, last in groups(bounds):
@@ -135,18 +138,27 @@ def _single_places(texts: DataFrame, length: int) -> DataFrame:
                 at = bounds[of_row] - bounds[first] + offset
                 sums = polynomial.prefixes(data[bounds[first]:bounds[last]])
                 head, whole = (polynomial.stretches(sums, at, at + n).view(np.int64) for n in (length // 2, length))
-                place = np.where(decided[of_row], -1, runs[of_row] + offset).astype(np.int32)
+                known = decided[of_row] | np.repeat(settled[some], sizes[some])
+                place = np.where(known, -1, runs[of_row] + offset).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in (head, whole, names[of_row], place)], ["head", "string", "text_hash", "start"])
 
     opened = (texts.select("text_hash", "text", "runs").mapInArrow(cut, "text_hash bigint, run int, decided boolean, bytes binary")
               .repartition("text_hash", "run"))
-    cut_up = opened.select("text_hash", "run", "bytes").mapInArrow(pieces, "core bigint, text_hash bigint, run int, start int, size int")
-    cores = cut_up.groupBy("core").agg(F.count(F.lit(1)).alias("times")).filter("times > 1").select("core")
-    close = cut_up.join(cores, "core").groupBy("text_hash", "run").agg(F.collect_list(F.struct("start", "size")).alias("pieces"))
+    # all columns are read here too, so that both uses share one shuffle
+    cut_up = opened.mapInArrow(pieces, "core bigint, body bigint, text_hash bigint, run int, start int, size int")
+    kinds = cut_up.groupBy("core", "body").agg(F.count(F.lit(1)).alias("times"), F.min(F.struct("text_hash", "run", "start")).alias("one"))
+    mixed = kinds.groupBy("core").agg(F.count(F.lit(1)).alias("bodies")).filter("bodies > 1").select("core", F.lit(True).alias("mixed"))
+    known = (kinds.join(mixed, "core", "left").select("core", "body", (F.col("times") > 1).alias("decided"), F.when(F.col("mixed"), F.col("one")).alias("one"))
+             .filter("decided or one is not null"))
+    found = (cut_up.join(known, ["core", "body"])
+             .withColumn("open", F.coalesce(F.col("one") == F.struct("text_hash", "run", "start"), F.lit(False)))
+             .filter("decided or open").select("text_hash", "run", "start", "size", "decided", "open"))
+    close = found.filter("open").groupBy("text_hash", "run").agg(F.collect_list(F.struct("start", "size", "decided")).alias("pieces"))
     single = (opened.join(close, ["text_hash", "run"]).select("text_hash", "run", "decided", "bytes", "pieces")
               .mapInArrow(strings, "head bigint, string bigint, text_hash bigint, start int"))
     twice = single.groupBy("head", "string").agg(F.count(F.lit(1)).alias("times")).filter("times > 1").select("head", "string")
-    return single.filter("start >= 0").join(twice, ["head", "string"]).select("text_hash", "start")
+    return (single.filter("start >= 0").join(twice, ["head", "string"]).select("text_hash", "start", F.lit(1).alias("size"))
+            .unionByName(found.filter("decided").select("text_hash", (F.col("run") + F.col("start")).alias("start"), "size")))
 
 
 def merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -157,14 +169,14 @@ def merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts[new], reach[np.append(np.flatnonzero(new)[1:] - 1, len(reach) - 1)]
 
 
-def repeated_spans(docs: DataFrame, length: int = 200, text: str = "text") -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = 200, text: str = "text", whole_characters: bool = False) -> DataFrame:
     """For each distinct text with repeated strings of ``length`` bytes: the text, the removed spans and what is left.
 
     Returns ``text_hash`` (xxhash64 of the text), ``starts`` and ``ends`` of the
     maximal spans in bytes, and ``kept``, the remaining bytes.  A byte goes if any string of
     ``length`` bytes over it also starts elsewhere in the table, in the same text
     or another; copies of a text count as elsewhere.  Texts without such strings,
-    and null or empty ones, have no row.
+    and null or empty ones, have no row.  With ``whole_characters``, a character that loses some of its bytes goes as a whole.
 
     Strings are equal when two 64-bit hashes are: that of all bytes, and that of a
     part.  Runs of strings that occur as a whole more than once are decided with one
@@ -187,7 +199,7 @@ def repeated_spans(docs: DataFrame, length: int = 200, text: str = "text") -> Da
              .filter("decided or open").select("text_hash", "start", "size", "decided", "open"))
     spans = found.groupBy("text_hash").agg(F.sort_array(F.collect_set(F.struct("start", "size", "decided", "open"))).alias("runs")).checkpoint()
     texts = rows.groupBy("text_hash").agg(F.first("text").alias("text")).join(spans, "text_hash")
-    places = _single_places(texts, length).groupBy("text_hash").agg(F.collect_list("start").alias("places"))
+    places = _places_in_runs(texts, length).groupBy("text_hash").agg(F.collect_list(F.struct("start", "size")).alias("places"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -195,9 +207,14 @@ def repeated_spans(docs: DataFrame, length: int = 200, text: str = "text") -> Da
             for name, content, own, more in zip(batch.column("text_hash").to_pylist(), batch.column("text"), batch.column("runs").to_pylist(),
                                                 batch.column("places").to_pylist(), strict=True):
                 data = np.frombuffer(content.as_buffer(), np.uint8)
-                whole = [(r["start"], r["start"] + r["size"] + length - 1) for r in own if r["decided"]] + [(p, p + length) for p in more or ()]
+                whole = [(r["start"], r["start"] + r["size"] + length - 1) for r in own if r["decided"]] + [(p["start"], p["start"] + p["size"] + length - 1) for p in more or ()]
                 if whole:
-                    starts, ends = merged(*np.array(whole, np.int64).T)
+                    starts, ends = np.array(whole, np.int64).T
+                    if whole_characters:  # at most three bytes continue a character
+                        inside = np.append(data & 0xC0 == 0x80, False)
+                        for _ in range(3):
+                            starts, ends = starts - inside[starts], ends + inside[ends]
+                    starts, ends = merged(starts, ends)
                     change = np.zeros(len(data) + 1, np.int8)
                     change[starts] += 1
                     change[ends] -= 1
@@ -213,8 +230,8 @@ def repeated_spans(docs: DataFrame, length: int = 200, text: str = "text") -> Da
 def without_repeats(docs: DataFrame, length: int = 200, text: str = "text") -> DataFrame:
     """All rows and columns, with repeated strings removed from the texts.
 
-    Characters that lose some of their bytes are replaced by the replacement character; other rows stay as they are."""
-    kept = repeated_spans(docs, length, text).select(F.col("text_hash").alias("_hash"), F.col("kept").alias("_kept"))
-    fixed = F.when(F.col("_kept").isNull(), F.col(text)).otherwise(F.make_valid_utf8(F.col("_kept").cast("string")))
-    return (docs.withColumn("_hash", F.xxhash64(text)).join(kept, "_hash", "left").withColumn(text, fixed).select(*docs.columns))
-
+    Characters that lose some of their bytes go as a whole; texts without repeated strings, null and empty ones stay as
+    they are, and an empty table stays empty.  All copies of a repeated row are kept, each with what is left of its text."""
+    kept = repeated_spans(docs, length, text, whole_characters=True).select("text_hash", F.col("kept").cast("string").alias("kept"))
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64(text).alias("text_hash")).join(kept, "text_hash", "left")
+    return rows.select(*(F.coalesce("kept", F.col("row")[c]).alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns))
