@@ -102,3 +102,22 @@ def fixed_windows(df: DataFrame, key: str, order: list[str], length_seconds: int
     marked = timed.join(opened.withColumn("_opens", F.lit(True)), [key, "_t"], "left")
     found = latest_marker(marked, [key], order, order[0], F.coalesce("_opens", F.lit(False)), "_window", f"{max(3600, 4 * length_seconds)} seconds")
     return found.withColumn(name, F.col(f"_window.{order[0]}")).select(*df.columns, name)
+
+
+def totals_before(df: DataFrame, keys: list[str], order: list[str], bucket: Column, totals: dict) -> DataFrame:
+    """Adds, for each name in ``totals``, an aggregate over all earlier rows of the key (null where there are none).
+
+    ``totals`` maps a name to a pair: ``F.sum`` or ``F.max``, and a column.  ``bucket``
+    never falls along ``order``, and keys aren't null."""
+    d = df.withColumns({"_b": bucket, **{f"_in_{n}": c for n, (_, c) in totals.items()}})
+    earlier = Window.partitionBy(*keys, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_buckets = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (d.groupBy(*keys, "_b").agg(*[f(f"_in_{n}").alias(f"_all_{n}") for n, (f, _) in totals.items()])
+             .select(*keys, "_b", *[f(f"_all_{n}").over(earlier_buckets).alias(f"_carry_{n}") for n, (f, _) in totals.items()]))
+    within = d.select(*df.columns, "_b", *[f(f"_in_{n}").over(earlier).alias(f"_own_{n}") for n, (f, _) in totals.items()])
+
+    def both(name: str, function) -> Column:
+        own, carried = F.col(f"_own_{name}"), F.col(f"_carry_{name}")
+        together = own + carried if function is F.sum else F.greatest(own, carried)
+        return F.coalesce(together, own, carried).alias(name)
+    return within.join(carry, [*keys, "_b"]).select(*df.columns, *[both(n, f) for n, (f, _) in totals.items()])

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paystream.functions.components import connected_components
+from paystream.functions.text import strip_control
 
 USER_COLUMNS = ["id", "email", "first_name", "last_name", "role", "hashed_password"]
 _OUT_SCHEMA = ("kind string, id string, email string, first_name string, last_name string, role string, "
@@ -146,6 +147,26 @@ def rejected_changes(changes: DataFrame) -> DataFrame:
     return apply_changes(changes).filter(F.col("kind") == "rejected").select("seq", "id", "email", "reason")
 
 
+def user_versions(changes: DataFrame, stored: DataFrame) -> DataFrame:
+    """Every version of each user's public values, with the time from which and until which it held.
+
+    Starts from the stored users, whose first version has no ``valid_from``, and
+    follows the changes that ``apply_changes`` accepts.  A change that leaves all
+    public values as they are, such as a new password, starts no version.  The
+    current version has no ``valid_to``."""
+    public = ["email", "first_name", "last_name", "role"]
+    refused = apply_changes(changes, stored).filter(F.col("kind") == "rejected").select("seq")
+    steps = (changes.join(refused, "seq", "left_anti").select("id", "seq", F.lower(strip_control("op")).alias("op"), *public, "changed_at")
+             .unionByName(stored.select("id", F.lit("create").alias("op"), *public), allowMissingColumns=True))
+    in_turn = Window.partitionBy("id").orderBy(F.col("seq").asc_nulls_first())
+    values = F.struct(*public)
+    turns = (steps.withColumn("changed", (F.col("op") != "update") | ~values.eqNullSafe(F.lag(values).over(in_turn)))
+             .filter("changed").withColumns({
+                 "version": F.count_if(F.col("op") != "delete").over(in_turn).cast("int"),
+                 "valid_to": F.lead("changed_at").over(in_turn)}))
+    return turns.filter(F.col("op") != "delete").select("id", "version", *public, F.col("changed_at").alias("valid_from"), "valid_to")
+
+
 def lookup(table: DataFrame, keys: DataFrame, on_key: str, on_table: str, value: str) -> DataFrame:
     """Each key with ``found`` and the matching row's ``value`` (null on a miss)."""
     t = table.select(F.col(on_table).alias("_k"), F.col(value).alias("_val"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from paystream.operators import alerts as A
 from paystream.operators import ingest as I
+from paystream.operators import transactions as X
 from paystream.operators.stored_ledger import StoredLedger
 from paystream.plans.publish import publish
 from paystream.session import new_work_dir, prepare
@@ -75,3 +76,20 @@ def ledger_upsert_incremental(spark: SparkSession, root: str, store: str | None
 def account_positions_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily account statement from the transfers ledger."""
     return I.account_positions(ingest_transfers(spark, root))
+
+
+def double_charges(spark: SparkSession, root: str) -> DataFrame:
+    """Payments of the ledger, stored ones included, that were probably charged a second time under a new id."""
+    accepted = I.accepted_requests(requests(spark, root), "payment")
+    ledger = I.upsert(read_table(spark, root, "payments_ledger"), I.ledger_rows(accepted, "payment"), key="id", order="request_id")
+    return X.double_charges(ledger)
+
+
+def transaction_features(spark: SparkSession, root: str) -> DataFrame:
+    """What was known about the account just before each accepted payment and transfer."""
+    return X.transaction_features(I.accepted_requests(requests(spark, root)))
+
+
+def trace_suspicious_funds(spark: SparkSession, root: str) -> DataFrame:
+    """Transfers that may pass on the funds of a suspicious one, each with the way back to it."""
+    return X.trace_funds(ingest_transfers(spark, root), new_work_dir(spark, "traced-funds"))

@@ -35,6 +35,11 @@ def update_user_table(spark: SparkSession, root: str) -> DataFrame:
     return _user_run(spark, root, stored).filter(F.col("kind") == "user").select(*U.USER_COLUMNS, "last_seq")
 
 
+def user_history(spark: SparkSession, root: str) -> DataFrame:
+    """Who held which role or e-mail when: all versions of each user account."""
+    return U.user_versions(_changes(spark, root), read_table(spark, root, "users"))
+
+
 def user_lookup(spark: SparkSession, root: str) -> DataFrame:
     keys = (read_table(spark, root, "login_attempts").select("login_key")
             .filter(F.col("login_key").contains("@")).distinct())
