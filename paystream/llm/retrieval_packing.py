@@ -17,7 +17,10 @@ K1, B = 1.2, 0.75
 
 
 class Shard:
-    """An inverted index of token ids over some documents, with BM25 weights from corpus-wide frequencies."""
+    """An inverted index of token ids over some documents, with BM25 weights from corpus-wide frequencies.
+
+    Terms that an eighth of the documents hold or more have a row of weights for all
+    documents instead of postings, as rows add up faster."""
 
     def __init__(self, ids: np.ndarray, bounds: np.ndarray, rarity: np.ndarray, mean_length: float) -> None:
         lengths = np.diff(bounds)
@@ -30,14 +33,23 @@ class Shard:
         norm = K1 * (1 - B + B * lengths[self.holders] / mean_length)
         self.weights = (rarity[self.terms] * times * (K1 + 1) / (times + norm)).astype(np.float32)
         self.postings = np.searchsorted(self.terms, np.arange(len(rarity) + 1))
+        common = np.flatnonzero(8 * np.diff(self.postings) >= self.documents)
+        self.row = np.full(len(rarity), -1)
+        self.row[common] = np.arange(len(common))
+        self.rows = np.zeros((len(common), self.documents), np.float32)
+        held = self.row[self.terms] >= 0
+        self.rows[self.row[self.terms[held]], self.holders[held]] = self.weights[held]
         by_document = np.argsort(self.holders, kind="stable")
         self.by_document, self.starts = by_document, np.searchsorted(self.holders[by_document], np.arange(self.documents + 1))
 
     def neighbours(self, document: int, unused: np.ndarray) -> np.ndarray:
         """Unused documents that share terms with the given one, best first."""
         own = self.terms[self.by_document[self.starts[document]:self.starts[document + 1]]]
-        spans = [slice(self.postings[t], self.postings[t + 1]) for t in own]
-        scores = np.bincount(np.concatenate([self.holders[s] for s in spans]), np.concatenate([self.weights[s] for s in spans]), self.documents) * unused
+        row = self.row[own]
+        scores = self.rows[row[row >= 0]].sum(0)
+        if spans := [slice(self.postings[t], self.postings[t + 1]) for t in own[row < 0]]:
+            scores = scores + np.bincount(np.concatenate([self.holders[s] for s in spans]), np.concatenate([self.weights[s] for s in spans]), self.documents)
+        scores *= unused
         found = np.flatnonzero(scores)
         return found[np.argsort(-scores[found], kind="stable")]
 
@@ -121,11 +133,13 @@ def pack_related(docs: DataFrame, tokenizer: str, window: int = 4096, end_id: in
     kind = np.dtype("<u2" if vocabulary <= 1 << 16 else "<u4")
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, documents, tokens = np.zeros(vocabulary, np.int64), 0, 0
+        seen, place, documents, tokens = np.zeros(vocabulary, np.int64), np.zeros(vocabulary, np.int64), 0, 0
         for batch in batches:
             for ids in batch.column("ids"):
                 own = np.frombuffer(ids.as_buffer(), kind)
-                seen += np.bincount(own, minlength=vocabulary) > 0
+                at = np.arange(len(own))
+                place[own] = at
+                seen[own[place[own] == at]] += 1  # each id once, where it stands last
                 tokens += len(own)
             documents += batch.num_rows
         terms = np.flatnonzero(seen)
