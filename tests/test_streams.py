@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from conftest import rows
 from paystream.operators import velocity as V
-from paystream.plans import abuse, alerting, logs, outbox, people
+from paystream.plans import abuse, alerting, logs, outbox, people, streams
 from paystream.sources.tables import read_table, stream_table
 from paystream.streaming import jobs as S
 from paystream.streaming.runner import Sink, latest_by_batch
@@ -195,3 +195,17 @@ def test_alert_persistence_stream_equals_batch(spark, sf001):
     assert rows(got, *cols) == rows(alerting.persist_alerts(spark, sf001), *cols)
     skipped = spark.read.parquet(f"{work}/s")
     assert skipped.count() > 0
+
+
+@pytest.mark.parametrize("job, table, columns", [
+    (streams.alert_dedupe_stream, "topic_records", ["key", "value"]),
+])
+def test_tables_of_several_files(spark, sf001, job, table, columns):
+    """A table may be a folder of files as well as a single file."""
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    data = pq.read_table(f"{sf001}/{table}.parquet")
+    os.makedirs(f"{root}/{table}.parquet")
+    for i, first in enumerate(range(0, data.num_rows, data.num_rows // 2 + 1)):
+        pq.write_table(data.slice(first, data.num_rows // 2 + 1), f"{root}/{table}.parquet/part-{i}.parquet")
+    got = rows(job(spark, root), *columns)
+    assert got and got == rows(job(spark, sf001), *columns)
