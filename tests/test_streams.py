@@ -200,6 +200,7 @@ def test_alert_persistence_stream_equals_batch(spark, sf001):
 @pytest.mark.parametrize("job, table, columns", [
     (streams.alert_dedupe_stream, "topic_records", ["key", "value"]),
     (streams.backend_events_stream, "backend_log", ["partition", "offset", "ts", "index"]),
+    (streams.dashboard_panels_exact, "backend_log", ["panel", "minute_start", "endpoint", "event_count"]),
 ])
 def test_tables_of_several_files(spark, sf001, job, table, columns):
     """A table may be a folder of files as well as a single file."""
