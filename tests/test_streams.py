@@ -202,6 +202,7 @@ def test_alert_persistence_stream_equals_batch(spark, sf001):
     (streams.backend_events_stream, "backend_log", ["partition", "offset", "ts", "index"]),
     (streams.dashboard_panels_exact, "backend_log", ["panel", "minute_start", "endpoint", "event_count"]),
     (streams.dashboard_stream, "backend_log", ["panel", "minute_start", "endpoint", "event_count"]),
+    (streams.ingest_rejects_job, "txn_requests", ["request_id", "reasons"]),
 ])
 def test_tables_of_several_files(spark, sf001, job, table, columns):
     """A table may be a folder of files as well as a single file."""
