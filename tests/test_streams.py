@@ -204,6 +204,7 @@ def test_alert_persistence_stream_equals_batch(spark, sf001):
     (streams.dashboard_stream, "backend_log", ["panel", "minute_start", "endpoint", "event_count"]),
     (streams.ingest_rejects_job, "txn_requests", ["request_id", "reasons"]),
     (streams.outbox_from_requests_job, "txn_requests", ["request_id", "aggregate_id", "payload"]),
+    (streams.request_to_alert_job, "txn_requests", ["request_id", "transaction_id", "amount"]),
 ])
 def test_tables_of_several_files(spark, sf001, job, table, columns):
     """A table may be a folder of files as well as a single file."""
