@@ -205,6 +205,7 @@ def test_alert_persistence_stream_equals_batch(spark, sf001):
     (streams.ingest_rejects_job, "txn_requests", ["request_id", "reasons"]),
     (streams.outbox_from_requests_job, "txn_requests", ["request_id", "aggregate_id", "payload"]),
     (streams.request_to_alert_job, "txn_requests", ["request_id", "transaction_id", "amount"]),
+    (streams.tag_container_logs_stream, "container_logs", ["file_path", "line_no", "message"]),
 ])
 def test_tables_of_several_files(spark, sf001, job, table, columns):
     """A table may be a folder of files as well as a single file."""
