@@ -55,6 +55,16 @@ def test_ledger_days_after_a_stop_and_out_of_order(spark):
     assert ledger.table.steps() == ["2026-03-01", "2026-03-02", "2026-03-03"]
 
 
+def test_a_ledger_day_writes_its_changes_only(spark):
+    stored = spark.range(1000).selectExpr("cast(id as string) id", "'refund' type", "1D amount", "'EUR' currency", "'a' account_id", "'{}' payload", "timestamp'2026-02-01' created_at")
+    ledger = StoredLedger(spark, folder_for("ledger"))
+    ledger.create(stored)
+    ledger.catch_up(_requests(spark, [(i, 1 + i // 60, str(i), 2) for i in range(480)]))
+    written = [spark.read.parquet(f"{ledger.table.path}/steps/{day}").count() for day in ledger.table.steps()]
+    assert written[:5] == [60, 120, 180, 240, 300] and written[5:] == [1060, 120, 180]  # merged once in eight days
+    assert ledger.current().groupBy("amount").count().orderBy("amount").collect() == [(1, 520), (2, 480)]
+
+
 def _user_model(stored, changes):
     """Users by id, with the rules applied one change after the other."""
     users = {u.id: (u.email, u.first_name, u.last_name, u.role, u.hashed_password, None) for u in stored.itertuples()}
