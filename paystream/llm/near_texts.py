@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystream.functions.components import connected_components
+from paystream.functions.written import written
 from paystream.llm.bloom import hash_filter, may_hold
 from paystream.llm.textbatches import Polynomial, distinct, groups, mix, text_bytes, words
 
@@ -77,7 +78,7 @@ def _token(place: Column) -> Column:
 
 def small_side(rows: DataFrame, most: int = 100_000) -> DataFrame:
     """The rows written down, and marked for broadcasting if there are few of them."""
-    rows = rows.checkpoint()
+    rows = written(rows)
     return F.broadcast(rows) if rows.count() <= most else rows
 
 
@@ -171,14 +172,15 @@ def near_texts(docs: DataFrame, percent: int = 80, length: int = 5, trees: int =
     node of some tree with a chance of over 99 %, and closer pairs more often."""
     rows = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
     sketched = sketch_texts(rows, length).checkpoint()
-    classes = (sketched.filter("n_shingles > 0").groupBy("key")
-               .agg(F.min(F.struct("doc_id", "text_hash")).alias("at"), F.min("doc_id").alias("first_id"), F.min("tokens").alias("tokens"), F.min("sketch").alias("sketch"))
-               .select("key", "at.*", "first_id", "tokens", "sketch").checkpoint())
+    classes = written(
+        sketched.filter("n_shingles > 0").groupBy("key")
+        .agg(F.min(F.struct("doc_id", "text_hash")).alias("at"), F.min("doc_id").alias("first_id"), F.min("tokens").alias("tokens"), F.min("sketch").alias("sketch"))
+        .select("key", "at.*", "first_id", "tokens", "sketch"), together=20_000)
     similarity = percent / 100
 
     def grown(nodes: DataFrame) -> DataFrame:
         """Members (node, key) of nodes with several texts, with the number of texts and one of them."""
-        return nodes.join(nodes.groupBy("node").agg(F.count(F.lit(1)).alias("texts"), F.min("key").alias("one")).filter("texts > 1"), "node").checkpoint()
+        return written(nodes.join(nodes.groupBy("node").agg(F.count(F.lit(1)).alias("texts"), F.min("key").alias("one")).filter("texts > 1"), "node"))
 
     roots = F.array(*[F.xxhash64(F.lit(t), _token(F.lit(t))) for t in range(trees)])
     second = F.when(F.pmod(F.xxhash64("node", F.lit(1)), F.lit(4)) == 0, F.pmod(F.xxhash64("node", F.lit(2)), F.lit(TOKENS)))
@@ -200,8 +202,8 @@ def near_texts(docs: DataFrame, percent: int = 80, length: int = 5, trees: int =
     def sets_of(pairs: DataFrame) -> DataFrame:
         """The full sets of the texts in the pairs.  Other texts are passed over where they are read, by a filter of
         those wanted; the few that it lets through wrongly are dropped by the join."""
-        keys = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-        wanted = classes.select("key", "doc_id", "text_hash").join(keys, "key", "left_semi").checkpoint()
+        keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+        wanted = written(classes.select("key", "doc_id", "text_hash").join(keys, "key", "left_semi"))
         mark = F.xxhash64("text_hash", "doc_id")
         passing = rows.sparkSession.sparkContext.broadcast(hash_filter(wanted.select(mark.alias("mark"))))
 
@@ -220,20 +222,21 @@ def near_texts(docs: DataFrame, percent: int = 80, length: int = 5, trees: int =
                 .select("key", "shingles").dropDuplicates(["key"]).checkpoint())
 
     stars = with_both(stars.filter("key <> one").toDF("a", "b").distinct(), classes, "sketch")
-    stars = stars.filter(may_be_alike(F.col("one"), F.col("two"), similarity)).select("a", "b").checkpoint()
-    links = confirm(stars, sets_of(stars), percent).checkpoint()
-    grouped = connected_components(links, "a", "b").toDF("key", "group").checkpoint()
+    stars = written(stars.filter(may_be_alike(F.col("one"), F.col("two"), similarity)).select("a", "b"))
+    links = written(confirm(stars, sets_of(stars), percent))
+    grouped = written(connected_components(links, "a", "b").toDF("key", "group"))
     known = last.join(grouped, "key", "left").withColumn("group", F.coalesce("group", "key"))
     mixed = (known.groupBy("node", "group").agg(F.count(F.lit(1)).alias("size"))
              .groupBy("node").agg(F.count(F.lit(1)).alias("groups"), F.max(F.struct("size", "group")).alias("main"))
              .filter("groups > 1").select("node", F.col("main.group").alias("main")))
-    open_ = known.join(mixed, "node").join(classes.select("key", "sketch"), "key").checkpoint()
+    open_ = written(known.join(mixed, "node").join(classes.select("key", "sketch"), "key"))
     in_small = open_.filter(F.col("texts") <= small)
-    apart = (in_small.filter("group <> main").select("node", F.col("key").alias("x"), F.col("group").alias("gx"), F.col("sketch").alias("sx"))
-             .join(in_small.select("node", F.col("key").alias("y"), F.col("group").alias("gy"), F.col("sketch").alias("sy")), "node")
-             .filter((F.col("gx") != F.col("gy")) & may_be_alike(F.col("sx"), F.col("sy"), similarity))
-             .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct().checkpoint())
-    crowded = open_.filter(F.col("texts") > small).select("node", "key", "group", F.ceil(F.col("texts") / block).alias("blocks")).checkpoint()
+    apart = written(
+        in_small.filter("group <> main").select("node", F.col("key").alias("x"), F.col("group").alias("gx"), F.col("sketch").alias("sx"))
+        .join(in_small.select("node", F.col("key").alias("y"), F.col("group").alias("gy"), F.col("sketch").alias("sy")), "node")
+        .filter((F.col("gx") != F.col("gy")) & may_be_alike(F.col("sx"), F.col("sy"), similarity))
+        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
+    crowded = written(open_.filter(F.col("texts") > small).select("node", "key", "group", F.ceil(F.col("texts") / block).alias("blocks")))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in sorted_groups(batches, ["node", "first", "second"]):
@@ -249,11 +252,11 @@ def near_texts(docs: DataFrame, percent: int = 80, length: int = 5, trees: int =
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     inside = (dealt.repartition(n, "node", "first", "second").sortWithinPartitions("node", "first", "second")
               .select("node", "first", "second", "key", "group", "shingles").mapInArrow(compare, "a binary, b binary"))
-    links = links.union(confirm(apart, sets_of(apart), percent)).union(inside).checkpoint()
+    links = links.union(confirm(apart, sets_of(apart), percent)).union(inside)
     grouped = connected_components(links, "a", "b").toDF("key", "group")
     named = classes.select("key", "first_id").join(grouped, "key", "left").withColumn("group", F.coalesce("group", "key"))
     lowest = named.groupBy("group").agg(F.min("first_id").alias("component_id"))
-    owner = named.join(lowest, "group").select("key", "component_id").checkpoint()
+    owner = written(named.join(lowest, "group").select("key", "component_id"))
     return (sketched.drop("tokens", "sketch").join(owner, "key", "left").drop("key")
             .withColumn("component_id", F.coalesce("component_id", "doc_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
