@@ -126,6 +126,7 @@ def pack_related(docs: DataFrame, tokenizer: str, window: int = 4096, end_id: in
             ids, bounds = encoder.encode(batch.column("text"))
             each = [np.append(ids[a:b], encoder.dtype.type(end_id)).tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(each, pa.binary())], ["doc_id", "ids"])
+            pa.default_memory_pool().release_unused()
 
     encoded = near.select("doc_id", "text").mapInArrow(encode, "doc_id bigint, ids binary").checkpoint()
     from tokenizers import Tokenizer

@@ -13,6 +13,8 @@ from paystream.llm.textbatches import text_bytes
 
 #: Words whose ids a Python worker keeps: those that a batch holds more than once, as most others never come again.
 CACHED_WORDS = 100_000
+#: Words encoded at a time, as the tokenizer's results take far more memory than the ids.
+ENCODED_WORDS = 2_000
 
 
 def part_punctuation(column: pa.Array) -> pa.Array:
@@ -54,8 +56,10 @@ class WordTokenizer:
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         each = list(map(self.known.get, distinct))
         new = [i for i, ids in enumerate(each) if ids is None]
-        for i, found in zip(new, self.tokenizer.encode_batch_fast([distinct[i] for i in new], add_special_tokens=False), strict=True):
-            each[i] = np.array(found.ids, self.dtype).tobytes()
+        for first in range(0, len(new), ENCODED_WORDS):
+            some = new[first:first + ENCODED_WORDS]
+            for i, found in zip(some, self.tokenizer.encode_batch_fast([distinct[i] for i in some], add_special_tokens=False), strict=True):
+                each[i] = np.array(found.ids, self.dtype).tobytes()
         often = np.bincount(coded.indices.to_numpy(), minlength=len(distinct)) > 1
         for i in [i for i in new if often[i]][:max(0, CACHED_WORDS - len(self.known))]:
             self.known[distinct[i]] = each[i]
